@@ -16,7 +16,7 @@ def _col(c: Column | str) -> Column:
 
 def parse_date(text: Column | str, pattern: str = POLICY_DATE_PATTERN) -> Column:
     """Text in ``pattern`` as a date; impossible dates and other formats give NULL."""
-    return F.try_to_date(_col(text), F.lit(pattern))
+    return F.try_to_date(_col(text), pattern)
 
 
 def utc_date(ts: Column | str) -> Column:

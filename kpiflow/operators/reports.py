@@ -251,13 +251,17 @@ def spend_percentiles_by_platform(current_lines: DataFrame, accuracy: int = 10_0
     )
 
 
-def active_ads_approx(daily: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct delivering ads per platform and month (HyperLogLog++ sketches,
-    merged across partitions)."""
+def active_ads_approx(daily: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct delivering ads per platform and month.
+
+    One mergeable HLL sketch per group and partition (relative standard error about 0.8% at
+    k=14), unioned after the shuffle; a hot platform-month costs one sketch per map task.
+    """
+    ad = F.col("ad_id").cast("bigint")
     return (
         with_year_month(keep_valid(daily))
         .groupBy("platform", "year", "month")
-        .agg(F.approx_count_distinct("ad_id", rsd).alias("approx_active_ads"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(ad, lg_config_k)).alias("approx_active_ads"))
     )
 
 

@@ -44,7 +44,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     """Text with a header, UTF-8. ``single_file`` funnels the rows through one task and is
     only for small outputs meant for people."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).option("encoding", "UTF-8").csv(path)
+    (
+        out.write.mode(mode)
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        # keep text verbatim: leading and trailing spaces are data
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_csv(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
