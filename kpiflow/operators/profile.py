@@ -38,81 +38,52 @@ def null_counts(df: DataFrame) -> DataFrame:
     return _stack(one, cols, {"null_count": "bigint", "rows": "bigint"})
 
 
+def _unpivot(df: DataFrame, columns: Sequence[str], value: str = "value", cast: str | None = None) -> DataFrame:
+    """(column_name, value) pairs, one per input row and column."""
+    def v(c: str) -> Column:
+        return F.col(c).cast(cast) if cast else F.col(c)
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), v(c).alias(value)) for c in columns])
+    return df.select(F.explode(pairs).alias("p")).select("p.*")
+
+
+def _summary(pairs: DataFrame, numeric: Column, text: Column, accuracy: int) -> DataFrame:
+    q = F.percentile_approx(numeric, [0.25, 0.5, 0.75], accuracy)
+    return pairs.groupBy("column_name").agg(
+        F.count(text).alias("count"),
+        F.avg(numeric).alias("mean"),
+        F.stddev_samp(numeric).alias("stddev"),
+        F.min(text).alias("min"),
+        F.max(text).alias("max"),
+        q.alias("_q"),
+    ).select(
+        "column_name", "count", "mean", "stddev", "min", "max",
+        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
+    )
+
+
 def numeric_summary(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Per numeric column (NULLs skipped): count, mean, sample stddev, min, max and approximate
-    quartiles (``percentile_approx``, rank error 1/accuracy)."""
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"count__{i}"),
-            F.avg(v).alias(f"mean__{i}"),
-            F.stddev_samp(v).alias(f"stddev__{i}"),
-            F.min(v).alias(f"min__{i}"),
-            F.max(v).alias(f"max__{i}"),
-            F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"_q__{i}"),
-        ]
-    one = df.agg(*aggs)
-    one = one.select(
-        "*", *[F.col(f"_q__{i}")[k].alias(f"p{p}__{i}") for i in range(len(columns)) for k, p in enumerate((25, 50, 75))]
-    )
-    return _stack(
-        one,
-        columns,
-        {
-            "count": "bigint",
-            "mean": "double",
-            "stddev": "double",
-            "min": "double",
-            "max": "double",
-            "p25": "double",
-            "p50": "double",
-            "p75": "double",
-        },
-    )
+    quartiles (``percentile_approx``, rank error 1/accuracy).
+
+    The columns are unpivoted and aggregated per column name, so each column's statistics are
+    combined from partial aggregates like any grouped aggregate.
+    """
+    pairs = _unpivot(df, columns, cast="double")
+    return _summary(pairs, F.col("value"), F.col("value"), accuracy)
 
 
 def text_summary(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Per text column: count of non-NULL values; mean, sample stddev and approximate quartiles
     of the values that read as decimal numbers; min and max of the text by code point."""
-    aggs = []
-    for i, c in enumerate(columns):
-        v = parse_decimal(c)
-        aggs += [
-            F.count(c).alias(f"count__{i}"),
-            F.avg(v).alias(f"mean__{i}"),
-            F.stddev_samp(v).alias(f"stddev__{i}"),
-            F.min(c).alias(f"min__{i}"),
-            F.max(c).alias(f"max__{i}"),
-            F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"_q__{i}"),
-        ]
-    one = df.agg(*aggs)
-    one = one.select(
-        "*", *[F.col(f"_q__{i}")[k].alias(f"p{p}__{i}") for i in range(len(columns)) for k, p in enumerate((25, 50, 75))]
-    )
-    return _stack(
-        one,
-        columns,
-        {
-            "count": "bigint",
-            "mean": "double",
-            "stddev": "double",
-            "min": "string",
-            "max": "string",
-            "p25": "double",
-            "p50": "double",
-            "p75": "double",
-        },
-    )
+    pairs = _unpivot(df, columns, cast="string")
+    return _summary(pairs, parse_decimal("value"), F.col("value"), accuracy)
 
 
 def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column and distinct value (NULL a value of its own): column_name, value,
     count. The columns are unpivoted into (column_name, value) pairs and aggregated once."""
-    pairs = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])).alias("p")
-    ).select("p.*")
-    return pairs.groupBy("column_name", "value").agg(F.count("*").alias("count"))
+    return _unpivot(df, columns, cast="string").groupBy("column_name", "value").agg(F.count("*").alias("count"))
 
 
 def top_values(frequencies: DataFrame, k: int = 5) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kpiflow.operators import hierarchy as H
 from kpiflow.operators import reports as R
 from kpiflow.operators import rollup as U
+from kpiflow.operators.joins import BROADCAST_MAX_ROWS, small_dimension
 from kpiflow.operators.lines import current_versions, late_line_report
 from kpiflow.operators.validate import conform, conform_report, line_quarantine, split_quarantine
 from kpiflow.session import work_path
@@ -53,9 +54,20 @@ def hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return H.hierarchy_dim(ads, groups, campaigns)
 
 
+def checked_hierarchy(spark: SparkSession, root: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The flat ad dimension, marked for broadcast when the ads table (one dimension row per
+    ad) has at most ``max_rows`` rows."""
+    ads, groups, campaigns = read_hierarchy(spark, root)
+    return small_dimension(H.hierarchy_dim(ads, groups, campaigns), rows=ads.count(), max_rows=max_rows)
+
+
+def checked_ads(spark: SparkSession, root: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return small_dimension(read_hierarchy(spark, root)[0], max_rows=max_rows)
+
+
 def daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily campaign table as one lazy plan (no staging hand-off)."""
-    return H.daily_table(current_lines(spark, root), hierarchy(spark, root))
+    return H.daily_table(current_lines(spark, root), checked_hierarchy(spark, root))
 
 
 def monthly(spark: SparkSession, root: str, run_date: dt.date | str = DEFAULT_RUN_DATE, **kw) -> DataFrame:
@@ -101,8 +113,7 @@ def ad_metrics_quarantine(spark: SparkSession, root: str, out: str | None = None
     The lines without a reason are what the reports read; they are returned by
     ``valid_lines``.
     """
-    ads = read_hierarchy(spark, root)[0]
-    _, held = split_quarantine(line_quarantine(current_lines(spark, root), ads))
+    _, held = split_quarantine(line_quarantine(current_lines(spark, root), checked_ads(spark, root)))
     result = held.select("line_id", "ad_id", "date", "reasons", "first_reason")
     out = out or work_path(spark, "tables", "ad_metrics_quarantine")
     files.write_parquet(result, out)
@@ -111,8 +122,7 @@ def ad_metrics_quarantine(spark: SparkSession, root: str, out: str | None = None
 
 def valid_lines(spark: SparkSession, root: str) -> DataFrame:
     """Current lines that carry no quarantine reason."""
-    ads = read_hierarchy(spark, root)[0]
-    passed, _ = split_quarantine(line_quarantine(current_lines(spark, root), ads))
+    passed, _ = split_quarantine(line_quarantine(current_lines(spark, root), checked_ads(spark, root)))
     return passed
 
 
@@ -130,7 +140,7 @@ def ad_daily_conform_check(spark: SparkSession, root: str) -> DataFrame:
 
 def ad_join_quality_report(spark: SparkSession, root: str) -> DataFrame:
     ads, groups, campaigns = read_hierarchy(spark, root)
-    return H.join_quality_report(current_lines(spark, root), ads, groups, campaigns)
+    return H.join_quality_report(current_lines(spark, root), checked_ads(spark, root), groups, campaigns)
 
 
 def late_lines(spark: SparkSession, root: str) -> DataFrame:
