@@ -121,7 +121,7 @@ def ad_metrics_quarantine(spark: SparkSession, root: str, out: str | None = None
 
 
 def valid_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Current lines that carry no quarantine reason."""
+    """Current lines that carry no quarantine reason: what the reports should read."""
     passed, _ = split_quarantine(line_quarantine(current_lines(spark, root), checked_ads(spark, root)))
     return passed
 

@@ -392,3 +392,8 @@ r AS (
   FROM cur LEFT JOIN ads a ON cur.ad_id = a.ad_id
 )
 SELECT line_id, ad_id, date, reasons, reasons[1] AS first_reason FROM r WHERE len(reasons) > 0"""
+
+VALID_LINES_SQL = QUARANTINE_SQL.replace(
+    "SELECT line_id, ad_id, date, reasons, reasons[1] AS first_reason FROM r WHERE len(reasons) > 0",
+    "SELECT cur.* FROM cur JOIN r USING (line_id) WHERE len(r.reasons) = 0",
+)

@@ -206,3 +206,12 @@ def policy_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def policy_customer_dim(spark: SparkSession, root: str) -> DataFrame:
     return P.customer_dim(read_policies(spark, root), POLICY_COLUMNS)
+
+
+def offer_response_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Every policy record scored with the probability that the customer answers the renewal
+    offer, from a logistic regression fitted on the records whose response is known."""
+    from kpiflow.operators import propensity
+
+    policies = read_policies(spark, root)
+    return propensity.score(propensity.fit(policies), policies)

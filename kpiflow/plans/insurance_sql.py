@@ -156,7 +156,7 @@ FROM p GROUP BY coverage, vehicle_class"""
 
 QUARANTINE_SQL = f"""
 WITH r AS (
-  SELECT customer, list_filter([
+  SELECT *, list_filter([
     CASE WHEN state IS NULL OR state NOT IN ('Washington', 'Arizona', 'Nevada', 'California', 'Oregon')
          THEN 'state_unmapped' END,
     CASE WHEN policy_type IS NULL OR policy_type NOT IN ('Corporate Auto', 'Personal Auto', 'Special Auto')
@@ -171,6 +171,11 @@ WITH r AS (
 )
 SELECT customer, reasons, reasons[1] AS first_reason FROM r WHERE len(reasons) > 0"""
 
+PASSED_RECORDS_SQL = QUARANTINE_SQL.replace(
+    "SELECT customer, reasons, reasons[1] AS first_reason FROM r WHERE len(reasons) > 0",
+    "SELECT * EXCLUDE (reasons) FROM r WHERE len(reasons) = 0",
+)
+
 DUPLICATE_CUSTOMERS_SQL = """
 WITH d AS (SELECT *, COUNT(*) AS n FROM policies GROUP BY ALL)
 SELECT customer, CAST(SUM(n) AS BIGINT) AS rows, COUNT(*) AS distinct_rows, COUNT(*) > 1 AS conflicting

@@ -46,6 +46,8 @@ CASES = {
     "policy_null_counts": (prof.policy_null_counts, prof_sql.POLICY_NULL_COUNTS_SQL),
     "policy_value_frequencies": (prof.policy_value_frequencies, prof_sql.POLICY_VALUE_FREQUENCIES_SQL),
     "policy_top_values": (prof.policy_top_values, prof_sql.POLICY_TOP_VALUES_SQL),
+    "ad_lines_valid": (ad.valid_lines, ad_sql.VALID_LINES_SQL),
+    "policy_records_passed": (ins.policy_passed, ins_sql.PASSED_RECORDS_SQL),
 }
 
 # Jobs that write and read back; they take an output folder.

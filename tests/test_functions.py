@@ -162,3 +162,38 @@ def test_star_dictionaries(spark, ansi):
 def test_ratio_is_null_on_zero(spark, ansi):
     df = spark.createDataFrame([(1, 0), (1, None), (3, 2)], "a int, b int")
     assert [r[0] for r in df.select(ratio("a", "b")).collect()] == [None, None, 1.5]
+
+
+def test_cast_columns_by_type_map(spark, ansi):
+    from kpiflow.operators.validate import cast_columns
+
+    df = spark.createDataFrame([("007", "12.5", "x"), ("C1", "n/a", "y")], "Campaign_ID string, spend string, keep string")
+    out = cast_columns(df, {"campaign_id": "int", "spend": "double"})
+    assert out.columns == ["Campaign_ID", "spend", "keep"]
+    assert [tuple(r) for r in out.collect()] == [(7, 12.5, "x"), (None, None, "y")]
+    with pytest.raises(ValueError, match="unknown type"):
+        cast_columns(df, {"spend": "dbl"})
+
+
+def test_conform_strict_and_lenient(spark):
+    from kpiflow.operators.validate import conform, conform_report
+
+    df = spark.createDataFrame([(1, 2, 3)], "A int, b int, extra int")
+    assert conform(df, ["b", "a"]).columns == ["b", "a"]
+    with pytest.raises(ValueError, match="c"):
+        conform(df, ["a", "c"])
+    assert conform(df, ["a", "c"], strict=False).columns == ["a"]
+    report = {tuple(r) for r in conform_report(spark, df.columns, ["a", "c"]).collect()}
+    assert report == {("a", "ok"), ("c", "missing"), ("extra", "extra"), ("b", "extra")}
+
+
+def test_rerun_appends_or_replaces(spark, tmp_path):
+    from kpiflow.sources import files
+
+    df = spark.createDataFrame([(1, "2024-01-01")], "v int, load_date string")
+    path = str(tmp_path / "t")
+    files.write_parquet(df, path, ("load_date",), mode="append")
+    files.write_parquet(df, path, ("load_date",), mode="append")
+    assert spark.read.parquet(path).count() == 2
+    files.write_parquet(df, path, ("load_date",))
+    assert spark.read.parquet(path).count() == 1
