@@ -397,3 +397,16 @@ VALID_LINES_SQL = QUARANTINE_SQL.replace(
     "SELECT line_id, ad_id, date, reasons, reasons[1] AS first_reason FROM r WHERE len(reasons) > 0",
     "SELECT cur.* FROM cur JOIN r USING (line_id) WHERE len(r.reasons) = 0",
 )
+
+DAILY_CONFORM_CHECK_SQL = """
+WITH expected(column_name) AS (
+  VALUES ('line_id'), ('date'), ('ad_id'), ('platform'), ('placement'), ('impressions'), ('clicks'),
+         ('interactions'), ('conversions'), ('quartile_25'), ('quartile_50'), ('quartile_75'),
+         ('completed'), ('spend'), ('extracted_at')
+),
+actual AS (SELECT column_name FROM (DESCRIBE ad_daily_metrics))
+SELECT e.column_name, CASE WHEN a.column_name IS NULL THEN 'missing' ELSE 'ok' END AS status
+FROM expected e LEFT JOIN actual a ON lower(e.column_name) = lower(a.column_name)
+UNION ALL
+SELECT a.column_name, 'extra' FROM actual a
+WHERE lower(a.column_name) NOT IN (SELECT lower(column_name) FROM expected)"""

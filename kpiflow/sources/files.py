@@ -55,10 +55,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     )
 
 
-def read_csv(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, ddl: str | None = None, infer: bool = False) -> DataFrame:
+    """Read text with a header (a file or a folder of part files; a UTF-8 byte-order mark is
+    skipped). With ``ddl`` the columns get declared types; otherwise every column is text,
+    or, with ``infer``, types are inferred in an extra pass over the data."""
     reader = spark.read.option("header", True).option("encoding", "UTF-8")
     if ddl:
         reader = reader.schema(ddl)
     else:
-        reader = reader.option("inferSchema", False)
+        reader = reader.option("inferSchema", infer)
     return reader.csv(path)
