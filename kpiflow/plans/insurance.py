@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiflow.functions.numbers import parse_decimal
@@ -48,12 +48,13 @@ METRICS_DDL = ", ".join(
 )
 
 
-def _write_counted(df: DataFrame, write) -> int:
-    """Run ``write(df)`` and return the number of rows written, counted during the write."""
-    obs = Observation("rows_written")
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    rows = obs.get["rows"]
-    log.info("wrote %d rows", rows)
+def _write_partition_counted(df: DataFrame, out: str, ddl: str, run_date: str) -> int:
+    """Write ``df`` (rows of one load_date) under its partition, replacing it, and return the
+    rows now in that partition (a count of Parquet footers, no data read)."""
+    files.write_parquet(df, out, ("load_date",))
+    on_date = F.col("load_date") == F.lit(str(run_date)).cast("date")
+    rows = files.read_parquet(df.sparkSession, out, ddl).where(on_date).count()
+    log.info("wrote %d rows to %s", rows, out)
     return rows
 
 
@@ -108,17 +109,17 @@ def policy_state_dim(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- snapshot and metrics
 
 
-def write_snapshot(snap: DataFrame, out: str) -> int:
+def write_snapshot(snap: DataFrame, out: str, run_date: str) -> int:
     """Write the snapshot under its load_date partition, replacing that partition on a rerun;
     return the rows written."""
-    return _write_counted(snap, lambda d: files.write_parquet(d, out, ("load_date",)))
+    return _write_partition_counted(snap, out, SNAPSHOT_DDL, run_date)
 
 
 def policy_snapshot(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
     """Rejoin the star into the dated snapshot, write it, and return the run date's partition."""
     out = out or work_path(spark, "staging", "stg_policies")
     fact = S.star_fact(read_policies(spark, root))
-    write_snapshot(S.snapshot(fact, run_date), out)
+    write_snapshot(S.snapshot(fact, run_date), out, run_date)
     return read_snapshot(spark, out, run_date)
 
 
@@ -130,8 +131,8 @@ def read_snapshot(spark: SparkSession, out: str, run_date: str) -> DataFrame:
     )
 
 
-def write_metrics(metrics: DataFrame, out: str) -> int:
-    return _write_counted(metrics, lambda d: files.write_parquet(d, out, ("load_date",)))
+def write_metrics(metrics: DataFrame, out: str, run_date: str) -> int:
+    return _write_partition_counted(metrics, out, METRICS_DDL, run_date)
 
 
 def read_metrics(spark: SparkSession, out: str, run_date: str) -> DataFrame:
@@ -148,7 +149,7 @@ def policy_customer_metrics(
     """Customer metrics of the run date's snapshot, written under load_date and read back."""
     snap = S.snapshot(S.star_fact(read_policies(spark, root)), run_date)
     out = out or work_path(spark, "published", "policies_final_table")
-    write_metrics(P.customer_metrics(snap, run_date), out)
+    write_metrics(P.customer_metrics(snap, run_date), out, run_date)
     return read_metrics(spark, out, run_date)
 
 
