@@ -20,7 +20,7 @@ from kpiflow.operators.joins import BROADCAST_MAX_ROWS, small_dimension
 from kpiflow.operators.lines import current_versions, late_line_report
 from kpiflow.operators.validate import conform, conform_report, line_quarantine, split_quarantine
 from kpiflow.session import work_path
-from kpiflow.sources import files
+from kpiflow.sources import catalog, files
 from kpiflow.sources.schemas import (
     AD_DAILY_METRICS,
     DAILY_TABLE_DDL,
@@ -150,10 +150,21 @@ def late_lines(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- daily and monthly tables
 
 
-def ad_daily_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build the daily table, replace the staging folder and return it as read back."""
+STAGING_DATABASE = "campaign_staging"
+
+
+def ad_daily_table(
+    spark: SparkSession, root: str, out: str | None = None, database: str | None = STAGING_DATABASE
+) -> DataFrame:
+    """Build the daily table from the raw tables (read with declared schemas), replace the
+    staging folder, register it as ``<database>.meta_daily_campaigns`` and return the staging
+    table as read back with its declared types."""
     out = out or work_path(spark, "staging", "meta_daily_campaigns")
     files.write_parquet(daily(spark, root), out)
+    if database:
+        catalog.create_database(spark, database)
+        schema = spark.createDataFrame([], DAILY_TABLE_DDL).schema
+        catalog.register_table(spark, database, "meta_daily_campaigns", schema, out)
     return files.read_parquet(spark, out, DAILY_TABLE_DDL)
 
 
@@ -175,11 +186,17 @@ def read_monthly(spark: SparkSession, out: str) -> DataFrame:
 
 
 def ad_monthly_kpis(
-    spark: SparkSession, root: str, run_date: dt.date | str = DEFAULT_RUN_DATE, out: str | None = None
+    spark: SparkSession,
+    root: str,
+    run_date: dt.date | str = DEFAULT_RUN_DATE,
+    out: str | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
-    """Monthly KPIs per ad, published by year and month, returned as read back."""
+    """Monthly KPIs per ad from the staging daily table (refreshed from the raw tables and read
+    back with its declared types), published by year and month and returned as read back."""
     out = out or work_path(spark, "published", "meta_monthly_summary")
-    publish_monthly(monthly(spark, root, run_date), out)
+    staged = ad_daily_table(spark, root, out=staging, database=None)
+    publish_monthly(U.monthly_kpis(staged, run_date), out)
     return read_monthly(spark, out)
 
 
