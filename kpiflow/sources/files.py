@@ -27,9 +27,13 @@ def write_parquet(
         # and adaptive execution splits a partition value holding most rows (a hot month)
         # over several tasks instead of one.
         df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode(mode).option("compression", "snappy").partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = (
+            df.write.mode(mode)
+            .option("compression", "snappy")
+            .partitionBy(*partition_by)
+            # explicit either way, so the session default cannot change what an overwrite removes
+            .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        )
     writer.parquet(path)
 
 

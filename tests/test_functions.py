@@ -197,3 +197,15 @@ def test_rerun_appends_or_replaces(spark, tmp_path):
     assert spark.read.parquet(path).count() == 2
     files.write_parquet(df, path, ("load_date",))
     assert spark.read.parquet(path).count() == 1
+
+
+def test_static_overwrite_replaces_every_partition(spark, tmp_path):
+    from kpiflow.sources import files
+
+    path = str(tmp_path / "p")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    files.write_parquet(spark.createDataFrame([(1, "a"), (2, "b")], "v int, k string"), path, ("k",), dynamic=False)
+    files.write_parquet(spark.createDataFrame([(3, "c")], "v int, k string"), path, ("k",), dynamic=False)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, "c")]
+    files.write_parquet(spark.createDataFrame([(4, "d")], "v int, k string"), path, ("k",))
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(3, "c"), (4, "d")]
