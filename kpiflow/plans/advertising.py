@@ -19,7 +19,7 @@ from kpiflow.operators import rollup as U
 from kpiflow.operators.joins import BROADCAST_MAX_ROWS, small_dimension
 from kpiflow.operators.lines import current_versions, late_line_report
 from kpiflow.operators.validate import conform, conform_report, line_quarantine, split_quarantine
-from kpiflow.session import work_path
+from kpiflow.session import output_path
 from kpiflow.sources import catalog, files
 from kpiflow.sources.schemas import (
     AD_DAILY_METRICS,
@@ -102,7 +102,7 @@ def ad_hierarchy_dim(spark: SparkSession, root: str) -> DataFrame:
 
 def ad_lines_current(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the current-lines table and return it as read back."""
-    out = out or work_path(spark, "tables", "ad_lines_current")
+    out = out or output_path(spark, root, "tables", "ad_lines_current")
     files.write_parquet(current_lines(spark, root), out)
     return files.read_parquet(spark, out, ddl(AD_DAILY_METRICS))
 
@@ -115,7 +115,7 @@ def ad_metrics_quarantine(spark: SparkSession, root: str, out: str | None = None
     """
     _, held = split_quarantine(line_quarantine(current_lines(spark, root), checked_ads(spark, root)))
     result = held.select("line_id", "ad_id", "date", "reasons", "first_reason")
-    out = out or work_path(spark, "tables", "ad_metrics_quarantine")
+    out = out or output_path(spark, root, "tables", "ad_metrics_quarantine")
     files.write_parquet(result, out)
     return files.read_parquet(spark, out)
 
@@ -159,7 +159,7 @@ def ad_daily_table(
     """Build the daily table from the raw tables (read with declared schemas), replace the
     staging folder, register it as ``<database>.meta_daily_campaigns`` and return the staging
     table as read back with its declared types."""
-    out = out or work_path(spark, "staging", "meta_daily_campaigns")
+    out = out or output_path(spark, root, "staging", "meta_daily_campaigns")
     files.write_parquet(daily(spark, root), out)
     if database:
         catalog.create_database(spark, database)
@@ -194,7 +194,7 @@ def ad_monthly_kpis(
 ) -> DataFrame:
     """Monthly KPIs per ad from the staging daily table (refreshed from the raw tables and read
     back with its declared types), published by year and month and returned as read back."""
-    out = out or work_path(spark, "published", "meta_monthly_summary")
+    out = out or output_path(spark, root, "published", "meta_monthly_summary")
     staged = ad_daily_table(spark, root, out=staging, database=None)
     publish_monthly(U.monthly_kpis(staged, run_date), out)
     return read_monthly(spark, out)
@@ -210,7 +210,7 @@ def ad_monthly_platform_publish(
 ) -> DataFrame:
     """Publish the monthly table partitioned by platform, year and month, replacing whatever an
     earlier run wrote in the folder; return it as read back."""
-    out = out or work_path(spark, "published", "meta_monthly_by_platform")
+    out = out or output_path(spark, root, "published", "meta_monthly_by_platform")
     files.write_parquet(monthly(spark, root, run_date), out, ("platform", "year", "month"), dynamic=False)
     return read_monthly(spark, out)
 

@@ -17,7 +17,7 @@ from kpiflow.functions.numbers import parse_decimal
 from kpiflow.operators import policy as P
 from kpiflow.operators import star as S
 from kpiflow.operators.validate import split_quarantine
-from kpiflow.session import join_path, work_path
+from kpiflow.session import join_path, output_path
 from kpiflow.sources import files
 from kpiflow.sources.schemas import POLICY_COLUMNS
 from kpiflow.sources.tables import read_policies
@@ -79,7 +79,7 @@ def write_star(tables: dict[str, DataFrame], out: str) -> None:
 
 def policy_star_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the fact and dimension tables; return the fact table as read back."""
-    out = out or work_path(spark, "star")
+    out = out or output_path(spark, root, "star")
     write_star(star_tables(read_policies(spark, root)), out)
     return files.read_csv(spark, join_path(out, "transactions"), FACT_DDL)
 
@@ -89,7 +89,7 @@ def policy_star_split_strict(spark: SparkSession, root: str, out: str | None = N
     label columns in one pass and fails, naming the columns, before writing anything."""
     policies = read_policies(spark, root)
     S.require_dictionary_labels(policies)
-    out = out or work_path(spark, "star_strict")
+    out = out or output_path(spark, root, "star_strict")
     write_star(star_tables(policies), out)
     return files.read_csv(spark, join_path(out, "transactions"), FACT_DDL)
 
@@ -117,7 +117,7 @@ def write_snapshot(snap: DataFrame, out: str, run_date: str) -> int:
 
 def policy_snapshot(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
     """Rejoin the star into the dated snapshot, write it, and return the run date's partition."""
-    out = out or work_path(spark, "staging", "stg_policies")
+    out = out or output_path(spark, root, "staging", "stg_policies")
     fact = S.star_fact(read_policies(spark, root))
     write_snapshot(S.snapshot(fact, run_date), out, run_date)
     return read_snapshot(spark, out, run_date)
@@ -148,7 +148,7 @@ def policy_customer_metrics(
 ) -> DataFrame:
     """Customer metrics of the run date's snapshot, written under load_date and read back."""
     snap = S.snapshot(S.star_fact(read_policies(spark, root)), run_date)
-    out = out or work_path(spark, "published", "policies_final_table")
+    out = out or output_path(spark, root, "published", "policies_final_table")
     write_metrics(P.customer_metrics(snap, run_date), out, run_date)
     return read_metrics(spark, out, run_date)
 
@@ -186,7 +186,7 @@ def policy_quarantine(spark: SparkSession, root: str, out: str | None = None) ->
     """Write records that the star split or the metrics would mishandle, with their reasons,
     to their own table; return them as read back. ``policy_passed`` gives the rest."""
     _, held = split_quarantine(P.policy_quarantine(read_policies(spark, root)))
-    out = out or work_path(spark, "tables", "policy_quarantine")
+    out = out or output_path(spark, root, "tables", "policy_quarantine")
     files.write_parquet(held.select("customer", "reasons", "first_reason"), out)
     return files.read_parquet(spark, out)
 

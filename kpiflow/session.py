@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -68,6 +69,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark), "kpiflow", *parts])
 
 
+def output_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """Default output folder of a job reading the raw tables under ``root``: a folder under the
+    shared working folder, one per input folder, so that reruns on the same input replace their
+    own output and never mix with another input's."""
+    key = hashlib.sha1(os.path.abspath(root).encode() if "://" not in root else root.encode()).hexdigest()[:12]
+    return work_path(spark, *parts, key)
+
+
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared working folder (one per call)."""
     return work_path(spark, *parts, uuid.uuid4().hex)
