@@ -9,6 +9,7 @@ checkpoint folder) and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from kpiflow.sources.schemas import (
 )
 from kpiflow.sources.tables import read_hierarchy, read_lines, table_path
 
+log = logging.getLogger(__name__)
+
 # Date stamped as the run date when a job is not given one (last_updated_date is the day before).
 DEFAULT_RUN_DATE = "2024-01-01"
 
@@ -134,6 +137,9 @@ def ad_daily_conform_check(spark: SparkSession, root: str) -> DataFrame:
     reporting when any is missing."""
     raw = spark.read.parquet(table_path(root, "ad_daily_metrics"))
     report = conform_report(spark, raw.columns, EXPECTED_LINE_COLUMNS)
+    problems = [(r.column_name, r.status) for r in report.where(F.col("status") != "ok").collect()]
+    if problems:
+        log.warning("ad_daily_metrics columns not as expected: %s", problems)
     conform(raw, EXPECTED_LINE_COLUMNS)  # raises, naming the missing columns
     return report
 
