@@ -1,10 +1,12 @@
 """Incremental maintenance: merge new line versions into the stored current-lines table, and
 refresh the published monthly KPI table with new and late lines.
 
-Both jobs rewrite only the month partitions they touch (dynamic partition overwrite) and are
+Both jobs rewrite only the partitions they touch (dynamic partition overwrite) and are
 idempotent: running the same batch again, or restarting after a stop, recomputes the same
-partitions with the same content. The month of a line never changes between its versions
-(``date`` is part of the line), so a batch touches exactly the months of its lines' dates.
+partitions with the same content. A line's delivery date never changes between its versions,
+so a batch touches exactly the delivery days of its lines: the current-lines table is
+partitioned by delivery day, and a batch of fresh lines rewrites a day or two of it, not the
+whole history.
 
 Without a transactional table format, Spark's file commit replaces partitions one by one; an
 atomic format (a MERGE-capable table) would make each refresh a single commit. Everything else
@@ -28,7 +30,9 @@ from kpiflow.sources import files
 from kpiflow.sources.schemas import AD_DAILY_METRICS, MONTHLY_KEYS, ddl
 
 MONTH = ["year", "month"]
-LINES_DDL = ddl(AD_DAILY_METRICS) + ", year int, month int"
+LINE_COLUMNS = [f.name for f in AD_DAILY_METRICS.fields]
+# The current-lines table is partitioned by delivery day; the partition column is the line's date.
+LINES_DDL = ddl(AD_DAILY_METRICS)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -48,6 +52,15 @@ def touched_months(rows: DataFrame) -> list[tuple[int, int]]:
     return sorted((r.year, r.month) for r in ym.collect())
 
 
+def touched_days(rows: DataFrame) -> list:
+    """The delivery days of ``rows`` - at most one per calendar day of the feed's history."""
+    return sorted(r.date for r in rows.select("date").distinct().collect())
+
+
+def months_of_days(days: list) -> list[tuple[int, int]]:
+    return sorted({(d.year, d.month) for d in days})
+
+
 def _in_months(months: list[tuple[int, int]]) -> F.Column:
     keys = [y * 100 + m for y, m in months]
     return (F.col("year") * 100 + F.col("month")).isin(keys) if keys else F.lit(False)
@@ -56,35 +69,30 @@ def _in_months(months: list[tuple[int, int]]) -> F.Column:
 # ---------------------------------------------------------------- current-lines table
 
 
-def upsert_current_lines(spark: SparkSession, batch: DataFrame, table: str) -> list[tuple[int, int]]:
+def upsert_current_lines(spark: SparkSession, batch: DataFrame, table: str) -> list:
     """Merge ``batch`` into the current-lines table stored at ``table`` (Parquet partitioned
-    by delivery year and month), keyed by line_id: a later version replaces the stored one, a
-    new line is inserted, an older or equal version changes nothing.
+    by delivery day), keyed by line_id: a later version replaces the stored one, a new line is
+    inserted, an older or equal version changes nothing.
 
-    Only the months of the batch's lines are read and rewritten. The merged partitions are
+    Only the days of the batch's lines are read and rewritten. The merged partitions are
     checkpointed before they replace the stored ones, so the write never reads the files it
-    replaces. Returns the months rewritten.
+    replaces. Returns the days rewritten.
     """
-    months = touched_months(batch)
-    if not months:
+    days = touched_days(batch)
+    if not days:
         return []
-    incoming = current_versions(batch).select(*[f.name for f in AD_DAILY_METRICS.fields])
+    incoming = current_versions(batch).select(*LINE_COLUMNS)
     if _path_exists(spark, table):
-        stored = (
-            files.read_parquet(spark, table, LINES_DDL)
-            .where(_in_months(months))
-            .select(*[f.name for f in AD_DAILY_METRICS.fields])
-        )
+        stored = read_current_lines(spark, table).where(F.col("date").isin(days))
         merged = merge_versions(stored, incoming)
     else:
         merged = incoming
-    merged = merged.withColumns({"year": F.year("date"), "month": F.month("date")}).checkpoint(eager=True)
-    files.write_parquet(merged, table, MONTH)
-    return months
+    files.write_parquet(merged.checkpoint(eager=True), table, ("date",))
+    return days
 
 
 def read_current_lines(spark: SparkSession, table: str) -> DataFrame:
-    return files.read_parquet(spark, table, LINES_DDL).select(*[f.name for f in AD_DAILY_METRICS.fields])
+    return files.read_parquet(spark, table, LINES_DDL).select(*LINE_COLUMNS)
 
 
 # ---------------------------------------------------------------- monthly KPI table

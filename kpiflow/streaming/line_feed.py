@@ -4,10 +4,12 @@ The feed delivers line versions in extraction order, with resends, restatements
 arrive months late. A streaming aggregation cannot retract a superseded version, so each
 micro-batch instead
 
-1. merges its versions into a current-lines state table (Parquet partitioned by delivery month,
-   latest ``extracted_at`` per ``line_id`` wins), and
-2. recomputes the sink's rows for the months it touched from that state and replaces those
-   month partitions of the sink.
+1. merges its versions into a current-lines state table (Parquet partitioned by delivery day,
+   latest ``extracted_at`` per ``line_id`` wins) - only the days the batch touches are
+   rewritten;
+2. recomputes the sink's rows for those days from the state. The monthly rollup keeps an
+   intermediate table of per-day group sums (partitioned by day, exact decimal money), and
+   re-sums only the touched months from it, so a month is never rebuilt from its lines.
 
 Progress (which feed files are done) lives in the stream's checkpoint. Both steps are
 idempotent, so a batch replayed after a stop changes nothing twice: the restarted stream
@@ -21,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kpiflow.functions.numbers import money_sum
+from kpiflow.functions.numbers import MONEY, money_sum
 from kpiflow.operators import hierarchy as H
 from kpiflow.operators import rollup as U
 from kpiflow.operators.joins import small_dimension
-from kpiflow.plans.incremental import MONTH, read_current_lines, upsert_current_lines
+from kpiflow.plans.incremental import MONTH, months_of_days, read_current_lines, upsert_current_lines
 from kpiflow.session import join_path
 from kpiflow.sources import files
 from kpiflow.sources.schemas import AD_DAILY_METRICS, MONTHLY_KEYS
@@ -37,8 +39,7 @@ ROLLUP_DDL = ", ".join(
 )
 PLATFORM_DAILY_COLUMNS = ["platform", "date", "lines", "impressions", "clicks", "conversions", "spend"]
 PLATFORM_DAILY_DDL = (
-    "platform string, date date, lines bigint, impressions bigint, clicks bigint, conversions bigint, "
-    "spend double, year int, month int"
+    "platform string, date date, lines bigint, impressions bigint, clicks bigint, conversions bigint, spend double"
 )
 
 
@@ -54,19 +55,60 @@ def _months_of(months: list[tuple[int, int]]) -> F.Column:
     return (F.year("date") * 100 + F.month("date")).isin([y * 100 + m for y, m in months])
 
 
+DAY_SUMS_DDL = ", ".join(
+    [f"{c} string" for c in MONTHLY_KEYS]
+    + ["impressions bigint", "clicks bigint", "spend decimal(28,2)", "conversions bigint", "completed bigint"]
+    + ["_placeholder boolean", "date date"]
+)
+
+
+_DAY_SUM_TYPES = [(c, "string") for c in MONTHLY_KEYS] + [
+    ("impressions", "bigint"),
+    ("clicks", "bigint"),
+    ("spend", "decimal(28,2)"),
+    ("conversions", "bigint"),
+    ("completed", "bigint"),
+]
+
+
 def _start(feed: DataFrame, process, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = feed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
-def monthly_rollup_batch(spark: SparkSession, batch: DataFrame, state: str, sink: str, hierarchy: DataFrame) -> None:
-    """Merge one micro-batch and replace the monthly rollup of the months it touched."""
-    months = upsert_current_lines(spark, batch, state)
-    if not months:
+def monthly_rollup_batch(
+    spark: SparkSession, batch: DataFrame, state: str, day_sums: str, sink: str, hierarchy: DataFrame
+) -> None:
+    """Merge one micro-batch, refresh the per-day group sums of the days it touched, and
+    replace the monthly rollup of the months those days belong to."""
+    days = upsert_current_lines(spark, batch, state)
+    if not days:
         return
-    current = read_current_lines(spark, state).where(_months_of(months))
-    rollup = U.monthly_rollup(H.daily_table(current, hierarchy))
+    current = read_current_lines(spark, state).where(F.col("date").isin(days))
+    valid = U.keep_valid(H.daily_table(current, hierarchy))
+    per_day = valid.groupBy(*MONTHLY_KEYS, F.col("date").cast("date").alias("date")).agg(
+        *[F.sum(F.col(m).cast("bigint")).alias(m) for m in ("impressions", "clicks")],
+        F.sum(F.col("spend").try_cast(MONEY)).alias("spend"),
+        *[F.sum(F.col(m).cast("bigint")).alias(m) for m in ("conversions", "completed")],
+    ).withColumn("_placeholder", F.lit(False))
+    # one placeholder row per touched day, so that a day left without valid lines is still
+    # replaced (a dynamic overwrite only replaces partitions present in the written rows)
+    placeholders = spark.createDataFrame([(d,) for d in days], "date date").select(
+        *[F.lit(None).cast(t).alias(c) for c, t in _DAY_SUM_TYPES], F.lit(True).alias("_placeholder"), "date"
+    )
+    files.write_parquet(per_day.unionByName(placeholders), day_sums, ("date",))
+    months = months_of_days(days)
+    sums = (
+        files.read_parquet(spark, day_sums, DAY_SUMS_DDL)
+        .where(_months_of(months))
+        .where(~F.col("_placeholder"))
+    )
+    rollup = U.with_year_month(sums).groupBy(*MONTHLY_KEYS, "year", "month").agg(
+        *[F.sum(m).alias(m) for m in ("impressions", "clicks")],
+        F.sum("spend").cast("double").alias("spend"),
+        *[F.sum(m).alias(m) for m in ("conversions", "completed")],
+    )
     files.write_parquet(rollup.select(*ROLLUP_COLUMNS), sink, MONTH)
 
 
@@ -87,9 +129,10 @@ def start_monthly_rollup(
     """
     hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns), rows=ads.count())
     state, sink = join_path(out, "state", "current_lines"), join_path(out, "sink")
+    day_sums = join_path(out, "state", "day_sums")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        monthly_rollup_batch(spark, batch, state, sink, hierarchy)
+        monthly_rollup_batch(spark, batch, state, day_sums, sink, hierarchy)
 
     return _start(feed, process, join_path(out, "checkpoint"), trigger)
 
@@ -99,11 +142,11 @@ def read_monthly_rollup(spark: SparkSession, out: str) -> DataFrame:
 
 
 def platform_daily_batch(spark: SparkSession, batch: DataFrame, state: str, sink: str) -> None:
-    """Merge one micro-batch and replace the per-platform daily totals of its months."""
-    months = upsert_current_lines(spark, batch, state)
-    if not months:
+    """Merge one micro-batch and replace the per-platform totals of the days it touched."""
+    days = upsert_current_lines(spark, batch, state)
+    if not days:
         return
-    current = read_current_lines(spark, state).where(_months_of(months))
+    current = read_current_lines(spark, state).where(F.col("date").isin(days))
     daily = current.groupBy("platform", "date").agg(
         F.count("*").alias("lines"),
         F.sum(F.col("impressions").cast("bigint")).alias("impressions"),
@@ -111,8 +154,7 @@ def platform_daily_batch(spark: SparkSession, batch: DataFrame, state: str, sink
         F.sum(F.col("conversions").cast("bigint")).alias("conversions"),
         money_sum("spend").alias("spend"),
     )
-    out = daily.withColumns({"year": F.year("date"), "month": F.month("date")})
-    files.write_parquet(out, sink, MONTH)
+    files.write_parquet(daily, sink, ("date",))
 
 
 def start_platform_daily(spark: SparkSession, feed: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
