@@ -83,11 +83,17 @@ def upsert_current_lines(spark: SparkSession, batch: DataFrame, table: str) -> l
         return []
     incoming = current_versions(batch).select(*LINE_COLUMNS)
     if _path_exists(spark, table):
+        # a later version may carry another delivery day than the stored one: the days where
+        # the batch's lines currently live are rewritten too (a narrow scan of line_id and the
+        # partition column, semi-joined with the batch's line ids)
+        ids = batch.select("line_id").distinct()
+        moved = read_current_lines(spark, table).select("line_id", "date").join(ids, "line_id", "left_semi")
+        days = sorted(set(days) | set(touched_days(moved)))
         stored = read_current_lines(spark, table).where(F.col("date").isin(days))
         merged = merge_versions(stored, incoming)
     else:
         merged = incoming
-    files.write_parquet(merged.checkpoint(eager=True), table, ("date",))
+    files.replace_partitions(merged.checkpoint(eager=True), table, ("date",), [(d,) for d in days])
     return days
 
 
@@ -146,25 +152,32 @@ def refresh_monthly_kpis(
 
     1. new versions are the lines extracted after the recorded extraction point; their
        delivery months are the touched months;
-    2. the touched months are re-aggregated from the current versions of their lines only
-       (the feed is filtered by date before de-duplication, which is exact because a line
-       keeps its date); the other months' sums come from the published table;
+    2. the touched months - every month holding any version of a line with a new version - are
+       re-aggregated from the current versions of the lines that have a version in them; the
+       other months' sums come from the published table;
     3. ratio and rolling KPIs are recomputed over the monthly rows (a change can move the
        three-row frames of later months in the same segment);
-    4. only months whose rows differ from the published ones are rewritten (a month that
-       would be left without any row keeps its old files);
+    4. only months whose rows differ from the published ones are rewritten (a month left
+       without rows is emptied);
     5. the new extraction point is recorded last, so a stop before it replays the same work.
 
     Returns the months rewritten.
     """
     point = read_extraction_point(spark, published)
     fresh = lines if point is None else lines.where(F.col("extracted_at") > F.lit(point))
-    months = touched_months(fresh)
-    if not months:
+    if not touched_months(fresh):
         return []
+    # every month that holds any version of a refreshed line: a later version may move a line
+    # to another month, and its old month must lose it
+    refreshed_ids = fresh.select("line_id").distinct()
+    months = touched_months(lines.select("line_id", "date").join(refreshed_ids, "line_id", "left_semi"))
     hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns), rows=ads.count())
-    month_lines = lines.where(_date_in_months(months))
-    recomputed = U.monthly_rollup(H.daily_table(current_versions(month_lines), hierarchy))
+    # current versions of the lines that have a version in those months, kept where the
+    # current version falls in them
+    candidate_ids = lines.where(_date_in_months(months)).select("line_id").distinct()
+    candidates = lines.join(candidate_ids, "line_id", "left_semi")
+    current_in_months = current_versions(candidates).where(_date_in_months(months))
+    recomputed = U.monthly_rollup(H.daily_table(current_in_months, hierarchy))
 
     current = read_published(spark, published)
     kept_sums = current.where(~_in_months(months)).select(*MONTHLY_KEYS, *MONTH, *SUM_COLUMNS)
@@ -173,7 +186,7 @@ def refresh_monthly_kpis(
 
     changed = changed_months(refreshed, current)
     if changed:
-        files.write_parquet(refreshed.where(_in_months(changed)), published, MONTH)
+        files.replace_partitions(refreshed.where(_in_months(changed)), published, MONTH, changed)
     _record_extraction_point(spark, lines, published)
     return changed
 

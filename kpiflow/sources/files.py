@@ -69,3 +69,21 @@ def read_csv(spark: SparkSession, path: str, ddl: str | None = None, infer: bool
     else:
         reader = reader.option("inferSchema", infer)
     return reader.csv(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], values: Sequence[tuple]) -> None:
+    """Make the partitions ``values`` of the table at ``path`` hold exactly the rows of ``df``
+    (which must only hold rows of those partitions).
+
+    Partitions with rows are replaced by a dynamic overwrite; a listed partition left without
+    any row is replaced by an empty folder, since a dynamic overwrite only touches partitions
+    present in the written rows. The number of such partitions is bounded by ``values``.
+    """
+    write_parquet(df, path, partition_by)
+    present = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
+    data_cols = [c for c in df.columns if c not in partition_by]
+    for value in values:
+        if tuple(value) in present:
+            continue
+        folder = "/".join([path.rstrip("/"), *[f"{c}={v}" for c, v in zip(partition_by, value)]])
+        df.select(*data_cols).limit(0).write.mode("overwrite").parquet(folder)

@@ -57,20 +57,10 @@ def _months_of(months: list[tuple[int, int]]) -> F.Column:
 
 DAY_SUMS_DDL = ", ".join(
     [f"{c} string" for c in MONTHLY_KEYS]
-    + ["impressions bigint", "clicks bigint", "spend decimal(28,2)", "conversions bigint", "completed bigint"]
-    + ["_placeholder boolean", "date date"]
+    + ["impressions bigint", "clicks bigint", "spend decimal(28,2)", "conversions bigint", "completed bigint", "date date"]
 )
 
 
-_DAY_SUM_TYPES = [(c, "string") for c in MONTHLY_KEYS] + [
-    ("impressions", "bigint"),
-    ("clicks", "bigint"),
-    ("spend", "decimal(28,2)"),
-    ("conversions", "bigint"),
-    ("completed", "bigint"),
-]
-
-
 def _start(feed: DataFrame, process, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = feed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -91,25 +81,16 @@ def monthly_rollup_batch(
         *[F.sum(F.col(m).cast("bigint")).alias(m) for m in ("impressions", "clicks")],
         F.sum(F.col("spend").try_cast(MONEY)).alias("spend"),
         *[F.sum(F.col(m).cast("bigint")).alias(m) for m in ("conversions", "completed")],
-    ).withColumn("_placeholder", F.lit(False))
-    # one placeholder row per touched day, so that a day left without valid lines is still
-    # replaced (a dynamic overwrite only replaces partitions present in the written rows)
-    placeholders = spark.createDataFrame([(d,) for d in days], "date date").select(
-        *[F.lit(None).cast(t).alias(c) for c, t in _DAY_SUM_TYPES], F.lit(True).alias("_placeholder"), "date"
     )
-    files.write_parquet(per_day.unionByName(placeholders), day_sums, ("date",))
+    files.replace_partitions(per_day, day_sums, ("date",), [(d,) for d in days])
     months = months_of_days(days)
-    sums = (
-        files.read_parquet(spark, day_sums, DAY_SUMS_DDL)
-        .where(_months_of(months))
-        .where(~F.col("_placeholder"))
-    )
+    sums = files.read_parquet(spark, day_sums, DAY_SUMS_DDL).where(_months_of(months))
     rollup = U.with_year_month(sums).groupBy(*MONTHLY_KEYS, "year", "month").agg(
         *[F.sum(m).alias(m) for m in ("impressions", "clicks")],
         F.sum("spend").cast("double").alias("spend"),
         *[F.sum(m).alias(m) for m in ("conversions", "completed")],
     )
-    files.write_parquet(rollup.select(*ROLLUP_COLUMNS), sink, MONTH)
+    files.replace_partitions(rollup.select(*ROLLUP_COLUMNS), sink, MONTH, months)
 
 
 def start_monthly_rollup(
@@ -154,7 +135,7 @@ def platform_daily_batch(spark: SparkSession, batch: DataFrame, state: str, sink
         F.sum(F.col("conversions").cast("bigint")).alias("conversions"),
         money_sum("spend").alias("spend"),
     )
-    files.write_parquet(daily, sink, ("date",))
+    files.replace_partitions(daily, sink, ("date",), [(d,) for d in days])
 
 
 def start_platform_daily(spark: SparkSession, feed: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
