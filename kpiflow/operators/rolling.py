@@ -107,7 +107,10 @@ def rolling_range(
     ``sums`` maps a name to a column to be summed (NULLs skipped); the result adds
     ``<name>`` = sum over the frame (NULL when every value in the frame is NULL). Rows are
     pre-aggregated per (partition, index), so the window sees one row per segment and index.
+    The input is checkpointed first, so the frame totals and the rows they are joined back to
+    come from one computation of it.
     """
+    df = df.checkpoint(eager=True)
     per_index = df.withColumn("_idx", index).groupBy(*partition_by, "_idx").agg(
         *[F.sum(col).alias(name) for name, col in sums.items()]
     )
