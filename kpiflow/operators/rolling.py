@@ -23,9 +23,9 @@ frame totals back to the rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 1_000_000
@@ -66,7 +66,7 @@ def rolling_rows(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[str],
-    aggregates: dict[str, callable],
+    aggregates: dict[str, Callable[[WindowSpec], Column]],
     preceding: int,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
