@@ -19,7 +19,7 @@ from kpiflow.operators import reports as R
 from kpiflow.operators import rollup as U
 from kpiflow.operators.joins import BROADCAST_MAX_ROWS, small_dimension
 from kpiflow.operators.lines import current_versions, late_line_report
-from kpiflow.operators.validate import conform, conform_report, line_quarantine, split_quarantine
+from kpiflow.operators.validate import conform, conform_report, line_quarantine, reason_summary, split_quarantine
 from kpiflow.session import output_path
 from kpiflow.sources import catalog, files
 from kpiflow.sources.schemas import (
@@ -123,6 +123,12 @@ def ad_metrics_quarantine(spark: SparkSession, root: str, out: str | None = None
     return files.read_parquet(spark, out)
 
 
+def ad_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality trend: per delivery month and reason code, the current lines carrying it
+    and their share of the month's lines."""
+    return reason_summary(line_quarantine(current_lines(spark, root), checked_ads(spark, root)))
+
+
 def valid_lines(spark: SparkSession, root: str) -> DataFrame:
     """Current lines that carry no quarantine reason: what the reports should read."""
     passed, _ = split_quarantine(line_quarantine(current_lines(spark, root), checked_ads(spark, root)))

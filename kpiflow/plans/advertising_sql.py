@@ -410,3 +410,16 @@ FROM expected e LEFT JOIN actual a ON lower(e.column_name) = lower(a.column_name
 UNION ALL
 SELECT a.column_name, 'extra' FROM actual a
 WHERE lower(a.column_name) NOT IN (SELECT lower(column_name) FROM expected)"""
+
+QUARANTINE_SUMMARY_SQL = QUARANTINE_SQL.replace(
+    "SELECT line_id, ad_id, date, reasons, reasons[1] AS first_reason FROM r WHERE len(reasons) > 0",
+    """,
+m AS (SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, COUNT(*) AS month_lines
+      FROM r GROUP BY 1, 2),
+x AS (SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, unnest(reasons) AS reason
+      FROM r)
+SELECT x.year, x.month, x.reason, COUNT(*) AS lines, m.month_lines,
+       CAST(COUNT(*) AS DOUBLE) / m.month_lines AS share
+FROM x JOIN m ON x.year = m.year AND x.month = m.month
+GROUP BY x.year, x.month, x.reason, m.month_lines""",
+)

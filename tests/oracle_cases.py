@@ -47,6 +47,7 @@ CASES = {
     "policy_value_frequencies": (prof.policy_value_frequencies, prof_sql.POLICY_VALUE_FREQUENCIES_SQL),
     "policy_top_values": (prof.policy_top_values, prof_sql.POLICY_TOP_VALUES_SQL),
     "ad_lines_valid": (ad.valid_lines, ad_sql.VALID_LINES_SQL),
+    "ad_quarantine_summary": (ad.ad_quarantine_summary, ad_sql.QUARANTINE_SUMMARY_SQL),
     "ad_daily_conform_check": (ad.ad_daily_conform_check, ad_sql.DAILY_CONFORM_CHECK_SQL),
     "policy_records_passed": (ins.policy_passed, ins_sql.PASSED_RECORDS_SQL),
 }
