@@ -35,7 +35,7 @@ LINE_COLUMNS = [f.name for f in AD_DAILY_METRICS.fields]
 LINES_DDL = ddl(AD_DAILY_METRICS)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table has been written at ``path``."""
     try:
         spark.read.parquet(path).schema
@@ -82,7 +82,7 @@ def upsert_current_lines(spark: SparkSession, batch: DataFrame, table: str) -> l
     if not days:
         return []
     incoming = current_versions(batch).select(*LINE_COLUMNS)
-    if _path_exists(spark, table):
+    if path_exists(spark, table):
         # a later version may carry another delivery day than the stored one: the days where
         # the batch's lines currently live are rewritten too (a narrow scan of line_id and the
         # partition column, semi-joined with the batch's line ids)
@@ -111,7 +111,7 @@ def _state_path(published: str) -> str:
 def read_extraction_point(spark: SparkSession, published: str):
     """The latest ``extracted_at`` already reflected in the published table, or None."""
     path = _state_path(published)
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return None
     row = spark.read.parquet(path).agg(F.max("extracted_at")).first()
     return row[0]

@@ -8,8 +8,9 @@ micro-batch instead
    latest ``extracted_at`` per ``line_id`` wins) - only the days the batch touches are
    rewritten;
 2. recomputes the sink's rows for those days from the state. The monthly rollup keeps an
-   intermediate table of per-day group sums (partitioned by day, exact decimal money), and
-   re-sums only the touched months from it, so a month is never rebuilt from its lines.
+   intermediate table of per-day group sums (small, stored by month, exact decimal money),
+   replaces the touched days in it and re-sums only the touched months, so a month is never
+   rebuilt from its lines.
 
 Progress (which feed files are done) lives in the stream's checkpoint. Both steps are
 idempotent, so a batch replayed after a stop changes nothing twice: the restarted stream
@@ -27,7 +28,7 @@ from kpiflow.functions.numbers import MONEY, money_sum
 from kpiflow.operators import hierarchy as H
 from kpiflow.operators import rollup as U
 from kpiflow.operators.joins import small_dimension
-from kpiflow.plans.incremental import MONTH, months_of_days, read_current_lines, upsert_current_lines
+from kpiflow.plans.incremental import MONTH, months_of_days, path_exists, read_current_lines, upsert_current_lines
 from kpiflow.session import join_path
 from kpiflow.sources import files
 from kpiflow.sources.schemas import AD_DAILY_METRICS, MONTHLY_KEYS
@@ -58,6 +59,7 @@ def _months_of(months: list[tuple[int, int]]) -> F.Column:
 DAY_SUMS_DDL = ", ".join(
     [f"{c} string" for c in MONTHLY_KEYS]
     + ["impressions bigint", "clicks bigint", "spend decimal(28,2)", "conversions bigint", "completed bigint", "date date"]
+    + ["year int", "month int"]
 )
 
 
@@ -77,15 +79,24 @@ def monthly_rollup_batch(
         return
     current = read_current_lines(spark, state).where(F.col("date").isin(days))
     valid = U.keep_valid(H.daily_table(current, hierarchy))
-    per_day = valid.groupBy(*MONTHLY_KEYS, F.col("date").cast("date").alias("date")).agg(
+    fresh = valid.groupBy(*MONTHLY_KEYS, F.col("date").cast("date").alias("date")).agg(
         *[F.sum(F.col(m).cast("bigint")).alias(m) for m in ("impressions", "clicks")],
         F.sum(F.col("spend").try_cast(MONEY)).alias("spend"),
         *[F.sum(F.col(m).cast("bigint")).alias(m) for m in ("conversions", "completed")],
     )
-    files.replace_partitions(per_day, day_sums, ("date",), [(d,) for d in days])
     months = months_of_days(days)
-    sums = files.read_parquet(spark, day_sums, DAY_SUMS_DDL).where(_months_of(months))
-    rollup = U.with_year_month(sums).groupBy(*MONTHLY_KEYS, "year", "month").agg(
+    # per-day sums are small: they are stored by month, and the touched months are rewritten
+    # with the touched days' sums replaced (checkpointed, as the write replaces what it read)
+    if path_exists(spark, day_sums):
+        kept = (
+            files.read_parquet(spark, day_sums, DAY_SUMS_DDL)
+            .where(_months_of(months) & ~F.col("date").isin(days))
+            .select(*fresh.columns)
+        )
+        fresh = kept.unionByName(fresh)
+    merged = U.with_year_month(fresh).checkpoint(eager=True)
+    files.replace_partitions(merged, day_sums, MONTH, months)
+    rollup = merged.groupBy(*MONTHLY_KEYS, "year", "month").agg(
         *[F.sum(m).alias(m) for m in ("impressions", "clicks")],
         F.sum("spend").cast("double").alias("spend"),
         *[F.sum(m).alias(m) for m in ("conversions", "completed")],
