@@ -62,3 +62,16 @@ def test_snapshot_partition_is_pruned(spark, data_dir, tmp_path):
     df = ins.read_snapshot(spark, out, "2024-01-02")
     assert "PartitionFilters" in _plan(df) and "load_date" in _plan(df).split("PartitionFilters")[1][:200]
     assert df.count() == spark.read.parquet(os.path.join(root, "policies.parquet")).count()
+
+
+def test_shuffle_join_path_matches_broadcast_path(spark, data_dir):
+    from kpiflow.operators import hierarchy as H
+
+    root = os.path.join(data_dir, "odd")
+    lines = ad.current_lines(spark, root)
+    shuffled = H.daily_table(lines, ad.checked_hierarchy(spark, root, max_rows=0))
+    # without the broadcast hint the line-to-ad join is planned as a shuffle join (adaptive
+    # execution may still switch it at runtime from measured sizes)
+    assert "SortMergeJoin" in _plan(shuffled)
+    broadcast = ad.daily(spark, root)
+    assert sorted(map(tuple, shuffled.collect()), key=repr) == sorted(map(tuple, broadcast.collect()), key=repr)
