@@ -55,6 +55,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
         # keep text verbatim: leading and trailing spaces are data
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        # keep timestamps to the microsecond, with their offset
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
 
