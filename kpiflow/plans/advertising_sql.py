@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the advertising jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the advertising jobs return.
 
 The tables are views named after the raw tables. Tests run each statement and compare it with
 the Spark job. Money is summed as DECIMAL(18,2), ratios guard their divisor with NULLIF, and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the insurance jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the insurance jobs return.
 
 The policy file is a view named ``policies``. Text reads as a number only when it matches the
 decimal pattern; effective dates are M/d/yy with years 2000-2099.

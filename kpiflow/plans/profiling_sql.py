@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact profiles of the raw tables."""
+"""Expected-result SQL (DuckDB dialect) for the exact profiles of the raw tables."""
 
 from kpiflow.plans.profiling import POLICY_CATEGORY_COLUMNS
 from kpiflow.sources.schemas import AD_DAILY_METRICS, POLICY_COLUMNS

@@ -1,4 +1,4 @@
-"""Pairs of (job, reference SQL) checked against DuckDB."""
+"""Pairs of (job, expected-result SQL) checked against DuckDB."""
 
 from kpiflow.plans import advertising as ad
 from kpiflow.plans import advertising_sql as ad_sql
