@@ -75,3 +75,25 @@ def test_shuffle_join_path_matches_broadcast_path(spark, data_dir):
     assert "SortMergeJoin" in _plan(shuffled)
     broadcast = ad.daily(spark, root)
     assert sorted(map(tuple, shuffled.collect()), key=repr) == sorted(map(tuple, broadcast.collect()), key=repr)
+
+
+def test_copies_of_one_line_are_reduced_before_the_shuffle(spark):
+    import datetime as dt
+
+    from kpiflow.operators.lines import current_versions
+
+    # made-up feed: line 1 resent 20,000 times across partitions, plus one restatement
+    base = spark.range(20_000).select(
+        F.lit(1).cast("bigint").alias("line_id"),
+        F.lit(dt.datetime(2022, 1, 2, tzinfo=dt.timezone.utc)).alias("extracted_at"),
+        F.lit(5).alias("impressions"),
+    )
+    later = spark.createDataFrame(
+        [(1, dt.datetime(2022, 1, 9, tzinfo=dt.timezone.utc), 7), (2, dt.datetime(2022, 1, 3, tzinfo=dt.timezone.utc), 1)],
+        "line_id bigint, extracted_at timestamp, impressions int",
+    )
+    feed = base.unionByName(later).repartition(8)
+    cur = current_versions(feed)
+    plan = _plan(cur)
+    assert "WindowGroupLimit" in plan and "Partial" in plan.split("Exchange hashpartitioning(line_id")[1]
+    assert sorted((r.line_id, r.impressions) for r in cur.collect()) == [(1, 7), (2, 1)]
