@@ -61,3 +61,16 @@ def test_rolling_range_matches_range_window(spark):
     assert len(got) == len(want)
     for g, e in zip(got, want):
         assert g[:5] == e[:5] and (g[5] is None and e[5] is None or abs(g[5] - e[5]) < 1e-9)
+
+
+def test_monthly_kpis_with_small_blocks_match_expected_sql(spark, data_dir):
+    import os
+
+    from kpiflow.plans import advertising as ad
+    from kpiflow.plans import advertising_sql as ad_sql
+    from tests.compare import diff, duckdb_views
+
+    root = os.path.join(data_dir, "sf0.01")
+    # 50-row blocks split every segment over many window partitions
+    df = U.monthly_kpis(ad.daily(spark, root), "2024-01-01", block_rows=50)
+    assert diff(df, duckdb_views(root), ad_sql.MONTHLY_KPIS_SQL) == ""
