@@ -155,8 +155,8 @@ def refresh_monthly_kpis(
     1. new versions are the lines extracted after the recorded extraction point; their
        delivery months are the touched months;
     2. the touched months - every month holding any version of a line with a new version - are
-       re-aggregated from the current versions of the lines that have a version in them; the
-       other months' sums come from the published table;
+       re-aggregated from the current versions of the lines that have a version in them (see
+       ``lines_of_months``); the other months' sums come from the published table;
     3. ratio and rolling KPIs are recomputed over the monthly rows (a change can move the
        three-row frames of later months in the same segment);
     4. only months whose rows differ from the published ones are rewritten (a month left
@@ -174,11 +174,7 @@ def refresh_monthly_kpis(
     refreshed_ids = fresh.select("line_id").distinct()
     months = touched_months(lines.select("line_id", "date").join(refreshed_ids, "line_id", "left_semi"))
     hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns), rows=ads.count())
-    # current versions of the lines that have a version in those months, kept where the
-    # current version falls in them
-    candidate_ids = lines.where(_date_in_months(months)).select("line_id").distinct()
-    candidates = lines.join(candidate_ids, "line_id", "left_semi")
-    current_in_months = current_versions(candidates).where(_date_in_months(months))
+    current_in_months = current_versions(lines_of_months(lines, months)).where(_date_in_months(months))
     recomputed = U.monthly_rollup(H.daily_table(current_in_months, hierarchy))
 
     current = read_published(spark, published)
@@ -194,6 +190,26 @@ def refresh_monthly_kpis(
 
 
 
+def lines_of_months(lines: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+    """Every version of every line that has a version delivered in ``months``.
+
+    Most lines keep their delivery date across versions, so this is the feed filtered to those
+    months. The few lines with versions on both sides of the boundary are found with a narrow
+    aggregate (line id and one flag per row), and their outside versions are added back with a
+    semi-join, so only the months' lines travel through the de-duplication shuffle.
+    """
+    inside = _date_in_months(months)
+    straddling = (
+        lines.select("line_id", inside.cast("int").alias("_in"))
+        .groupBy("line_id")
+        .agg(F.min("_in").alias("_lo"), F.max("_in").alias("_hi"))
+        .where((F.col("_lo") == 0) & (F.col("_hi") == 1))
+        .select("line_id")
+    )
+    outside = lines.where(~inside).join(straddling, "line_id", "left_semi")
+    return lines.where(inside).unionByName(outside)
+
+
 def _date_in_months(months: list[tuple[int, int]]) -> F.Column:
     keys = [y * 100 + m for y, m in months]
     return (F.year("date") * 100 + F.month("date")).isin(keys)
