@@ -177,15 +177,49 @@ def refresh_monthly_kpis(
     current_in_months = current_versions(lines_of_months(lines, months)).where(_date_in_months(months))
     recomputed = U.monthly_rollup(H.daily_table(current_in_months, hierarchy))
 
+    changed = _republish_months(spark, recomputed, months, published, run_date)
+    _record_extraction_point(spark, lines, published)
+    return changed
+
+
+def refresh_monthly_from_lines_table(
+    spark: SparkSession,
+    lines_table: str,
+    days: list,
+    ads: DataFrame,
+    ad_groups: DataFrame,
+    campaigns: DataFrame,
+    published: str,
+    run_date: dt.date | str,
+) -> list[tuple[int, int]]:
+    """Refresh the published monthly table after ``upsert_current_lines`` rewrote ``days`` of
+    the current-lines table at ``lines_table``.
+
+    The table already holds one current version per line, partitioned by delivery day, so the
+    touched months are read from their day partitions only: no scan or shuffle of the raw
+    feed. Returns the months rewritten.
+    """
+    months = months_of_days(days)
+    if not months:
+        return []
+    hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns), rows=ads.count())
+    in_months = read_current_lines(spark, lines_table).where(_date_in_months(months))
+    recomputed = U.monthly_rollup(H.daily_table(in_months, hierarchy))
+    return _republish_months(spark, recomputed, months, published, run_date)
+
+
+def _republish_months(
+    spark: SparkSession, recomputed: DataFrame, months: list[tuple[int, int]], published: str, run_date: dt.date | str
+) -> list[tuple[int, int]]:
+    """Combine recomputed sums of ``months`` with the published sums of the other months,
+    recompute ratio and rolling KPIs, and rewrite only the months whose rows changed."""
     current = read_published(spark, published)
     kept_sums = current.where(~_in_months(months)).select(*MONTHLY_KEYS, *MONTH, *SUM_COLUMNS)
     rollup = kept_sums.unionByName(recomputed.select(*MONTHLY_KEYS, *MONTH, *SUM_COLUMNS))
     refreshed = U.finish_monthly_kpis(rollup, run_date).checkpoint(eager=True)
-
     changed = changed_months(refreshed, current)
     if changed:
         files.replace_partitions(refreshed.where(_in_months(changed)), published, MONTH, changed)
-    _record_extraction_point(spark, lines, published)
     return changed
 
 

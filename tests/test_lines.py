@@ -35,3 +35,25 @@ def test_merge_versions_is_idempotent_and_order_free(spark, data_dir):
     assert _rows(merge_versions(once, batch)) == full
     a, b = batch.randomSplit([0.5, 0.5], seed=1)
     assert _rows(merge_versions(merge_versions(stored, b), a)) == full
+
+
+def test_refresh_from_lines_table_equals_full_build(spark, data_dir, tmp_path):
+    from kpiflow.operators import rollup as U
+    from kpiflow.operators.hierarchy import daily_table, hierarchy_dim
+    from kpiflow.plans import incremental as inc
+    from kpiflow.sources.tables import read_hierarchy
+
+    root = os.path.join(data_dir, "odd")
+    lines = read_lines(spark, root)
+    ads, groups, campaigns = read_hierarchy(spark, root)
+    cutoff = F.lit("2023-07-01 00:00:00").cast("timestamp")
+    table, published = str(tmp_path / "lines"), str(tmp_path / "monthly")
+    # first load: upsert the early feed and publish from the lines table
+    inc.upsert_current_lines(spark, lines.where(F.col("extracted_at") < cutoff), table)
+    first = daily_table(inc.read_current_lines(spark, table), hierarchy_dim(ads, groups, campaigns))
+    U.monthly_kpis(first, "2024-01-01").write.partitionBy("year", "month").parquet(published)
+    # later feed: upsert, then refresh only the months of the touched days
+    days = inc.upsert_current_lines(spark, lines.where(F.col("extracted_at") >= cutoff), table)
+    inc.refresh_monthly_from_lines_table(spark, table, days, ads, groups, campaigns, published, "2024-01-01")
+    full = U.monthly_kpis(daily_table(current_versions(lines), hierarchy_dim(ads, groups, campaigns)), "2024-01-01")
+    assert _rows(inc.read_published(spark, published)) == _rows(full)
