@@ -53,6 +53,7 @@ def current_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """The flat ad dimension: each ad with its group's and campaign's attributes."""
     ads, groups, campaigns = read_hierarchy(spark, root)
     return H.hierarchy_dim(ads, groups, campaigns)
 
@@ -65,6 +66,7 @@ def checked_hierarchy(spark: SparkSession, root: str, max_rows: int = BROADCAST_
 
 
 def checked_ads(spark: SparkSession, root: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The ads table, marked for broadcast when it has at most ``max_rows`` rows."""
     return small_dimension(read_hierarchy(spark, root)[0], max_rows=max_rows)
 
 
@@ -74,6 +76,7 @@ def daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly(spark: SparkSession, root: str, run_date: dt.date | str = DEFAULT_RUN_DATE, **kw) -> DataFrame:
+    """The monthly KPI table as one lazy plan from the raw tables (rolling windows are checkpointed)."""
     return U.monthly_kpis(daily(spark, root), run_date, **kw)
 
 
@@ -81,22 +84,27 @@ def monthly(spark: SparkSession, root: str, run_date: dt.date | str = DEFAULT_RU
 
 
 def campaign_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign id with short name, brand (marca) and type (tipo) parsed from the name."""
     return H.campaign_attributes(read_hierarchy(spark, root)[2])
 
 
 def ad_group_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Ad group id and campaign id with short group name and audience parsed from the name."""
     return H.ad_group_attributes(read_hierarchy(spark, root)[1])
 
 
 def ad_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Ad id, group id and platform with short ad name and creative format parsed from the name."""
     return H.ad_attributes(read_hierarchy(spark, root)[0])
 
 
 def campaign_name_split(spark: SparkSession, root: str) -> DataFrame:
+    """Every campaign name beside its four positional parts."""
     return H.campaign_name_split(read_hierarchy(spark, root)[2])
 
 
 def ad_hierarchy_dim(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ad with its own, its group's and its campaign's attributes."""
     return hierarchy(spark, root)
 
 
@@ -151,11 +159,13 @@ def ad_daily_conform_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_join_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Broken links and short names across the hierarchy and the current lines."""
     ads, groups, campaigns = read_hierarchy(spark, root)
     return H.join_quality_report(current_lines(spark, root), checked_ads(spark, root), groups, campaigns)
 
 
 def late_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery month: lines, late lines, restated lines and the largest lag."""
     return late_line_report(read_lines(spark, root))
 
 
@@ -181,6 +191,7 @@ def ad_daily_table(
 
 
 def ad_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Valid daily rows summed per ad attributes and calendar month."""
     return U.monthly_rollup(daily(spark, root)).select(
         "campaign_id", "ad_group_name", "ad_name", "platform", "marca", "tipo", "audience", "ad_type",
         "year", "month", "impressions", "clicks", "spend", "conversions", "completed",
@@ -228,6 +239,7 @@ def ad_monthly_platform_publish(
 
 
 def ad_rolling_kpis_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling KPIs over true calendar months per segment."""
     rolled = U.ratio_kpis(U.monthly_rollup(daily(spark, root)))
     return U.calendar_rolling_kpis(rolled).select(
         "campaign_id", "ad_group_name", "ad_name", "platform", "marca", "tipo", "audience", "ad_type",
@@ -236,6 +248,7 @@ def ad_rolling_kpis_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_monthly_reconcile(spark: SparkSession, root: str, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Per month, valid daily totals against the monthly table's totals."""
     d = daily(spark, root)
     return R.monthly_reconcile(d, U.monthly_kpis(d, run_date))
 
@@ -244,52 +257,65 @@ def ad_monthly_reconcile(spark: SparkSession, root: str, run_date: dt.date | str
 
 
 def platform_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Totals and ratio KPIs of sums per platform and month."""
     return R.platform_monthly_kpis(daily(spark, root))
 
 
 def brand_type_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Totals, CTR, CPA, ROI and CPM per brand, campaign type and month."""
     return R.brand_type_monthly_kpis(daily(spark, root))
 
 
 def audience_platform_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Reach, engagement and efficiency per audience and platform."""
     return R.audience_platform_performance(daily(spark, root))
 
 
 def video_quartile_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of impressions reaching each video quartile per format and month."""
     return R.video_quartile_retention(daily(spark, root))
 
 
 def campaign_conversion_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion and interaction rates per campaign."""
     return R.campaign_conversion_rates(daily(spark, root))
 
 
 def top_ads_by_ctr(spark: SparkSession, root: str) -> DataFrame:
+    """The ten ads with the highest CTR per platform and month."""
     return R.top_ads_by_ctr(daily(spark, root))
 
 
 def campaign_cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spend per campaign with its running total."""
     return R.campaign_cumulative_spend(daily(spark, root))
 
 
 def ad_spend_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly spend per ad with the previous month's and the change."""
     return R.ad_spend_month_over_month(daily(spark, root))
 
 
 def ad_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per ad: active span, days, lines and totals."""
     return R.ad_lifetime_summary(daily(spark, root))
 
 
 def campaign_group_spend_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each ad group's share of its campaign's spend."""
     return R.campaign_group_spend_share(daily(spark, root))
 
 
 def placement_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions and spend per placement with its share of the platform-month."""
     return R.placement_mix(current_lines(spark, root))
 
 
 def spend_percentiles_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate spend percentiles per line and platform."""
     return R.spend_percentiles_by_platform(current_lines(spark, root))
 
 
 def active_ads_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct delivering ads per platform and month."""
     return R.active_ads_approx(daily(spark, root))

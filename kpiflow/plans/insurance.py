@@ -95,14 +95,17 @@ def policy_star_split_strict(spark: SparkSession, root: str, out: str | None = N
 
 
 def policy_type_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (policy type id, label) pairs present in the file."""
     return S.dimension(read_policies(spark, root), "policy_type")
 
 
 def policy_level_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (policy level id, label) pairs present in the file."""
     return S.dimension(read_policies(spark, root), "policy")
 
 
 def policy_state_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (state id, label) pairs present in the file."""
     return S.dimension(read_policies(spark, root), "state")
 
 
@@ -171,14 +174,17 @@ def clv_bands_contiguous(spark: SparkSession, root: str) -> DataFrame:
 
 
 def policy_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Records, customers, mean value, total claims and mean premium per state label."""
     return P.state_summary(read_policies(spark, root))
 
 
 def policy_response_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Offers, answers and response rate per offer type and sales channel."""
     return P.response_rates(read_policies(spark, root))
 
 
 def policy_segment_value(spark: SparkSession, root: str) -> DataFrame:
+    """Mean value, premium and claim, and claims relative to premiums per coverage and vehicle class."""
     return P.segment_value(read_policies(spark, root))
 
 
@@ -198,14 +204,17 @@ def policy_passed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def policy_clv_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate lifetime-value percentiles per coverage."""
     return P.clv_quantiles(read_policies(spark, root))
 
 
 def policy_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers on more than one record, with whether their records conflict."""
     return P.duplicate_customers(read_policies(spark, root), POLICY_COLUMNS)
 
 
 def policy_customer_dim(spark: SparkSession, root: str) -> DataFrame:
+    """One current record per customer."""
     return P.customer_dim(read_policies(spark, root), POLICY_COLUMNS)
 
 
