@@ -1,0 +1 @@
+"""Column expressions: name tokens, number parsing, exact money sums, rounding, dates."""

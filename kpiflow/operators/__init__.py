@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators the jobs are built from."""

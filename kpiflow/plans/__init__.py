@@ -1,0 +1 @@
+"""The jobs: each takes a SparkSession and the raw-tables folder and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Declared schemas, raw-table readers, file sinks and catalog helpers."""

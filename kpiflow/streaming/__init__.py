@@ -1,0 +1 @@
+"""Rollups kept current from the report-line feed read as a stream."""
