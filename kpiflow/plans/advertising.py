@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kpiflow.operators import hierarchy as H
 from kpiflow.operators import reports as R
 from kpiflow.operators import rollup as U
-from kpiflow.operators.joins import BROADCAST_MAX_ROWS, small_dimension
+from kpiflow.operators.joins import BROADCAST_MAX_BYTES, small_dimension
 from kpiflow.operators.lines import current_versions, late_line_report
 from kpiflow.operators.validate import conform, conform_report, line_quarantine, reason_summary, split_quarantine
 from kpiflow.session import output_path
@@ -58,16 +58,16 @@ def hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return H.hierarchy_dim(ads, groups, campaigns)
 
 
-def checked_hierarchy(spark: SparkSession, root: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The flat ad dimension, marked for broadcast when the ads table (one dimension row per
-    ad) has at most ``max_rows`` rows."""
+def checked_hierarchy(spark: SparkSession, root: str, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """The flat ad dimension, marked for broadcast when its measured size is at most
+    ``max_bytes``."""
     ads, groups, campaigns = read_hierarchy(spark, root)
-    return small_dimension(H.hierarchy_dim(ads, groups, campaigns), rows=ads.count(), max_rows=max_rows)
+    return small_dimension(H.hierarchy_dim(ads, groups, campaigns), max_bytes)
 
 
-def checked_ads(spark: SparkSession, root: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The ads table, marked for broadcast when it has at most ``max_rows`` rows."""
-    return small_dimension(read_hierarchy(spark, root)[0], max_rows=max_rows)
+def checked_ads(spark: SparkSession, root: str, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """The ads table, marked for broadcast when its measured size is at most ``max_bytes``."""
+    return small_dimension(read_hierarchy(spark, root)[0], max_bytes)
 
 
 def daily(spark: SparkSession, root: str) -> DataFrame:

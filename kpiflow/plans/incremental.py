@@ -135,7 +135,7 @@ def publish_monthly_kpis(
 ) -> None:
     """Full build: monthly KPIs over every line, written by year and month, and the
     extraction point reached recorded beside the table."""
-    hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns), rows=ads.count())
+    hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns))
     daily = H.daily_table(current_versions(lines), hierarchy)
     files.write_parquet(U.monthly_kpis(daily, run_date), published, MONTH)
     _record_extraction_point(spark, lines, published)
@@ -173,7 +173,7 @@ def refresh_monthly_kpis(
     # to another month, and its old month must lose it
     refreshed_ids = fresh.select("line_id").distinct()
     months = touched_months(lines.select("line_id", "date").join(refreshed_ids, "line_id", "left_semi"))
-    hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns), rows=ads.count())
+    hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns))
     current_in_months = current_versions(lines_of_months(lines, months)).where(_date_in_months(months))
     recomputed = U.monthly_rollup(H.daily_table(current_in_months, hierarchy))
 
@@ -202,7 +202,7 @@ def refresh_monthly_from_lines_table(
     months = months_of_days(days)
     if not months:
         return []
-    hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns), rows=ads.count())
+    hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns))
     in_months = read_current_lines(spark, lines_table).where(_date_in_months(months))
     recomputed = U.monthly_rollup(H.daily_table(in_months, hierarchy))
     return _republish_months(spark, recomputed, months, published, run_date)

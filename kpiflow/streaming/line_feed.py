@@ -119,7 +119,7 @@ def start_monthly_rollup(
     trigger processes what is available and stops; pass e.g. ``{"processingTime": "5 minutes"}``
     to keep running.
     """
-    hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns), rows=ads.count())
+    hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns))
     state, sink = join_path(out, "state", "current_lines"), join_path(out, "sink")
     day_sums = join_path(out, "state", "day_sums")
 

@@ -209,3 +209,24 @@ def test_static_overwrite_replaces_every_partition(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, "c")]
     files.write_parquet(spark.createDataFrame([(4, "d")], "v int, k string"), path, ("k",))
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(3, "c"), (4, "d")]
+
+
+def test_measured_bytes_and_broadcast_bound(spark):
+    from kpiflow.operators.joins import ROW_OVERHEAD_BYTES, measured_bytes, small_dimension
+
+    df = spark.createDataFrame([(1, "ab"), (2, "cde"), (3, None)], "id long, name string")
+    assert measured_bytes(df) == 3 * ROW_OVERHEAD_BYTES + 3 * 8 + 2 + 3
+    hinted = small_dimension(df, max_bytes=1_000)
+    plain = small_dimension(df, max_bytes=10)
+    big = spark.range(100).select(F.col("id"))
+    import contextlib
+    import io
+
+    def plan(x):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            big.join(x, "id").explain()
+        return buf.getvalue()
+
+    assert "BroadcastHashJoin" in plan(hinted)
+    assert measured_bytes(df) > 10 and plain is df

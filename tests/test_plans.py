@@ -69,7 +69,7 @@ def test_shuffle_join_path_matches_broadcast_path(spark, data_dir):
 
     root = os.path.join(data_dir, "odd")
     lines = ad.current_lines(spark, root)
-    shuffled = H.daily_table(lines, ad.checked_hierarchy(spark, root, max_rows=0))
+    shuffled = H.daily_table(lines, ad.checked_hierarchy(spark, root, max_bytes=0))
     # without the broadcast hint the line-to-ad join is planned as a shuffle join (adaptive
     # execution may still switch it at runtime from measured sizes)
     assert "SortMergeJoin" in _plan(shuffled)
