@@ -38,12 +38,14 @@ def write(pages: DataFrame, folder: str, shard_bytes: int = 16 << 20, roll_bytes
     """
     payload = pages.select("page_id", F.regexp_replace("url", r"[\x00-\x20]", "").alias("url"), utf8("html").alias("payload"))
     payload = payload.withColumn("digest", F.sha1("payload"))
-    latest = payload.where(F.length("payload") >= least_revisit).groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("copies"))
-    latest = latest.where("copies > 1").select("digest", "latest")
+    long = payload.where(F.length("payload") >= least_revisit).select("page_id", "digest")
+    latest = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"))
+    revisits = long.join(latest, "digest").where("refers_to > page_id").distinct()
+    # A revisit's target travels to the shard by itself and sorts just before the page, so payloads move only once.
     shard, shards = _shards(payload, shard_bytes)
-    records = payload.join(latest, "digest", "left").select(
-        shard.alias("shard"), "page_id", "url", "digest", "payload", F.when(F.col("latest") > F.col("page_id"), F.col("latest")).alias("refers_to"))
-    sorted_records = records.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
+    targets = revisits.select(shard.alias("shard"), "page_id", "digest", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "refers_to")
+    records = payload.select(shard.alias("shard"), "page_id", "digest", "url", "payload", F.lit(None).cast("bigint").alias("refers_to")).union(targets)
+    sorted_records = records.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", F.col("refers_to").desc_nulls_last(), "url")
     temporary = f"{folder}/temporary"
     written = sorted_records.mapInArrow(_writer(temporary, roll_bytes, date), MANIFEST)
     written.write.parquet(f"{folder}/manifest")
@@ -66,7 +68,7 @@ def read(archives: DataFrame) -> DataFrame:
     Size and digest are those of the full payload, also for revisits, whose payload is NULL. A payload that
     doesn't match its digest raises an error.
     """
-    return map_rows(archives.select("path").repartition("path"), _read, "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary")
+    return map_rows(archives.select("path").repartition(max(1, archives.count()), "path"), _read, "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary")
 
 
 def _shards(payload: DataFrame, shard_bytes: int) -> tuple:
@@ -83,7 +85,7 @@ def _shards(payload: DataFrame, shard_bytes: int) -> tuple:
     return F.element_at(F.array(*map(F.lit, shards)), cell + 1), shards[-1] + 1
 
 
-def _record(page: int | None, url: str | None, digest: str, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _record(page: int | None, digest: str, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One record as a gzip member with fresh headers."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
@@ -106,8 +108,11 @@ def _writer(folder: str, roll_bytes: int, date: str) -> Callable[[Iterator[pa.Re
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(folder)
         files.create_dir(path, recursive=True)
-        stream, entry = None, None
+        stream, entry, target = None, None, (None, None, None)
         for row in (row for batch in batches for start in range(0, batch.num_rows, 500) for row in zip(*(column.to_pylist() for column in batch.slice(start, 500).columns))):
+            if row[4] is None:
+                target = row[1], row[2], row[5]
+                continue
             if entry and (entry[0] != row[0] or entry[4] >= roll_bytes):
                 stream.close()
                 yield to_batch([tuple(entry)], schema)
@@ -116,7 +121,7 @@ def _writer(folder: str, roll_bytes: int, date: str) -> Callable[[Iterator[pa.Re
             if entry[2] is None:
                 name = uuid.uuid4().hex
                 stream, entry[2] = files.open_output_stream(f"{path}/{name}", compression=None), f"{folder}/{name}"
-            data = _record(*row[1:], date)
+            data = _record(*row[1:5], target[2] if target[:2] == row[1:3] else None, date)
             stream.write(data)
             entry[3:] = entry[3] + 1, entry[4] + len(data)
         if entry:
