@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,8 +22,8 @@ TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?:\n]")
 BREAKS = frozenset(".!?:\n")
 #: Units that turn into a placeholder after a number.
 UNITS = frozenset("mm cm m km kg g mg l ml s ms min h hours minutes seconds days weeks years miles feet inches pounds dollars euros percent meters kilometers grams kilograms liters".split())
-#: Placeholders for numbers, units and names.
-NUMBER, UNIT, NAME = "0", "0u", "0n"
+#: Token ids of the placeholders for numbers, units and names; words have higher ones.
+NUMBER, UNIT, NAME = 1, 2, 3
 #: Characters of benchmark text looked up in one pass over the documents.
 BLOCK_CHARS = 16_000_000
 
@@ -49,22 +50,26 @@ def remove_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return documents.join(leaked(documents, benchmark).select("doc_id"), "doc_id", "left_anti").select(documents.columns)
 
 
-def template(text: str) -> tuple[list[str], list[str]]:
-    """Template tokens of a text and the lower-case tokens they stand for."""
-    tokens, values = [], []
-    before = "."
-    for token in TOKEN.findall(text):
-        if token not in BREAKS:
-            value = token.lower()
-            if token[0].isdigit():
-                tokens.append(NUMBER)
-            elif value in UNITS and before[0].isdigit():
-                tokens.append(UNIT)
-            else:
-                tokens.append(NAME if before not in BREAKS and token[0] != value[0] and token[1:] == value[1:] else value)
-            values.append(value)
-        before = token
-    return tokens, values
+def template(text: str, literals: dict[str, int]) -> tuple[np.ndarray, list[str]]:
+    """Template token ids of a text and the tokens they stand for.
+
+    `literals` gives the ids of lower-case words; unknown words are 0. Most tokens are lower-case words
+    and take one lookup; only the others are looked at one by one.
+    """
+    tokens = TOKEN.findall(text)
+    ids = np.fromiter(map(literals.get, tokens, repeat(0)), np.int64, len(tokens))
+    ends = np.fromiter(map(BREAKS.__contains__, tokens), bool, len(tokens))
+    lower = np.fromiter(map(str.islower, tokens), bool, len(tokens))
+    for i in np.flatnonzero(~(lower | ends)).tolist():
+        token = tokens[i]
+        if token[0].isdigit():
+            ids[i] = NUMBER
+            if i + 1 < len(tokens) and tokens[i + 1].lower() in UNITS:
+                ids[i + 1] = UNIT
+        elif ids[i] != UNIT:
+            named = i and not ends[i - 1] and token[0] != token[0].lower() and token[1:] == token[1:].lower()
+            ids[i] = NAME if named else literals.get(token.lower(), 0)
+    return ids[~ends], [token for token in tokens if token not in BREAKS] if ends.any() else tokens
 
 
 def _windows(ids: np.ndarray, size: int) -> np.ndarray:
@@ -74,41 +79,38 @@ def _windows(ids: np.ndarray, size: int) -> np.ndarray:
     hashes, known, words = np.zeros(len(ids) - size + 1, np.uint64), True, 0
     for i in range(size):
         part = ids[i : i + len(hashes)]
-        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + part
-        known, words = known & (part > 0), words + (part > 3)
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + part.view(np.uint64)
+        known, words = known & (part > 0), words + (part > NAME)
     return np.where(known & (2 * words >= size), hashes | np.uint64(1), np.uint64(0))
 
 
 def _matcher(items: list[tuple[int, str]], window: int, least_share: float) -> Callable[[int, str], Iterator[tuple]]:
     """Looks a document up in the items' windows."""
-    ids = {NUMBER: 1, UNIT: 2, NAME: 3}
-    made = []
-    for item, text in items:
-        tokens, values = template(text)
-        if tokens:
-            made.append((item, np.array([ids.setdefault(token, len(ids) + 1) for token in tokens], np.uint64), values))
+    words = sorted({token.lower() for _, text in items for token in TOKEN.findall(text) if token not in BREAKS})
+    literals = {word: i for i, word in enumerate(words, NAME + 1)}
+    made = [(item, *template(text, literals)) for item, text in items]
     places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
     for at, (_, tokens, _) in enumerate(made):
-        for start, key in enumerate(_windows(tokens, size := min(window, len(tokens))).tolist()):
+        size = min(window, len(tokens))
+        for start, key in enumerate(_windows(tokens, size).tolist() if size else ()):
             if key:
                 places[size][key].append((at, start))
     places = {size: dict(found) for size, found in places.items()}
     keys = {size: np.array(sorted(found), np.uint64) for size, found in places.items()}
 
     def match(doc: int, text: str) -> Iterator[tuple]:
-        tokens, values = template(text)
-        known = np.fromiter((ids.get(token, 0) for token in tokens), np.uint64, len(tokens))
+        known, values = template(text, literals)
         runs: dict[tuple[int, int], set[int]] = defaultdict(set)
         for size, wanted in keys.items():
             hashes = _windows(known, size)
-            for start in np.flatnonzero(np.isin(hashes, wanted)).tolist():
+            for start in np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes).tolist():
                 for at, begin in places[size][int(hashes[start])]:
                     runs[at, start - begin].update(range(begin, begin + size))
         covered: dict[int, set[int]] = defaultdict(set)
         changed: dict[int, int] = defaultdict(int)
         for (at, shift), positions in runs.items():
             _, wanted, asked = made[at]
-            slots = {(asked[i], values[i + shift]) for i in positions if wanted[i] <= 3}
+            slots = {(asked[i].lower(), values[i + shift].lower()) for i in positions if wanted[i] <= NAME}
             if len(slots) == len({a for a, _ in slots}) == len({b for _, b in slots}):
                 covered[at] |= positions
                 changed[at] = max(changed[at], sum(a != b for a, b in slots))
