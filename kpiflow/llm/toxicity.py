@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from kpiflow.llm.text import map_parts, map_rows, utf8
 
 #: Labelled rows used for training, about; documented bound of what the driver holds.
-TRAINING_ROWS = 8000
+TRAINING_ROWS = 5000
 #: Terms in the model: those whose presence tells most about the label.
-TERMS = 2000
+TERMS = 1000
 FACTORS = 4
 START = 5
 
@@ -74,18 +74,20 @@ def terms(text: bytes) -> np.ndarray:
     return np.unique(np.fromiter(map(crc32, words), np.uint32, len(words)))
 
 
-def fit(documents: list[np.ndarray], toxic: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 1e-3) -> Machine:
-    """Minimises the logistic loss with weight decay by adaptive gradient steps."""
+def fit(documents: list[np.ndarray], toxic: np.ndarray, steps: int = 150, rate: float = 0.05, decay: float = 1e-3) -> Machine:
+    """Minimises the logistic loss, in which both labels weigh the same, with weight decay by adaptive gradient steps."""
     share = float(toxic.mean()) if len(toxic) else 0.0
     chosen = _telling_terms(documents, toxic) if 0 < share < 1 else np.zeros(0, np.uint32)
     bias = float(np.log((share + 1e-9) / (1 - share + 1e-9)))
-    machine = Machine(chosen, bias, np.zeros(len(chosen)), np.random.default_rng(0).normal(0, 0.01, (len(chosen), FACTORS)))
+    machine = Machine(chosen, bias, np.zeros(len(chosen), np.float32), np.random.default_rng(0).normal(0, 0.01, (len(chosen), FACTORS)).astype(np.float32))
     if not len(chosen):
         return machine
+    # Single precision throughout: mixed types would copy the whole matrix at each step.
     present = presence(documents, chosen)
+    balance = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)) / len(toxic)
     squares = [1e-4, np.full(len(chosen), 1e-4), np.full((len(chosen), FACTORS), 1e-4)]
     for _ in range(steps):
-        wrong = (machine.score(present) - toxic) / len(toxic)
+        wrong = ((machine.score(present) - toxic) * balance).astype(np.float32)
         sums = present @ machine.factors
         slopes = [wrong.sum(), present.T @ wrong + decay * machine.weights, present.T @ (wrong[:, None] * sums) - (present.T @ wrong)[:, None] * machine.factors + decay * machine.factors]
         squares = [0.9 * square + 0.1 * slope**2 for square, slope in zip(squares, slopes)]
