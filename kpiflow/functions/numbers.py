@@ -17,7 +17,7 @@ INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
 
 # Money is summed as a fixed-point decimal: exact, so totals do not depend on how rows are
 # partitioned or ordered, and reruns give bit-identical doubles.
-MONEY = "decimal(18,2)"
+MONEY = "decimal(28,9)"
 # Values are rounded half up through this decimal, which drops binary noise below 1e-9 first,
 # so that e.g. 1.005 rounds to 1.01 as written.
 ROUNDING = "decimal(28,9)"

@@ -84,15 +84,17 @@ def with_band_share(df: DataFrame, band_col: str = "clv_categorical", out: str =
     return joined.withColumn(out, F.col("_share")).drop("_band", "_share")
 
 
-def band_shares(df: DataFrame, band_col: str = "clv_categorical") -> DataFrame:
-    """One row per band: rows and the band's share of all rows (x 100, rounded to 1).
+def band_shares(df: DataFrame, band_col: str = "clv_categorical", within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per band: rows and the band's share of all rows (x 100, rounded to 1), or of the rows
+    with equal ``within`` columns.
 
     The per-band counts come from one partial aggregation; the total is a window over that
     table, which has one row per band label (at most four).
     """
-    counts = df.groupBy(band_col).agg(F.count("*").alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
+    counts = df.groupBy(*within, band_col).agg(F.count("*").alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy(*within))
     return counts.select(
+        *within,
         band_col,
         "rows",
         round_half_up(F.col("rows") / total * F.lit(100), 1).alias("clv_categorical_percent"),
@@ -245,3 +247,24 @@ def customer_dim(policies: DataFrame, columns: list[str]) -> DataFrame:
         "versions",
         (F.col("versions") > 1).alias("conflicting"),
     )
+
+
+def new_versions(records: DataFrame, date: str) -> DataFrame:
+    """Records as current versions valid from ``date``."""
+    return records.select(
+        "*", F.lit(date).cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current")
+    )
+
+
+def next_versions(history: DataFrame, records: DataFrame, date: str, columns: list[str]) -> DataFrame:
+    """``history`` after a delivery: equal records stay current, changed and missing ones end at
+    ``date``, and new or changed records start there. NULL equals NULL."""
+    record = F.struct(*columns)
+    delivered = records.select(F.col("customer").alias("_customer"), record.alias("_record"))
+    known = history.join(delivered, F.col("is_current") & (F.col("customer") == F.col("_customer")), "left")
+    ends = F.col("is_current") & ~F.col("_record").eqNullSafe(record)
+    kept = known.withColumn("valid_to", F.when(ends, F.lit(date).cast("date")).otherwise(F.col("valid_to")))
+    kept = kept.withColumn("is_current", F.col("valid_to").isNull()).select(history.columns)
+    current = history.where("is_current").select(F.col("customer").alias("_customer"), record.alias("_record"))
+    same = (F.col("customer") == F.col("_customer")) & F.col("_record").eqNullSafe(record)
+    return kept.unionByName(new_versions(records.join(current, same, "left_anti"), date))

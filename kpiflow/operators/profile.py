@@ -108,9 +108,10 @@ def sketch_key(name: str, data_type: T.DataType) -> Column:
         return F.unix_micros(c)
     if isinstance(data_type, T.DateType):
         return F.unix_date(c)
-    if isinstance(data_type, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.BinaryType)):
         return c
-    return c.cast("string")
+    # the sketch skips empty text, which is a value too
+    return F.concat(F.lit("="), c.cast("string"))
 
 
 def approx_distinct_counts(df: DataFrame, lg_config_k: int = 16) -> DataFrame:

@@ -52,7 +52,7 @@ LABEL = "_label"
 def features(policies: DataFrame, categories: Sequence[str] = CATEGORY_FEATURES, numbers: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Policy rows with the label (1 for 'Yes', 0 for 'No', NULL otherwise), category columns
     with NULL as its own label, and parsed numbers with missing-value flags."""
-    cols = {c: F.coalesce(F.col(c), F.lit("<missing>")) for c in categories}
+    cols = {f"_c_{c}": F.coalesce(F.col(c), F.lit("<missing>")) for c in categories}
     for c in numbers:
         cols[f"_n_{c}"] = parse_decimal(c)
         cols[f"_m_{c}"] = parse_decimal(c).isNull().cast("double")
@@ -68,7 +68,7 @@ def pipeline(categories: Sequence[str] = CATEGORY_FEATURES, numbers: Sequence[st
     flags = [f"_m_{c}" for c in numbers]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=list(categories), outputCols=idx, handleInvalid="keep"),
+            StringIndexer(inputCols=[f"_c_{c}" for c in categories], outputCols=idx, handleInvalid="keep"),
             OneHotEncoder(inputCols=idx, outputCols=hot, handleInvalid="keep"),
             Imputer(inputCols=num, outputCols=imp, strategy="median"),
             VectorAssembler(inputCols=imp, outputCol="_num"),

@@ -19,7 +19,7 @@ from kpiflow.operators import reports as R
 from kpiflow.operators import rollup as U
 from kpiflow.operators.joins import BROADCAST_MAX_BYTES, small_dimension
 from kpiflow.operators.lines import current_versions, late_line_report
-from kpiflow.operators.validate import conform, conform_report, line_quarantine, reason_summary, split_quarantine
+from kpiflow.operators.validate import conform, conform_report, line_quarantine, read_passed, reason_summary, split_quarantine, write_split
 from kpiflow.session import output_path
 from kpiflow.sources import catalog, files
 from kpiflow.sources.schemas import (
@@ -119,16 +119,14 @@ def ad_lines_current(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def ad_metrics_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Quarantined current lines with their reason codes, written to their own table.
+    """Quarantined current lines with their reason codes.
 
-    The lines without a reason are what the reports read; they are returned by
-    ``valid_lines``.
+    One pass writes both parts: the table's partition ``held=true`` has these lines, and
+    ``held=false`` the lines passed on, which ``read_passed`` returns.
     """
-    _, held = split_quarantine(line_quarantine(current_lines(spark, root), checked_ads(spark, root)))
-    result = held.select("line_id", "ad_id", "date", "reasons", "first_reason")
     out = out or output_path(spark, root, "tables", "ad_metrics_quarantine")
-    files.write_parquet(result, out)
-    return files.read_parquet(spark, out)
+    write_split(line_quarantine(current_lines(spark, root), checked_ads(spark, root)), out)
+    return files.read_parquet(spark, out).where("CAST(held AS boolean)").select("line_id", "ad_id", "date", "reasons", "first_reason")
 
 
 def ad_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -146,15 +144,16 @@ def valid_lines(spark: SparkSession, root: str) -> DataFrame:
 EXPECTED_LINE_COLUMNS = [f.name for f in AD_DAILY_METRICS.fields]
 
 
-def ad_daily_conform_check(spark: SparkSession, root: str) -> DataFrame:
+def ad_daily_conform_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Report expected columns of the report-line input as ok / missing / extra; fail after
-    reporting when any is missing."""
+    reporting when any is missing. The conformed lines are written to ``out`` for later steps."""
     raw = spark.read.parquet(table_path(root, "ad_daily_metrics"))
     report = conform_report(spark, raw.columns, EXPECTED_LINE_COLUMNS)
     problems = [(r.column_name, r.status) for r in report.where(F.col("status") != "ok").collect()]
     if problems:
         log.warning("ad_daily_metrics columns not as expected: %s", problems)
-    conform(raw, EXPECTED_LINE_COLUMNS)  # raises, naming the missing columns
+    conformed = conform(raw, EXPECTED_LINE_COLUMNS)  # raises, naming the missing columns
+    files.write_parquet(conformed, out or output_path(spark, root, "tables", "ad_lines_conformed"))
     return report
 
 
@@ -199,9 +198,9 @@ def ad_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_monthly(df: DataFrame, out: str, partition_by: tuple[str, ...] = ("year", "month")) -> None:
-    """Write the monthly table as Parquet partitioned by ``partition_by``; a rerun replaces
-    the partitions it holds."""
-    files.write_parquet(df, out, partition_by)
+    """Write the monthly table as Parquet partitioned by ``partition_by``, replacing whatever an
+    earlier run wrote, also months that have left the input."""
+    files.write_parquet(df, out, partition_by, dynamic=False)
 
 
 def read_monthly(spark: SparkSession, out: str) -> DataFrame:

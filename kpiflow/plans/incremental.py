@@ -8,16 +8,15 @@ so a batch touches exactly the delivery days of its lines: the current-lines tab
 partitioned by delivery day, and a batch of fresh lines rewrites a day or two of it, not the
 whole history.
 
-Without a transactional table format, Spark's file commit replaces partitions one by one; an
-atomic format (a MERGE-capable table) would make each refresh a single commit. Everything else
-here is plain Parquet and works on any shared file system.
+Spark's file commit replaces partitions one by one, so the new partitions are first written beside
+the table (``files.replace_partitions``) and a run after a stop puts them in place again. Readers may see
+some partitions replaced before others. Everything is plain Parquet on any shared file system.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from kpiflow.operators.lines import current_versions, merge_versions
 from kpiflow.plans.advertising import read_monthly
 from kpiflow.session import join_path
 from kpiflow.sources import files
+from kpiflow.sources.files import path_exists
 from kpiflow.sources.schemas import AD_DAILY_METRICS, MONTHLY_KEYS, ddl
 
 MONTH = ["year", "month"]
@@ -37,17 +37,6 @@ LINE_COLUMNS = [f.name for f in AD_DAILY_METRICS.fields]
 LINES_DDL = ddl(AD_DAILY_METRICS)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-
-
 def touched_months(rows: DataFrame) -> list[tuple[int, int]]:
     """The (year, month) delivery months of ``rows`` - at most one per calendar month."""
     ym = rows.select(F.year("date").alias("year"), F.month("date").alias("month")).distinct()
@@ -76,26 +65,18 @@ def upsert_current_lines(spark: SparkSession, batch: DataFrame, table: str) -> l
     by delivery day), keyed by line_id: a later version replaces the stored one, a new line is
     inserted, an older or equal version changes nothing.
 
-    Only the days of the batch's lines are read and rewritten. The merged partitions are
-    checkpointed before they replace the stored ones, so the write never reads the files it
-    replaces. Returns the days rewritten.
+    Only the days of the batch's lines are read and rewritten. A stop while they are replaced loses
+    nothing: the next call finishes the replacement first. Returns the days rewritten.
     """
     days = touched_days(batch)
     if not days:
         return []
-    incoming = current_versions(batch).select(*LINE_COLUMNS)
+    files.finish_replacement(spark, table, ("date",))
+    merged = current_versions(batch).select(*LINE_COLUMNS)
     if path_exists(spark, table):
-        # a later version may carry another delivery day than the stored one: the days where
-        # the batch's lines currently live are rewritten too (a narrow scan of line_id and the
-        # partition column, semi-joined with the batch's line ids)
-        ids = batch.select("line_id").distinct()
-        moved = read_current_lines(spark, table).select("line_id", "date").join(ids, "line_id", "left_semi")
-        days = sorted(set(days) | set(touched_days(moved)))
         stored = read_current_lines(spark, table).where(F.col("date").isin(days))
-        merged = merge_versions(stored, incoming)
-    else:
-        merged = incoming
-    files.replace_partitions(merged.checkpoint(eager=True), table, ("date",), [(d,) for d in days])
+        merged = merge_versions(stored, merged)
+    files.replace_partitions(merged, table, ("date",), [(d,) for d in days])
     return days
 
 
@@ -137,7 +118,7 @@ def publish_monthly_kpis(
     extraction point reached recorded beside the table."""
     hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns))
     daily = H.daily_table(current_versions(lines), hierarchy)
-    files.write_parquet(U.monthly_kpis(daily, run_date), published, MONTH)
+    files.write_parquet(U.monthly_kpis(daily, run_date), published, MONTH, dynamic=False)
     _record_extraction_point(spark, lines, published)
 
 
@@ -152,11 +133,10 @@ def refresh_monthly_kpis(
 ) -> list[tuple[int, int]]:
     """Bring the published monthly table up to date with ``lines`` (the whole feed).
 
-    1. new versions are the lines extracted after the recorded extraction point; their
-       delivery months are the touched months;
-    2. the touched months - every month holding any version of a line with a new version - are
-       re-aggregated from the current versions of the lines that have a version in them (see
-       ``lines_of_months``); the other months' sums come from the published table;
+    1. new versions are the lines extracted at or after the recorded extraction point (others may
+       share its instant); their delivery months are the touched months;
+    2. the touched months are re-aggregated from the feed's lines of those months only, as a line
+       keeps its date; the other months' sums come from the published table;
     3. ratio and rolling KPIs are recomputed over the monthly rows (a change can move the
        three-row frames of later months in the same segment);
     4. only months whose rows differ from the published ones are rewritten (a month left
@@ -166,15 +146,12 @@ def refresh_monthly_kpis(
     Returns the months rewritten.
     """
     point = read_extraction_point(spark, published)
-    fresh = lines if point is None else lines.where(F.col("extracted_at") > F.lit(point))
-    if not touched_months(fresh):
+    fresh = lines if point is None else lines.where(F.col("extracted_at") >= F.lit(point))
+    months = touched_months(fresh)
+    if not months:
         return []
-    # every month that holds any version of a refreshed line: a later version may move a line
-    # to another month, and its old month must lose it
-    refreshed_ids = fresh.select("line_id").distinct()
-    months = touched_months(lines.select("line_id", "date").join(refreshed_ids, "line_id", "left_semi"))
     hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns))
-    current_in_months = current_versions(lines_of_months(lines, months)).where(_date_in_months(months))
+    current_in_months = current_versions(lines.where(_date_in_months(months)))
     recomputed = U.monthly_rollup(H.daily_table(current_in_months, hierarchy))
 
     changed = _republish_months(spark, recomputed, months, published, run_date)
@@ -213,6 +190,7 @@ def _republish_months(
 ) -> list[tuple[int, int]]:
     """Combine recomputed sums of ``months`` with the published sums of the other months,
     recompute ratio and rolling KPIs, and rewrite only the months whose rows changed."""
+    files.finish_replacement(spark, published, MONTH)
     current = read_published(spark, published)
     kept_sums = current.where(~_in_months(months)).select(*MONTHLY_KEYS, *MONTH, *SUM_COLUMNS)
     rollup = kept_sums.unionByName(recomputed.select(*MONTHLY_KEYS, *MONTH, *SUM_COLUMNS))
@@ -223,27 +201,6 @@ def _republish_months(
     return changed
 
 
-
-def lines_of_months(lines: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
-    """Every version of every line that has a version delivered in ``months``.
-
-    Most lines keep their delivery date across versions, so this is the feed filtered to those
-    months. The few lines with versions on both sides of the boundary are found with a narrow
-    aggregate (line id and one flag per row), and their outside versions are added back with a
-    semi-join, so only the months' lines travel through the de-duplication shuffle.
-    """
-    inside = _date_in_months(months)
-    straddling = (
-        lines.select("line_id", inside.cast("int").alias("_in"))
-        .groupBy("line_id")
-        .agg(F.min("_in").alias("_lo"), F.max("_in").alias("_hi"))
-        .where((F.col("_lo") == 0) & (F.col("_hi") == 1))
-        .select("line_id")
-    )
-    outside = lines.where(~inside).join(straddling, "line_id", "left_semi")
-    return lines.where(inside).unionByName(outside)
-
-
 def _date_in_months(months: list[tuple[int, int]]) -> F.Column:
     keys = [y * 100 + m for y, m in months]
     return (F.year("date") * 100 + F.month("date")).isin(keys)

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from kpiflow.functions.numbers import parse_decimal
 from kpiflow.operators import policy as P
 from kpiflow.operators import star as S
-from kpiflow.operators.validate import split_quarantine
+from kpiflow.operators.validate import split_quarantine, write_split
 from kpiflow.session import join_path, output_path
 from kpiflow.sources import files
 from kpiflow.sources.schemas import POLICY_COLUMNS
-from kpiflow.sources.tables import read_policies
+from kpiflow.sources.tables import read_policies, read_raw
 
 log = logging.getLogger(__name__)
 
@@ -48,12 +48,12 @@ METRICS_DDL = ", ".join(
 )
 
 
-def _write_partition_counted(df: DataFrame, out: str, ddl: str, run_date: str) -> int:
-    """Write ``df`` (rows of one load_date) under its partition, replacing it, and return the
-    rows now in that partition (a count of Parquet footers, no data read)."""
-    files.write_parquet(df, out, ("load_date",))
-    on_date = F.col("load_date") == F.lit(str(run_date)).cast("date")
-    rows = files.read_parquet(df.sparkSession, out, ddl).where(on_date).count()
+def _write_partition_counted(df: DataFrame, out: str, run_date: str) -> int:
+    """Write ``df`` (rows of one load_date) as its partition, replacing it even without any rows,
+    and return the rows written (a count of Parquet footers, no data read)."""
+    folder = join_path(out, f"load_date={run_date}")
+    files.write_parquet(df.drop("load_date"), folder)
+    rows = files.read_parquet(df.sparkSession, folder).count()
     log.info("wrote %d rows to %s", rows, out)
     return rows
 
@@ -72,26 +72,33 @@ def star_tables(policies: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_star(tables: dict[str, DataFrame], out: str) -> None:
-    """Four separate text outputs with a header, UTF-8, each replacing its previous run."""
+    """Four separate text outputs with a header, UTF-8, each replacing its previous run. Later steps
+    read the fact table from Parquet, which keeps line breaks and empty text as they are."""
+    files.write_parquet(tables["transactions"], join_path(out, "fact"))
     for name, df in tables.items():
         files.write_csv(df, join_path(out, name))
 
 
+def read_fact(spark: SparkSession, out: str) -> DataFrame:
+    """The fact table of the star written to ``out``."""
+    return files.read_parquet(spark, join_path(out, "fact"), FACT_DDL)
+
+
 def policy_star_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the fact and dimension tables; return the fact table as read back."""
     out = out or output_path(spark, root, "star")
     write_star(star_tables(read_policies(spark, root)), out)
-    return files.read_csv(spark, join_path(out, "transactions"), FACT_DDL)
+    return read_fact(spark, out)
 
 
-def policy_star_split_strict(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The star split that refuses labels outside the dictionaries: it validates all three
+def policy_star_split_strict(spark: SparkSession, root: str, out: str | None = None, table: str = "policies_next") -> DataFrame:
+    """The star split of the next delivery, whose source corrects its labels. It validates all three
     label columns in one pass and fails, naming the columns, before writing anything."""
-    policies = read_policies(spark, root)
+    policies = read_raw(spark, root, table)
     S.require_dictionary_labels(policies)
     out = out or output_path(spark, root, "star_strict")
     write_star(star_tables(policies), out)
-    return files.read_csv(spark, join_path(out, "transactions"), FACT_DDL)
+    return read_fact(spark, out)
 
 
 def policy_type_dim(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +122,7 @@ def policy_state_dim(spark: SparkSession, root: str) -> DataFrame:
 def write_snapshot(snap: DataFrame, out: str, run_date: str) -> int:
     """Write the snapshot under its load_date partition, replacing that partition on a rerun;
     return the rows written."""
-    return _write_partition_counted(snap, out, SNAPSHOT_DDL, run_date)
+    return _write_partition_counted(snap, out, run_date)
 
 
 def policy_snapshot(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
@@ -135,7 +142,7 @@ def read_snapshot(spark: SparkSession, out: str, run_date: str) -> DataFrame:
 
 
 def write_metrics(metrics: DataFrame, out: str, run_date: str) -> int:
-    return _write_partition_counted(metrics, out, METRICS_DDL, run_date)
+    return _write_partition_counted(metrics, out, run_date)
 
 
 def read_metrics(spark: SparkSession, out: str, run_date: str) -> DataFrame:
@@ -163,6 +170,13 @@ def clv_band_shares(spark: SparkSession, root: str) -> DataFrame:
     return P.band_shares(rows.withColumn("clv_categorical", P.clv_band(v)))
 
 
+def policy_clv_band_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Employed records per state and lifetime-value band, with each band's share of its state."""
+    rows = P.employed(S.snapshot(S.star_fact(read_policies(spark, root)), DEFAULT_RUN_DATE))
+    v = F.round(parse_decimal("customer_lifetime_value", "decimal(28,9)"), 2)
+    return P.band_shares(rows.withColumn("clv_categorical", P.clv_band(v)), within=("state",))
+
+
 def clv_bands_contiguous(spark: SparkSession, root: str) -> DataFrame:
     """Employed records per gap-free lifetime-value band and each band's share."""
     rows = P.employed(read_policies(spark, root))
@@ -189,12 +203,11 @@ def policy_segment_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def policy_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write records that the star split or the metrics would mishandle, with their reasons,
-    to their own table; return them as read back. ``policy_passed`` gives the rest."""
-    _, held = split_quarantine(P.policy_quarantine(read_policies(spark, root)))
+    """Set aside records that the star split or the metrics would mishandle, with their reasons. One
+    pass also writes the rest, which ``read_passed`` returns from the same table."""
     out = out or output_path(spark, root, "tables", "policy_quarantine")
-    files.write_parquet(held.select("customer", "reasons", "first_reason"), out)
-    return files.read_parquet(spark, out)
+    write_split(P.policy_quarantine(read_policies(spark, root)), out)
+    return files.read_parquet(spark, out).where("CAST(held AS boolean)").select("customer", "reasons", "first_reason")
 
 
 def policy_passed(spark: SparkSession, root: str) -> DataFrame:
@@ -218,6 +231,32 @@ def policy_customer_dim(spark: SparkSession, root: str) -> DataFrame:
     return P.customer_dim(read_policies(spark, root), POLICY_COLUMNS)
 
 
+def policy_customer_history(
+    spark: SparkSession, root: str, first_date: str = DEFAULT_RUN_DATE, next_date: str = "2024-02-01", out: str | None = None
+) -> DataFrame:
+    """Versions of every customer's record over two deliveries of the policy file, with their validity."""
+    out = out or output_path(spark, root, "tables", "policy_customer_history")
+    for table, date in (("policies", first_date), ("policies_next", next_date)):
+        load_customer_history(P.customer_dim(read_raw(spark, root, table), POLICY_COLUMNS), date, out)
+    return files.read_parquet(spark, join_path(out, f"load_date={next_date}"))
+
+
+def load_customer_history(records: DataFrame, date: str, out: str) -> None:
+    """Merge a delivery (one record per customer) into the history stored under ``out``.
+
+    Each delivery writes the whole history as of its date to a partition of its own, from that of the
+    delivery before. So loading a file again, or after a stop, gives the same history.
+    """
+    spark, before = records.sparkSession, None
+    if files.path_exists(spark, out):
+        before = spark.read.parquet(out).where(F.col("load_date") < F.lit(date)).agg(F.max("load_date")).first()[0]
+    if before is None:
+        history = P.new_versions(records, date)
+    else:
+        history = P.next_versions(files.read_parquet(spark, join_path(out, f"load_date={before}")), records, date, POLICY_COLUMNS)
+    files.write_parquet(history, join_path(out, f"load_date={date}"))
+
+
 def offer_response_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Every policy record scored with the probability that the customer answers the renewal
     offer, from a logistic regression fitted on the records whose response is known."""

@@ -9,9 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+# How text files are written and read, so that every value survives: quotes are doubled, line breaks
+# stay inside quotes, spaces are data, NULL has a mark of its own, timestamps keep microseconds.
+TEXT_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "multiLine": "true",
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -44,28 +59,16 @@ def read_parquet(spark: SparkSession, path: str, ddl: str | None = None) -> Data
     return reader.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
-    """Text with a header, UTF-8. ``single_file`` funnels the rows through one task and is
-    only for small outputs meant for people."""
-    out = df.coalesce(1) if single_file else df
-    (
-        out.write.mode(mode)
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        # keep text verbatim: leading and trailing spaces are data
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        # keep timestamps to the microsecond, with their offset
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .csv(path)
-    )
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Text with a header, UTF-8, in parallel part files. Read it back with ``read_csv``."""
+    df.write.mode(mode).options(**TEXT_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, ddl: str | None = None, infer: bool = False) -> DataFrame:
-    """Read text with a header (a file or a folder of part files; a UTF-8 byte-order mark is
+    """Read text written by ``write_csv`` (a file or a folder of part files; a UTF-8 byte-order mark is
     skipped). With ``ddl`` the columns get declared types; otherwise every column is text,
     or, with ``infer``, types are inferred in an extra pass over the data."""
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+    reader = spark.read.options(**TEXT_OPTIONS)
     if ddl:
         reader = reader.schema(ddl)
     else:
@@ -73,19 +76,53 @@ def read_csv(spark: SparkSession, path: str, ddl: str | None = None, infer: bool
     return reader.csv(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], values: Sequence[tuple]) -> None:
     """Make the partitions ``values`` of the table at ``path`` hold exactly the rows of ``df``
-    (which must only hold rows of those partitions).
+    (which must only hold rows of those partitions, and may be computed from the table itself).
+
+    The rows are first written beside the table, then the list of partitions, which marks them as
+    complete; only then is the table touched. A stop before the list leaves the table as it was, and
+    after a later stop ``finish_replacement`` puts the same rows in place again.
+    """
+    spark, pending = df.sparkSession, f"{path.rstrip('/')}_pending"
+    write_parquet(df, f"{pending}/rows")
+    listed = spark.createDataFrame([tuple(v) for v in values], df.select(*partition_by).schema)
+    write_parquet(listed, f"{pending}/partitions")
+    finish_replacement(spark, path, partition_by)
+
+
+def finish_replacement(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Put a completely written replacement in place, if an earlier run left one. Jobs that update a
+    table call this before they read it.
 
     Partitions with rows are replaced by a dynamic overwrite; a listed partition left without
     any row is replaced by an empty folder, since a dynamic overwrite only touches partitions
-    present in the written rows. The number of such partitions is bounded by ``values``.
+    present in the written rows. The number of such partitions is bounded by the list.
     """
+    pending = f"{path.rstrip('/')}_pending"
+    if not path_exists(spark, f"{pending}/partitions"):
+        return
+    listed = read_parquet(spark, f"{pending}/partitions")
+    values = [tuple(r) for r in listed.collect()]
+    if not values:
+        return
+    df = read_parquet(spark, f"{pending}/rows")
     write_parquet(df, path, partition_by)
     present = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
     data_cols = [c for c in df.columns if c not in partition_by]
     for value in values:
-        if tuple(value) in present:
-            continue
-        folder = "/".join([path.rstrip("/"), *[f"{c}={v}" for c, v in zip(partition_by, value)]])
-        df.select(*data_cols).limit(0).write.mode("overwrite").parquet(folder)
+        if value not in present:
+            folder = "/".join([path.rstrip("/"), *[f"{c}={v}" for c, v in zip(partition_by, value)]])
+            df.select(*data_cols).limit(0).write.mode("overwrite").parquet(folder)
+    write_parquet(spark.createDataFrame([], listed.schema), f"{pending}/partitions")

@@ -93,6 +93,33 @@ POLICY_COLUMNS = [
     "vehicle_size",
 ]
 
+AD_IMPRESSIONS = T.StructType(
+    [
+        T.StructField("impression_id", T.LongType()),
+        T.StructField("ad_id", T.LongType()),
+        T.StructField("person_id", T.LongType()),
+        T.StructField("shown_at", T.TimestampType()),
+    ]
+)
+AD_CONVERSIONS = T.StructType(
+    [
+        T.StructField("conversion_id", T.LongType()),
+        T.StructField("ad_id", T.LongType()),
+        T.StructField("person_id", T.LongType()),
+        T.StructField("converted_at", T.TimestampType()),
+        T.StructField("revenue", T.DoubleType()),
+    ]
+)
+LANDING_VIEWS = T.StructType(
+    [
+        T.StructField("view_id", T.LongType()),
+        T.StructField("visit_id", T.LongType()),
+        T.StructField("ad_id", T.LongType()),
+        T.StructField("page", T.StringType()),
+        T.StructField("entered_at", T.TimestampType()),
+        T.StructField("left_at", T.TimestampType()),
+    ]
+)
 POLICIES = T.StructType([T.StructField(c, T.StringType()) for c in POLICY_COLUMNS])
 
 def ddl(schema: T.StructType) -> str:
@@ -106,6 +133,10 @@ RAW_SCHEMAS = {
     "ads": ADS,
     "ad_daily_metrics": AD_DAILY_METRICS,
     "policies": POLICIES,
+    "policies_next": POLICIES,
+    "ad_impressions": AD_IMPRESSIONS,
+    "ad_conversions": AD_CONVERSIONS,
+    "landing_views": LANDING_VIEWS,
 }
 
 # Daily campaign table: one row per current report line, ids and date as text.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiflow.session import join_path
+from kpiflow.sources import files
 from kpiflow.sources.schemas import RAW_SCHEMAS
 
 
@@ -31,7 +32,7 @@ def _read_any(spark: SparkSession, root: str, name: str) -> DataFrame:
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-    return spark.read.option("header", True).option("encoding", "UTF-8").csv(csv_path(root, name))
+    return files.read_csv(spark, csv_path(root, name))
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -58,7 +58,7 @@ def _months_of(months: list[tuple[int, int]]) -> F.Column:
 
 DAY_SUMS_DDL = ", ".join(
     [f"{c} string" for c in MONTHLY_KEYS]
-    + ["impressions bigint", "clicks bigint", "spend decimal(28,2)", "conversions bigint", "completed bigint", "date date"]
+    + ["impressions bigint", "clicks bigint", "spend decimal(38,9)", "conversions bigint", "completed bigint", "date date"]
     + ["year int", "month int"]
 )
 
@@ -86,7 +86,8 @@ def monthly_rollup_batch(
     )
     months = months_of_days(days)
     # per-day sums are small: they are stored by month, and the touched months are rewritten
-    # with the touched days' sums replaced (checkpointed, as the write replaces what it read)
+    # with the touched days' sums replaced
+    files.finish_replacement(spark, day_sums, MONTH)
     if path_exists(spark, day_sums):
         kept = (
             files.read_parquet(spark, day_sums, DAY_SUMS_DDL)
@@ -94,8 +95,8 @@ def monthly_rollup_batch(
             .select(*fresh.columns)
         )
         fresh = kept.unionByName(fresh)
-    merged = U.with_year_month(fresh).checkpoint(eager=True)
-    files.replace_partitions(merged, day_sums, MONTH, months)
+    files.replace_partitions(U.with_year_month(fresh), day_sums, MONTH, months)
+    merged = files.read_parquet(spark, day_sums, DAY_SUMS_DDL).where(_months_of(months))
     rollup = merged.groupBy(*MONTHLY_KEYS, "year", "month").agg(
         *[F.sum(m).alias(m) for m in ("impressions", "clicks")],
         F.sum("spend").cast("double").alias("spend"),
@@ -119,11 +120,12 @@ def start_monthly_rollup(
     trigger processes what is available and stops; pass e.g. ``{"processingTime": "5 minutes"}``
     to keep running.
     """
-    hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns))
     state, sink = join_path(out, "state", "current_lines"), join_path(out, "sink")
     day_sums = join_path(out, "state", "day_sums")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
+        # measured per batch, as the dimension may outgrow a broadcast while the stream runs
+        hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns))
         monthly_rollup_batch(spark, batch, state, day_sums, sink, hierarchy)
 
     return _start(feed, process, join_path(out, "checkpoint"), trigger)
