@@ -26,6 +26,5 @@ def test_values_survive_text_and_missing_metrics_are_left_out(spark, out_dir):
         assert len(found.columns) == 19 and "completed" not in found.columns and "unknown" not in found.columns
         rows = {r.ad_id: r for r in found.collect()}
         assert len(rows) == found.count() == 6
-        expected = ["Ad-1", "Ad-2", "Ad-3", "Ad-4"]
-        assert [rows[str(big + i)].ad_type for i in range(4)] == ["Vi,deo ", '"Ñ"', "back\\slash", "two\nlines"], expected
+        assert [rows[str(big + i)].ad_type for i in range(4)] == ["Vi,deo ", '"Ñ"', "back\\slash", "two\nlines"]
         assert (rows[str(big)].date, rows[str(big)].spend, rows[str(big)].impressions) == ("2023-01-05", 0.125, 10)
