@@ -1,9 +1,9 @@
 """Removes every byte that lies in a string of 50 bytes which an earlier document holds too.
 
-Sorting every suffix of the corpus would move each byte fifty times. Of the 27 leading strings of 24
+Sorting every suffix of the corpus would move each byte fifty times. Of the 31 leading strings of 20
 bytes inside a 50-byte window, the one with the lowest hash is the same wherever the window occurs.
 So only one suffix per run of windows with the same lowest leading string is kept, about one in
-fourteen. These suffixes are range-partitioned by sampled splitters over (leading string, run,
+sixteen. These suffixes are range-partitioned by sampled splitters over (leading string, run,
 document), which also cuts a frequent passage into several buckets. Each bucket is sorted by multikey
 quicksort: first by leading string, then only ties by the whole run, then by document. Equal
 neighbours show which runs an earlier document holds. Runs that are only partly equal, or whose
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from kpiflow.llm.text import map_rows, utf8
 
 LENGTH = 50
-LEAD = 24
+LEAD = 20
 #: Windows in one run at most.
 RUN = 48
 #: Bytes of text whose suffixes fill one bucket of the sort.
@@ -45,7 +45,7 @@ def remove_repeats(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> Da
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     marks = _compare(texts, total // bucket_bytes + 1).checkpoint()
     joined = texts.join(marks, "doc_id", "left")
-    windows = map_rows(joined.where(F.size("open") > 0).select("doc_id", "bytes", "open"), _open_windows, "window binary, doc_id bigint, start int")
+    windows = map_rows(joined.select("doc_id", "bytes", "open"), _open_windows, "window binary, doc_id bigint, start int")
     holders = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     found = windows.join(holders, "window").where("first_id < doc_id").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     rows = joined.join(found, "doc_id", "left").select("doc_id", "bytes", "covered", "starts")
@@ -145,8 +145,8 @@ def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(doc[part]), pa.array(place[part]), pa.array(covered[part])], ["doc_id", "place", "covered"])
 
 
-def _open_windows(doc: int, text: bytes, places: list[int]) -> Iterable[tuple]:
-    for place in places:
+def _open_windows(doc: int, text: bytes, places: list[int] | None) -> Iterable[tuple]:
+    for place in places or ():
         for start in range(place // 64, place // 64 + place % 64):
             if start + LENGTH <= len(text):
                 yield text[start : start + LENGTH], doc, start
