@@ -13,7 +13,6 @@ window on their bytes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
