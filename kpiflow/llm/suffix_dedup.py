@@ -6,9 +6,11 @@ So only one suffix per run of windows with the same lowest leading string is kep
 sixteen. These suffixes are range-partitioned by sampled splitters over (leading string, run,
 document), which also cuts a frequent passage into several buckets. Each bucket is sorted by multikey
 quicksort: first by leading string, then only ties by the whole run, then by document. Equal
-neighbours show which runs an earlier document holds. Runs that are only partly equal, or whose
-leading string reaches a bucket's edge, are compared once more across all buckets, window by
-window on their bytes.
+neighbours show which runs an earlier document holds.
+
+Runs that are only partly equal, as at the ends of a shared passage, send their text once more, again
+range-partitioned by leading string, and are compared window by window. Where a leading string
+reaches a bucket's edge, the first holder there of each window is compared across all buckets.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ LEAD = 20
 RUN = 48
 #: Bytes of text whose suffixes fill one bucket of the sort.
 BUCKET_BYTES = 16_000_000
+#: Partly equal runs compared at once.
+SLICE = 20_000
+#: A suffix travels as two numbers: 44 bits of its leading string's hash and 20 of its run's, then its place and 24 more bits of the run's.
+RUN_HIGH, RUN_LOW = 20, 24
 
 _RANDOM = np.random.default_rng(0)
 _BYTE_HASHES = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
@@ -42,12 +48,16 @@ def remove_repeats(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> Da
     """
     texts = documents.select("doc_id", utf8().alias("bytes"))
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    marks = _compare(texts, total // bucket_bytes + 1).checkpoint()
+    buckets = max(total // bucket_bytes + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    marks = _compare(texts, buckets).checkpoint()
     joined = texts.join(marks, "doc_id", "left")
-    windows = map_rows(joined.select("doc_id", "bytes", "open"), _open_windows, "window binary, doc_id bigint, start int")
+    pieces = map_rows(joined.select("doc_id", "bytes", "open"), _pieces, "lead bigint, doc_id bigint, start bigint, piece binary")
+    compared = pieces.repartitionByRange(buckets, "lead", "doc_id").mapInArrow(_compare_pieces, "doc_id bigint, place bigint, window binary")
+    windows = compared.where("window IS NOT NULL")
     holders = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    found = windows.join(holders, "window").where("first_id < doc_id").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
-    rows = joined.join(found, "doc_id", "left").select("doc_id", "bytes", "covered", "starts")
+    across = windows.join(holders, "window").where("first_id < doc_id").select("doc_id", "place")
+    found = compared.where("window IS NULL").select("doc_id", "place").union(across).groupBy("doc_id").agg(F.collect_list("place").alias("found"))
+    rows = joined.join(found, "doc_id", "left").select("doc_id", "bytes", "covered", "found")
     return map_rows(rows, _without_repeats, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
@@ -58,9 +68,8 @@ def digests(repeats: DataFrame) -> DataFrame:
 
 def _compare(texts: DataFrame, buckets: int) -> DataFrame:
     """(doc_id, covered, open): runs held by an earlier document and runs to compare window by window."""
-    suffixes = texts.where(F.length("bytes") >= LENGTH).mapInArrow(_suffixes, "lead bigint, run bigint, doc_id bigint, place bigint")
-    buckets = max(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    marks = suffixes.repartitionByRange(buckets, "lead", "run", "doc_id").mapInArrow(_compare_bucket, "doc_id bigint, place bigint, covered boolean")
+    suffixes = texts.where(F.length("bytes") >= LENGTH).mapInArrow(_suffixes, "lead bigint, place bigint, doc_id bigint")
+    marks = suffixes.repartitionByRange(buckets, "lead", "doc_id").mapInArrow(_compare_bucket, "doc_id bigint, place bigint, covered boolean")
     return marks.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("covered"), F.col("place"))).alias("covered"),
         F.collect_list(F.when(~F.col("covered"), F.col("place"))).alias("open"),
@@ -97,14 +106,16 @@ def runs(text: bytes) -> tuple[np.ndarray, ...]:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["lead", "run", "doc_id", "place"]
+    names = ["lead", "place", "doc_id"]
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             parts = []
             for doc, text in zip(*(column.to_pylist() for column in batch.slice(start, 500).columns)):
                 leads, whole, starts, sizes = runs(text)
                 if doc is not None:
-                    parts.append((leads.view(np.int64), whole.view(np.int64), np.full(len(starts), doc), starts * 64 + sizes))
+                    leads = leads >> np.uint64(RUN_HIGH) << np.uint64(RUN_HIGH) | whole >> np.uint64(64 - RUN_HIGH)
+                    places = starts * 64 + sizes << RUN_LOW | (whole & np.uint64((1 << RUN_LOW) - 1)).view(np.int64)
+                    parts.append((leads.view(np.int64), places, np.full(len(starts), doc)))
             if parts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*parts)], names)
 
@@ -129,10 +140,11 @@ def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return
     columns = [np.concatenate(column) for column in zip(*parts)]
     del parts
-    order = multikey_order(columns[:3])
-    lead, run, doc, place = (column[order] for column in columns)
-    new_lead = np.concatenate([[True], lead[1:] != lead[:-1]])
-    new_run = new_lead | np.concatenate([[True], run[1:] != run[:-1]])
+    lead, place, doc = columns
+    order = multikey_order([lead, place & (1 << RUN_LOW) - 1, doc])
+    lead, place, doc = lead[order], place[order], doc[order]
+    new_run = _changes(lead) | _changes(place & (1 << RUN_LOW) - 1)
+    new_lead, place = _changes(lead >> RUN_HIGH), place >> RUN_LOW
     first_of_run = doc[np.flatnonzero(new_run)][np.cumsum(new_run) - 1]
     starts, group = np.flatnonzero(new_lead), np.cumsum(new_lead) - 1
     compare = (np.add.reduceat(new_run, starts) > 1) & (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts))
@@ -144,16 +156,63 @@ def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(doc[part]), pa.array(place[part]), pa.array(covered[part])], ["doc_id", "place", "covered"])
 
 
-def _open_windows(doc: int, text: bytes, places: list[int] | None) -> Iterable[tuple]:
-    for place in places or ():
-        for start in range(place // 64, place // 64 + place % 64):
-            if start + LENGTH <= len(text):
-                yield text[start : start + LENGTH], doc, start
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it."""
+    return np.concatenate([[True], values[1:] != values[:-1]])
 
 
-def _without_repeats(doc: int, text: bytes, places: list[int] | None, starts: list[int] | None) -> Iterable[tuple]:
+def _pieces(doc: int, text: bytes, places: list[int] | None) -> Iterable[tuple]:
+    """The text under each run to compare, with the hash of its leading string."""
+    if not places or len(text) < LENGTH:
+        return
+    starts, sizes = np.divmod(np.array(places), 64)
+    ends = np.minimum(starts + sizes, len(text) - LENGTH + 1)
+    starts, ends = starts[starts < ends], ends[starts < ends]
+    (leads,) = rolling(np.frombuffer(text, np.uint8), LEAD)
+    lowest = leads[starts[:, None] + np.arange(LENGTH - LEAD + 1)].min(axis=1).view(np.int64)
+    for lead, start, end in zip(lowest.tolist(), starts.tolist(), ends.tolist()):
+        yield lead, doc, start, text[start : end - 1 + LENGTH]
+
+
+def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, place, NULL) for windows that an earlier document holds; (doc_id, place, window) for those to compare across buckets."""
+    if batches := list(batches):
+        pieces = pa.Table.from_batches(batches).sort_by([("lead", "ascending"), ("doc_id", "ascending")])
+        for start in range(0, len(pieces), SLICE):
+            yield from _repeated_windows(pieces.slice(start, SLICE))
+
+
+def _repeated_windows(pieces: pa.Table) -> Iterator[pa.RecordBatch]:
+    lead, doc, start = (pieces[name].to_numpy() for name in ("lead", "doc_id", "start"))
+    texts = pieces["piece"].to_pylist()
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    sizes = lengths - LENGTH + 1
+    piece = np.repeat(np.arange(len(texts)), sizes)
+    nth = np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    (hashes,) = rolling(np.frombuffer(b"".join(texts), np.uint8), LENGTH)
+    _, group = np.unique(hashes[(np.cumsum(lengths) - lengths)[piece] + nth], return_inverse=True)
+    first = np.full(group.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, group, doc[piece])
+    held = doc[piece] > first[group]
+    opens = np.flatnonzero(held & (_changes(piece) | ~np.concatenate([[False], held[:-1]])))
+    closes = np.flatnonzero(held & np.concatenate([_changes(piece)[1:] | ~held[1:], [True]]))
+    found = piece[opens]
+    yield _told(doc[found], (start[found] + nth[opens]) * 64 + closes - opens + 1, [None] * len(found))
+    # The first and the last leading string may have more pieces elsewhere.
+    across = np.flatnonzero(~held & ((lead == lead[0]) | (lead == lead[-1]))[piece])
+    for begin in range(0, len(across), 10_000):
+        at = across[begin : begin + 10_000]
+        windows = [texts[i][j : j + LENGTH] for i, j in zip(piece[at].tolist(), nth[at].tolist())]
+        yield _told(doc[piece[at]], (start[piece[at]] + nth[at]) * 64 + 1, windows)
+
+
+def _told(doc: np.ndarray, place: np.ndarray, window: list[bytes | None]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(place), pa.array(window, pa.binary())], ["doc_id", "place", "window"])
+
+
+def _without_repeats(doc: int, text: bytes, covered: list[int] | None, found: list[int] | None) -> Iterable[tuple]:
     """Cuts the union of all repeated windows."""
-    spans = sorted([(place // 64, place // 64 + place % 64 - 1 + LENGTH) for place in places or ()] + [(start, start + LENGTH) for start in starts or ()])
+    spans = sorted((place // 64, place // 64 + place % 64 - 1 + LENGTH) for place in (*(covered or ()), *(found or ())))
     kept, end, removed, count = [], 0, 0, 0
     for start, stop in spans:
         stop = min(stop, len(text))
