@@ -11,7 +11,8 @@ import xxhash
 from kpiflow.llm import components, line_dedup, simhash, suffix_dedup
 
 
-def test_repeated_bytes_equal_brute_force(odd_documents, texts):
+def left_after_removal(texts: dict[int, str | None]) -> dict[int, tuple]:
+    """Bytes, removed bytes, removed spans and remaining bytes per document, window by window."""
     first: dict[bytes, int] = {}
     expected = {}
     for doc, text in sorted(texts.items()):
@@ -24,12 +25,25 @@ def test_repeated_bytes_equal_brute_force(odd_documents, texts):
         for window in windows:
             first.setdefault(window, doc)
         expected[doc] = len(data), int(gone.sum()), len(re.findall("1+", "".join(map(str, gone.astype(int))))), bytes(np.frombuffer(data, np.uint8)[~gone])
+    return expected
+
+
+def test_repeated_bytes_equal_brute_force(odd_documents, texts):
+    expected = left_after_removal(texts)
     for bucket_bytes in (16_000_000, 20_000):
         rows = suffix_dedup.remove_repeats(odd_documents, bucket_bytes).collect()
         assert len(rows) == len(texts) + 1
         assert {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in rows} == expected
 
 
+def test_a_passage_with_other_neighbours_each_time_is_cut_over_many_buckets(spark):
+    rng = random.Random(4)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(130))
+    texts = {doc: "".join(rng.choice("xyz") for _ in range(60)) + passage[doc % 7 :] + "".join(rng.choice("uvw") for _ in range(60)) for doc in range(300)}
+    rows = suffix_dedup.remove_repeats(spark.createDataFrame([*texts.items()], "doc_id bigint, text string"), 2_000).collect()
+    assert {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in rows} == left_after_removal(texts)
+
+
 def test_near_duplicates_equal_brute_force(odd_documents, texts):
     def fingerprint(text: str) -> int:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda x: x[0].lower(), text))
