@@ -15,6 +15,7 @@ reaches a bucket's edge, the first holder there of each window is compared acros
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -50,14 +51,15 @@ def remove_repeats(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> Da
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(total // bucket_bytes + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     marks = _compare(texts, buckets).checkpoint()
-    joined = texts.join(marks, "doc_id", "left")
-    pieces = map_rows(joined.select("doc_id", "bytes", "open"), _pieces, "lead bigint, doc_id bigint, start bigint, piece binary")
+    packed = map_rows(texts, lambda doc, text: [(doc, zlib.compress(text, 1))], "doc_id bigint, packed binary")
+    joined = packed.join(marks, "doc_id", "left")  # both uses below share the exchange of the texts
+    pieces = map_rows(joined.select("doc_id", "packed", "open"), _pieces, "lead bigint, doc_id bigint, start bigint, piece binary")
     compared = pieces.repartitionByRange(buckets, "lead", "doc_id").mapInArrow(_compare_pieces, "doc_id bigint, place bigint, window binary")
     windows = compared.where("window IS NOT NULL")
     holders = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     across = windows.join(holders, "window").where("first_id < doc_id").select("doc_id", "place")
     found = compared.where("window IS NULL").select("doc_id", "place").union(across).groupBy("doc_id").agg(F.collect_list("place").alias("found"))
-    rows = joined.join(found, "doc_id", "left").select("doc_id", "bytes", "covered", "found")
+    rows = joined.join(found, "doc_id", "left").select("doc_id", "packed", "covered", "found")
     return map_rows(rows, _without_repeats, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
@@ -161,9 +163,9 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], values[1:] != values[:-1]])
 
 
-def _pieces(doc: int, text: bytes, places: list[int] | None) -> Iterable[tuple]:
+def _pieces(doc: int, packed: bytes, places: list[int] | None) -> Iterable[tuple]:
     """The text under each run to compare, with the hash of its leading string."""
-    if not places or len(text) < LENGTH:
+    if not places or len(text := zlib.decompress(packed)) < LENGTH:
         return
     starts, sizes = np.divmod(np.array(places), 64)
     ends = np.minimum(starts + sizes, len(text) - LENGTH + 1)
@@ -210,9 +212,10 @@ def _told(doc: np.ndarray, place: np.ndarray, window: list[bytes | None]) -> pa.
     return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(place), pa.array(window, pa.binary())], ["doc_id", "place", "window"])
 
 
-def _without_repeats(doc: int, text: bytes, covered: list[int] | None, found: list[int] | None) -> Iterable[tuple]:
+def _without_repeats(doc: int, packed: bytes, covered: list[int] | None, found: list[int] | None) -> Iterable[tuple]:
     """Cuts the union of all repeated windows."""
     spans = sorted((place // 64, place // 64 + place % 64 - 1 + LENGTH) for place in (*(covered or ()), *(found or ())))
+    text = zlib.decompress(packed)
     kept, end, removed, count = [], 0, 0, 0
     for start, stop in spans:
         stop = min(stop, len(text))
