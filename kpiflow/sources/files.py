@@ -33,15 +33,19 @@ def write_parquet(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     dynamic: bool = True,
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Write Parquet (Snappy). With ``partition_by`` and ``dynamic`` an overwrite replaces only
-    the partitions the data holds; without partitions it replaces the whole folder."""
+    the partitions the data holds; without partitions it replaces the whole folder. ``sort_by`` orders
+    the rows within each partition's files, so that filters on it skip most of them."""
     writer = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
         # Rebalance by the partition columns before writing: each task then writes few files,
         # and adaptive execution splits a partition value holding most rows (a hot month)
         # over several tasks instead of one.
         df = df.hint("rebalance", *partition_by)
+        if sort_by:
+            df = df.sortWithinPartitions(*partition_by, *sort_by)
         writer = (
             df.write.mode(mode)
             .option("compression", "snappy")

@@ -4,18 +4,16 @@ The feed delivers line versions in extraction order, with resends, restatements
 arrive months late. A streaming aggregation cannot retract a superseded version, so each
 micro-batch instead
 
-1. merges its versions into a current-lines state table (Parquet partitioned by delivery day,
-   latest ``extracted_at`` per ``line_id`` wins) - only the days the batch touches are
-   rewritten;
-2. recomputes the sink's rows for those days from the state. The monthly rollup keeps an
-   intermediate table of per-day group sums (small, stored by month, exact decimal money),
-   replaces the touched days in it and re-sums only the touched months, so a month is never
+1. appends its versions to a log (Parquet by delivery month, sorted by day), which rewrites nothing
+   however late the lines are;
+2. picks the current versions of the days it touched from the log and replaces those days in a small
+   table of per-day sums. The monthly rollup re-sums its touched months from there, so a month is never
    rebuilt from its lines.
 
-Progress (which feed files are done) lives in the stream's checkpoint. Both steps are
-idempotent, so a batch replayed after a stop changes nothing twice: the restarted stream
-resumes without losing or double counting lines, and the result never depends on how the feed
-was cut into batches.
+Progress (which feed files are done) lives in the stream's checkpoint. A batch replayed after a stop
+appends exact copies, which count once: the restarted stream resumes without losing or double
+counting lines, and the result never depends on how the feed was cut into batches.
+``compact_versions`` merges the log's many small files now and then.
 """
 
 from __future__ import annotations
@@ -28,7 +26,8 @@ from kpiflow.functions.numbers import MONEY, money_sum
 from kpiflow.operators import hierarchy as H
 from kpiflow.operators import rollup as U
 from kpiflow.operators.joins import small_dimension
-from kpiflow.plans.incremental import MONTH, months_of_days, path_exists, read_current_lines, upsert_current_lines
+from kpiflow.operators.lines import current_versions
+from kpiflow.plans.incremental import LINE_COLUMNS, LINES_DDL, MONTH, months_of_days, path_exists, touched_days
 from kpiflow.session import join_path
 from kpiflow.sources import files
 from kpiflow.sources.schemas import AD_DAILY_METRICS, MONTHLY_KEYS
@@ -40,7 +39,8 @@ ROLLUP_DDL = ", ".join(
 )
 PLATFORM_DAILY_COLUMNS = ["platform", "date", "lines", "impressions", "clicks", "conversions", "spend"]
 PLATFORM_DAILY_DDL = (
-    "platform string, date date, lines bigint, impressions bigint, clicks bigint, conversions bigint, spend double"
+    "platform string, date date, lines bigint, impressions bigint, clicks bigint, conversions bigint, spend double, "
+    "year int, month int"
 )
 
 
@@ -63,6 +63,45 @@ DAY_SUMS_DDL = ", ".join(
 )
 
 
+def append_versions(spark: SparkSession, batch: DataFrame, log: str) -> list:
+    """Add the batch's line versions to the log; returns the delivery days they touch."""
+    days = touched_days(batch)
+    if days:
+        files.finish_replacement(spark, log, MONTH)  # of a compaction that was stopped
+        versions = U.with_year_month(batch.select(*LINE_COLUMNS))
+        files.write_parquet(versions, log, MONTH, mode="append", sort_by=["date"])
+    return days
+
+
+def _read_log(spark: SparkSession, log: str, months: list[tuple[int, int]]) -> DataFrame:
+    stored = files.read_parquet(spark, log, f"{LINES_DDL}, year int, month int")
+    return stored.where((F.col("year") * 100 + F.col("month")).isin([y * 100 + m for y, m in months]))
+
+
+def current_on_days(spark: SparkSession, log: str, days: list) -> DataFrame:
+    """The current version of each line delivered on ``days``. Reads only their months' folders."""
+    versions = _read_log(spark, log, months_of_days(days)).where(F.col("date").isin(days))
+    return current_versions(versions.select(*LINE_COLUMNS))
+
+
+def compact_versions(spark: SparkSession, log: str, months: list[tuple[int, int]]) -> None:
+    """Rewrite ``months`` of the log with one version per line, in few files. Run it while no stream
+    appends to the log; one that was stopped is finished by the next batch."""
+    files.finish_replacement(spark, log, MONTH)
+    versions = current_versions(_read_log(spark, log, months))
+    files.replace_partitions(versions, log, MONTH, months)
+
+
+def replace_days(spark: SparkSession, fresh: DataFrame, table: str, ddl: str, days: list) -> None:
+    """Replace the rows of ``days`` in a small table stored by month (``ddl`` names its columns)."""
+    months = months_of_days(days)
+    files.finish_replacement(spark, table, MONTH)
+    if path_exists(spark, table):
+        stored = files.read_parquet(spark, table, ddl).where(_months_of(months) & ~F.col("date").isin(days))
+        fresh = stored.select(*fresh.columns).unionByName(fresh)
+    files.replace_partitions(U.with_year_month(fresh), table, MONTH, months)
+
+
 def _start(feed: DataFrame, process, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = feed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -72,30 +111,19 @@ def _start(feed: DataFrame, process, checkpoint: str, trigger: dict | None) -> S
 def monthly_rollup_batch(
     spark: SparkSession, batch: DataFrame, state: str, day_sums: str, sink: str, hierarchy: DataFrame
 ) -> None:
-    """Merge one micro-batch, refresh the per-day group sums of the days it touched, and
+    """Log one micro-batch, refresh the per-day group sums of the days it touched, and
     replace the monthly rollup of the months those days belong to."""
-    days = upsert_current_lines(spark, batch, state)
+    days = append_versions(spark, batch, state)
     if not days:
         return
-    current = read_current_lines(spark, state).where(F.col("date").isin(days))
-    valid = U.keep_valid(H.daily_table(current, hierarchy))
+    valid = U.keep_valid(H.daily_table(current_on_days(spark, state, days), hierarchy))
     fresh = valid.groupBy(*MONTHLY_KEYS, F.col("date").cast("date").alias("date")).agg(
         *[F.sum(F.col(m).cast("bigint")).alias(m) for m in ("impressions", "clicks")],
         F.sum(F.col("spend").try_cast(MONEY)).alias("spend"),
         *[F.sum(F.col(m).cast("bigint")).alias(m) for m in ("conversions", "completed")],
     )
+    replace_days(spark, fresh, day_sums, DAY_SUMS_DDL, days)
     months = months_of_days(days)
-    # per-day sums are small: they are stored by month, and the touched months are rewritten
-    # with the touched days' sums replaced
-    files.finish_replacement(spark, day_sums, MONTH)
-    if path_exists(spark, day_sums):
-        kept = (
-            files.read_parquet(spark, day_sums, DAY_SUMS_DDL)
-            .where(_months_of(months) & ~F.col("date").isin(days))
-            .select(*fresh.columns)
-        )
-        fresh = kept.unionByName(fresh)
-    files.replace_partitions(U.with_year_month(fresh), day_sums, MONTH, months)
     merged = files.read_parquet(spark, day_sums, DAY_SUMS_DDL).where(_months_of(months))
     rollup = merged.groupBy(*MONTHLY_KEYS, "year", "month").agg(
         *[F.sum(m).alias(m) for m in ("impressions", "clicks")],
@@ -116,11 +144,11 @@ def start_monthly_rollup(
 ) -> StreamingQuery:
     """Start keeping ``<out>/sink`` equal to the monthly rollup of every line seen so far.
 
-    ``out`` holds the sink, the current-lines state and the stream checkpoint. The default
+    ``out`` holds the sink, the log of line versions, the per-day sums and the stream checkpoint. The default
     trigger processes what is available and stops; pass e.g. ``{"processingTime": "5 minutes"}``
     to keep running.
     """
-    state, sink = join_path(out, "state", "current_lines"), join_path(out, "sink")
+    state, sink = join_path(out, "state", "versions"), join_path(out, "sink")
     day_sums = join_path(out, "state", "day_sums")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -136,25 +164,24 @@ def read_monthly_rollup(spark: SparkSession, out: str) -> DataFrame:
 
 
 def platform_daily_batch(spark: SparkSession, batch: DataFrame, state: str, sink: str) -> None:
-    """Merge one micro-batch and replace the per-platform totals of the days it touched."""
-    days = upsert_current_lines(spark, batch, state)
+    """Log one micro-batch and replace the per-platform totals of the days it touched."""
+    days = append_versions(spark, batch, state)
     if not days:
         return
-    current = read_current_lines(spark, state).where(F.col("date").isin(days))
-    daily = current.groupBy("platform", "date").agg(
+    daily = current_on_days(spark, state, days).groupBy("platform", "date").agg(
         F.count("*").alias("lines"),
         F.sum(F.col("impressions").cast("bigint")).alias("impressions"),
         F.sum(F.col("clicks").cast("bigint")).alias("clicks"),
         F.sum(F.col("conversions").cast("bigint")).alias("conversions"),
         money_sum("spend").alias("spend"),
     )
-    files.replace_partitions(daily, sink, ("date",), [(d,) for d in days])
+    replace_days(spark, daily, sink, PLATFORM_DAILY_DDL, days)
 
 
 def start_platform_daily(spark: SparkSession, feed: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Start keeping ``<out>/sink`` equal to per-platform daily delivery and spend over the
     current version of every line seen so far (no validity filter)."""
-    state, sink = join_path(out, "state", "current_lines"), join_path(out, "sink")
+    state, sink = join_path(out, "state", "versions"), join_path(out, "sink")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         platform_daily_batch(spark, batch, state, sink)

@@ -43,3 +43,14 @@ def test_platform_daily_independent_of_batch_cut(spark, data_dir, tmp_path):
             LF.platform_daily_batch(spark, batch, out + "/state", out + "/sink")
         results.append(_rows(spark.read.schema(LF.PLATFORM_DAILY_DDL).parquet(out + "/sink").select(*LF.PLATFORM_DAILY_COLUMNS)))
     assert results[0] == results[1] and results[0]
+
+
+def test_compacted_log_holds_each_line_once(spark, data_dir, tmp_path):
+    lines = read_lines(spark, os.path.join(data_dir, "odd"))
+    log = str(tmp_path / "log")
+    days = LF.append_versions(spark, lines, log)
+    assert LF.append_versions(spark, lines, log) == days and LF.append_versions(spark, lines.limit(0), log) == []
+    before = _rows(LF.current_on_days(spark, log, days))
+    LF.compact_versions(spark, log, LF.months_of_days(days))
+    assert spark.read.parquet(log).count() == len(before)
+    assert _rows(LF.current_on_days(spark, log, days)) == before == _rows(current_versions(lines).select(*LF.LINE_COLUMNS))
