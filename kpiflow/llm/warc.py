@@ -25,6 +25,8 @@ from kpiflow.llm.text import arrow_schema, map_rows, to_batch, utf8
 
 #: Cells of the page id range over which bytes are counted to cut shards.
 CELLS = 4096
+#: Bits by which a cell that holds too much is cut finer.
+FINER = 8
 MANIFEST = "shard int, part int, temporary string, records bigint, bytes bigint"
 
 
@@ -72,17 +74,30 @@ def read(archives: DataFrame) -> DataFrame:
 
 
 def _shards(payload: DataFrame, shard_bytes: int) -> tuple:
-    """The shard of a row, from the bytes in equal cells of the page id range, and the number of shards."""
+    """The shard of a row and the number of shards, from the bytes per cell of neighbouring page ids.
+
+    Cells far above a shard's size are counted again in finer ones, so ids may be spread in any way.
+    """
     low, high = payload.agg(F.min("page_id"), F.max("page_id")).first()
     if low is None:
         return F.lit(0), 1
-    cell = F.coalesce(F.floor((F.col("page_id") - low) / ((high - low) // CELLS + 1)).cast("int"), F.lit(0))
-    cells = dict(payload.groupBy(cell.alias("cell")).agg(F.sum(F.length("payload") + 500)).collect())
-    size, before, shards = max(shard_bytes, sum(cells.values()) // CELLS), 0, []
-    for i in range(CELLS):
-        shards.append(before // size)
-        before += cells.get(i, 0)
-    return F.element_at(F.array(*map(F.lit, shards)), cell + 1), shards[-1] + 1
+    shift = next(bits for bits in range(64) if (high >> bits) - (low >> bits) < CELLS)
+    cells, size, heavy, rows = {}, 0, None, payload
+    while heavy is None or heavy:
+        found = dict(rows.groupBy(F.shiftright("page_id", shift)).agg(F.sum(F.length("payload") + 500)).collect())
+        found.pop(None, None)
+        size = size or max(shard_bytes, sum(found.values()) // CELLS)
+        heavy = {cell for cell, held in found.items() if shift and held > 4 * size}
+        cells |= {cell << shift: held for cell, held in found.items() if cell not in heavy}
+        rows = rows.where(F.shiftright("page_id", shift).isin(heavy))
+        shift = max(0, shift - FINER)
+    before, shard, starts = 0, 0, []
+    for start, held in sorted(cells.items()):
+        if before // size > shard:
+            shard = before // size
+            starts.append(start)
+        before += held
+    return F.size(F.filter(F.lit(starts).cast("array<bigint>"), lambda start: start <= F.col("page_id"))), len(starts) + 1
 
 
 def _record(page: int | None, digest: str, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
