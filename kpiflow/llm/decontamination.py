@@ -39,7 +39,7 @@ def leaked(documents: DataFrame, benchmark: DataFrame, window: int = 8, least_sh
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars) or 1
     found = None
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         rows = map_rows(documents.select("doc_id", plain()), _matcher([tuple(row) for row in part], window, least_share), "doc_id bigint, item_id bigint, share double, changed int")
         found = rows if found is None else found.union(rows)
     return found
