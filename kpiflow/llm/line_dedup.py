@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from kpiflow.llm.text import map_rows, utf8
 
 
-def remove_shared_blocks(documents: DataFrame, rare: int = 50, block_lines: int = 3, block_words: int = 8) -> DataFrame:
+def remove_shared_blocks(documents: DataFrame, rare: int | None = None, block_lines: int = 3, block_words: int = 8) -> DataFrame:
     """`documents` with shared blocks cut from `text`, plus `lines_removed`.
 
-    A block is deleted if it has `block_words` words and either holds a rare line (in at most `rare`
-    documents) or runs over `block_lines` lines; lone lines that very many documents share stay.
+    A block is deleted if it has `block_words` words, however many documents hold it. Given `rare`, blocks
+    under `block_lines` lines stay if more than `rare` documents hold each of their lines.
     NULL texts stay NULL, other texts without a shared block stay as they are. Rows that repeat a doc_id are
     never compared with each other.
     """
@@ -42,12 +42,12 @@ def deduplicate(documents: DataFrame) -> DataFrame:
     return cut.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(documents.columns)
 
 
-def shared_lines(documents: DataFrame, rare: int, block_lines: int, block_words: int) -> DataFrame:
+def shared_lines(documents: DataFrame, rare: int | None, block_lines: int, block_words: int) -> DataFrame:
     """(doc_id, lines): numbers of the lines to delete, for documents that have any."""
     lines = map_rows(documents.select("doc_id", utf8()), _lines, "doc_id bigint, line bigint, nth int, place int, number int, words int")
     origins = lines.groupBy("line", "nth").agg(F.min(F.struct("doc_id", "place")).alias("origin"), F.count("*").alias("documents")).where("documents > 1")
     found = lines.join(origins, ["line", "nth"]).where("origin.doc_id < doc_id")
-    found = found.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("origin.doc_id").alias("other"), "place", F.col("origin.place").alias("there"), "number", "words", (F.col("documents") <= rare).alias("rare"))).alias("found"))
+    found = found.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("origin.doc_id").alias("other"), "place", F.col("origin.place").alias("there"), "number", "words", (F.lit(True) if rare is None else F.col("documents") <= rare).alias("rare"))).alias("found"))
     # One array per field: Arrow hands them over without building a dictionary for each line.
     fields = [F.col(f"found.{name}") for name in ("other", "place", "there", "number", "words", "rare")]
 

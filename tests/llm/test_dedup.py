@@ -105,6 +105,13 @@ def test_lone_lines_that_many_documents_share_stay(spark):
     assert line_dedup.remove_shared_blocks(documents, rare=9).where("lines_removed > 0").count() == 8
 
 
+def test_passages_go_however_many_documents_hold_them(spark):
+    passage = " ".join(f"word{i}" for i in range(200))
+    rows = [(i, f"document number {i}\n{passage}" if i % 2 else passage) for i in range(120)]
+    found = line_dedup.remove_shared_blocks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {row.doc_id for row in found if row.lines_removed == 1} == {*range(1, 120)}
+
+
 def test_alignment_keeps_the_longest_common_order():
     lines = [[i, j, i, 5, True] for i, j in enumerate([7, 0, 1, 5, 2, 3])]
     assert [line[1] for line in line_dedup.longest_common_order(lines)] == [0, 1, 2, 3]
