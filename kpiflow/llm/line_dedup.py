@@ -1,17 +1,22 @@
 """Removes blocks of lines that a document shares with an earlier one.
 
-A line is keyed by its hash and by how often it has occurred in the document before, which makes
-every key unique there. The earliest document holding a key is its origin, so each later document
-gets one candidate line per line of its own, however many copies exist. Per pair of documents the
-shared lines are aligned by patience diff: of all unique matches the longest run in common order
-stays. Aligned neighbours form blocks, and blocks are deleted from the later document.
+Lines are looked up in windows: the shortest runs of lines with enough words that begin or end at a
+line. Every shared block with that many words consists of such windows, so none is missed where single
+lines of it are common elsewhere. A window is keyed by its hash and by how often it has occurred in the
+document before, which makes every key unique there. The earliest document holding a key is its
+origin, so each later document gets one candidate per window of its own, however many copies exist.
+Per pair of documents the shared windows are aligned by patience diff: of all unique matches the
+longest run in common order stays. Aligned neighbours form blocks, and blocks are deleted from the
+later document.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -19,6 +24,8 @@ from pyspark.sql import functions as F
 
 from kpiflow.llm.text import map_rows, utf8
 
+BLANKS = " \t\v\f\r"
+
 
 def remove_shared_blocks(documents: DataFrame, rare: int | None = None, block_lines: int = 3, block_words: int = 8) -> DataFrame:
     """`documents` with shared blocks cut from `text`, plus `lines_removed`.
@@ -43,48 +50,56 @@ def deduplicate(documents: DataFrame) -> DataFrame:
 
 
 def shared_lines(documents: DataFrame, rare: int | None, block_lines: int, block_words: int) -> DataFrame:
-    """(doc_id, lines): numbers of the lines to delete, for documents that have any."""
-    lines = map_rows(documents.select("doc_id", utf8()), _lines, "doc_id bigint, line bigint, nth int, place int, number int, words int")
-    origins = lines.groupBy("line", "nth").agg(F.min(F.struct("doc_id", "place")).alias("origin"), F.count("*").alias("documents")).where("documents > 1")
-    found = lines.join(origins, ["line", "nth"]).where("origin.doc_id < doc_id")
-    found = found.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("origin.doc_id").alias("other"), "place", F.col("origin.place").alias("there"), "number", "words", (F.lit(True) if rare is None else F.col("documents") <= rare).alias("rare"))).alias("found"))
-    # One array per field: Arrow hands them over without building a dictionary for each line.
-    fields = [F.col(f"found.{name}") for name in ("other", "place", "there", "number", "words", "rare")]
+    """(doc_id, lines): places of the lines to delete among those with a word, for documents that have any."""
+    found = map_rows(documents.select("doc_id", utf8()), partial(_windows, block_words), "doc_id bigint, window bigint, nth int, start int, size int")
+    origins = found.groupBy("window", "nth").agg(F.min(F.struct("doc_id", "start")).alias("origin"), F.count("*").alias("documents")).where("documents > 1")
+    found = found.join(origins, ["window", "nth"]).where("origin.doc_id < doc_id")
+    found = found.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("origin.doc_id").alias("other"), "start", F.col("origin.start").alias("there"), "size", (F.lit(True) if rare is None else F.col("documents") <= rare).alias("rare"))).alias("found"))
+    # One array per field: Arrow hands them over without building a dictionary for each window.
+    fields = [F.col(f"found.{name}") for name in ("other", "start", "there", "size", "rare")]
 
     def drop(doc: int, *columns: list) -> Iterator[tuple]:
-        if numbers := aligned_blocks(zip(*columns), block_lines, block_words):
-            yield doc, numbers
+        if places := aligned_blocks(zip(*columns), block_lines):
+            yield doc, places
 
     return map_rows(found.select("doc_id", *fields), drop, "doc_id bigint, lines array<int>")
 
 
-def _lines(doc: int, text: bytes) -> Iterator[tuple]:
-    """Each line with a word: its hash, occurrence, place among such lines, line number and words."""
-    seen: Counter = Counter()
-    place = 0
-    for number, line in enumerate(text.split(b"\n")):
+def _windows(least_words: int, doc: int, text: bytes) -> Iterator[tuple]:
+    """Each window: its hash, occurrence, first line (counting lines with a word) and number of lines."""
+    sums, digests = [0], []
+    for line in text.split(b"\n"):
         if words := len(line.split()):
-            key = xxhash.xxh64_intdigest(line.strip()) - (1 << 63)
-            yield doc, key, seen[key], place, number, words
-            seen[key] += 1
-            place += 1
+            sums.append(sums[-1] + words)
+            digests.append(xxhash.xxh64_digest(line.strip()))
+    lines = len(digests)
+    spans = {(start, bisect_left(sums, sums[start] + least_words)) for start in range(lines)}
+    spans |= {(bisect_right(sums, sums[end] - least_words) - 1, end) for end in range(1, lines + 1)}
+    seen: Counter = Counter()
+    for start, end in sorted(span for span in spans if span[0] >= 0 and span[1] <= lines):
+        key = xxhash.xxh64_intdigest(b"".join(digests[start:end])) - (1 << 63)
+        yield doc, key, seen[key], start, end - start
+        seen[key] += 1
 
 
-def aligned_blocks(found: Iterator[tuple], block_lines: int, block_words: int) -> list[int]:
-    """Line numbers of the blocks that align with an earlier document."""
+def aligned_blocks(found: Iterator[tuple], block_lines: int) -> list[int]:
+    """Places of the lines in blocks that align with an earlier document."""
     pairs = defaultdict(list)
-    for other, *line in found:
-        pairs[other].append(line)
-    numbers: set[int] = set()
-    for lines in pairs.values():
-        block: list[list] = []
-        for line in [*longest_common_order(sorted(lines)), None]:
-            if block and (line is None or line[0] != block[-1][0] + 1 or line[1] != block[-1][1] + 1):
-                if sum(x[3] for x in block) >= block_words and (len(block) >= block_lines or any(x[4] for x in block)):
-                    numbers.update(x[2] for x in block)
-                block = []
-            block.append(line)
-    return sorted(numbers)
+    for other, start, there, size, rare in found:
+        # Begin and end summed up rise from window to window, also where windows overlap.
+        pairs[other].append((2 * start + size, 2 * there + size, start, start + size, rare))
+    places: set[int] = set()
+    for windows in pairs.values():
+        blocks: list[list] = []
+        for at, there, start, end, rare in longest_common_order(sorted(windows)):
+            if blocks and blocks[-1][0] == at - there and start <= blocks[-1][2]:
+                blocks[-1][2:] = end, blocks[-1][3] or rare
+            else:
+                blocks.append([at - there, start, end, rare])
+        for _, start, end, rare in blocks:
+            if rare or end - start >= block_lines:
+                places.update(range(start, end))
+    return sorted(places)
 
 
 def longest_common_order(lines: list[list]) -> list[list]:
@@ -104,9 +119,12 @@ def longest_common_order(lines: list[list]) -> list[list]:
     return run[::-1]
 
 
-def without_lines(text: str | None, numbers: list[int] | None) -> str | None:
-    """The text without the lines of these numbers."""
-    if text is None or numbers is None or not len(numbers):
+def without_lines(text: str | None, places: list[int] | None) -> str | None:
+    """The text without the lines at these places among those with a word."""
+    if text is None or places is None or not len(places):
         return text
-    gone = {*numbers}
-    return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+    gone, place, kept = {*places}, count(), []
+    for line in text.split("\n"):
+        if not line.strip(BLANKS) or next(place) not in gone:
+            kept.append(line)
+    return "\n".join(kept)

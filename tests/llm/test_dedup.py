@@ -112,6 +112,13 @@ def test_passages_go_however_many_documents_hold_them(spark):
     assert {row.doc_id for row in found if row.lines_removed == 1} == {*range(1, 120)}
 
 
+def test_a_common_line_does_not_split_a_block(spark):
+    block = ["three words here", "a common line", "another three words"]
+    rows = [(0, "a common line\nfirst"), (1, "\n".join(["second", *block])), (2, "\n".join([*block, "third"]))]
+    found = {row.doc_id: row.text for row in line_dedup.remove_shared_blocks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {0: rows[0][1], 1: rows[1][1], 2: "third"}
+
+
 def test_alignment_keeps_the_longest_common_order():
     lines = [[i, j, i, 5, True] for i, j in enumerate([7, 0, 1, 5, 2, 3])]
     assert [line[1] for line in line_dedup.longest_common_order(lines)] == [0, 1, 2, 3]
