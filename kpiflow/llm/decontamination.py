@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders. Windows of template
 tokens are looked up by hash; where documents and questions meet, the values behind the placeholders
-must replace each other one to one along the passage.
+must replace each other one to one along the passage. Windows made mostly of placeholders would match
+anything, so they are looked up by their own tokens.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def remove_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return documents.join(leaked(documents, benchmark).select("doc_id"), "doc_id", "left_anti").select(documents.columns)
 
 
-def template(text: str, literals: dict[str, int]) -> tuple[np.ndarray, list[str]]:
-    """Template token ids of a text and the tokens they stand for.
+def template(text: str, literals: dict[str, int]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Template token ids of a text, the ids of the tokens they stand for, and these tokens.
 
     `literals` gives the ids of lower-case words; unknown words are 0. Most tokens are lower-case words
     and take one lookup; only the others are looked at one by one.
@@ -60,16 +61,19 @@ def template(text: str, literals: dict[str, int]) -> tuple[np.ndarray, list[str]
     ids = np.fromiter(map(literals.get, tokens, repeat(0)), np.int64, len(tokens))
     ends = np.fromiter(map(BREAKS.__contains__, tokens), bool, len(tokens))
     lower = np.fromiter(map(str.islower, tokens), bool, len(tokens))
+    exact = ids.copy()
     for i in np.flatnonzero(~(lower | ends)).tolist():
         token = tokens[i]
         if token[0].isdigit():
             ids[i] = NUMBER
             if i + 1 < len(tokens) and tokens[i + 1].lower() in UNITS:
                 ids[i + 1] = UNIT
-        elif ids[i] != UNIT:
+            continue
+        exact[i] = literals.get(token.lower(), 0)
+        if ids[i] != UNIT:
             named = i and not ends[i - 1] and token[0] != token[0].lower() and token[1:] == token[1:].lower()
-            ids[i] = NAME if named else literals.get(token.lower(), 0)
-    return ids[~ends], [token for token in tokens if token not in BREAKS] if ends.any() else tokens
+            ids[i] = NAME if named else exact[i]
+    return ids[~ends], exact[~ends], [token for token in tokens if token not in BREAKS] if ends.any() else tokens
 
 
 def _windows(ids: np.ndarray, size: int) -> np.ndarray:
@@ -89,27 +93,32 @@ def _matcher(items: list[tuple[int, str]], window: int, least_share: float) -> C
     words = sorted({token.lower() for _, text in items for token in TOKEN.findall(text) if token not in BREAKS})
     literals = {word: i for i, word in enumerate(words, NAME + 1)}
     made = [(item, *template(text, literals)) for item, text in items]
-    places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
-    for at, (_, tokens, _) in enumerate(made):
-        size = min(window, len(tokens))
-        for start, key in enumerate(_windows(tokens, size).tolist() if size else ()):
-            if key:
-                places[size][key].append((at, start))
-    places = {size: dict(found) for size, found in places.items()}
-    keys = {size: np.array(sorted(found), np.uint64) for size, found in places.items()}
+    places: dict[tuple[int, bool], dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+    for at, (_, tokens, exact, _) in enumerate(made):
+        if size := min(window, len(tokens)):
+            for start, (key, own) in enumerate(zip(_windows(tokens, size).tolist(), _windows(exact, size).tolist())):
+                if key:
+                    places[size, False][key].append((at, start))
+                # The first word of a whole item may look like a name where it follows other words.
+                if not key or size == len(tokens):
+                    places[size, True][own].append((at, start))
+    places = {kind: dict(found) for kind, found in places.items()}
+    keys = {kind: np.array(sorted(found), np.uint64) for kind, found in places.items()}
 
     def match(doc: int, text: str) -> Iterator[tuple]:
-        known, values = template(text, literals)
+        known, exact, values = template(text, literals)
         runs: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for size, wanted in keys.items():
-            hashes = _windows(known, size)
+        for (size, literal), wanted in keys.items():
+            hashes = _windows(exact if literal else known, size)
             for start in np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes).tolist():
-                for at, begin in places[size][int(hashes[start])]:
-                    runs[at, start - begin].update(range(begin, begin + size))
+                for at, begin in places[size, literal][int(hashes[start])]:
+                    runs[at, start - begin].add(begin)
         covered: dict[int, set[int]] = defaultdict(set)
         changed: dict[int, int] = defaultdict(int)
-        for (at, shift), positions in runs.items():
-            _, wanted, asked = made[at]
+        for (at, shift), begins in runs.items():
+            _, wanted, _, asked = made[at]
+            size = min(window, len(wanted))
+            positions = {i for begin in begins for i in range(begin, begin + size)}
             slots = {(asked[i].lower(), values[i + shift].lower()) for i in positions if wanted[i] <= NAME}
             if len(slots) == len({a for a, _ in slots}) == len({b for _, b in slots}):
                 covered[at] |= positions

@@ -46,6 +46,13 @@ def test_benchmark_items_are_found_also_with_other_values(spark):
     assert decontamination.leaked(documents, benchmark.where("item_id > 8")).count() == 0
 
 
+def test_exact_copies_of_numeric_items_are_found(spark):
+    items = [(1, "What is 12 + 7 + 9 + 3?"), (2, "Add 4 km, 18 km, 25 km, 7 km, 31 km and 90 km")]
+    rows = [(1, "Asked was What is 12 + 7 + 9 + 3? It is 31"), (2, f"first. {items[1][1]}. then"), (3, "What is 13 + 8 + 2 + 1?")]
+    found = decontamination.leaked(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(row.doc_id, row.item_id, row.share) for row in found.collect()} == {(1, 1, 1.0), (2, 2, 1.0)}
+
+
 def test_benchmark_blocks_give_the_same_result(odd_documents, texts, spark):
     benchmark = spark.createDataFrame([(i, texts[i][:200]) for i in range(10, 30)], "item_id bigint, text string")
     whole = {(row.doc_id, row.item_id) for row in decontamination.leaked(odd_documents, benchmark).collect()}
