@@ -1,8 +1,8 @@
 """Finds benchmark questions in documents, also those asked again with other numbers, names or units.
 
 Texts become templates: numbers, units and names turn into typed placeholders. Windows of template
-tokens are looked up by hash; where documents and questions meet, the values behind the placeholders
-must replace each other one to one along the passage. Windows made mostly of placeholders would match
+tokens are looked up by hash; where documents and questions meet, each value behind a placeholder
+must be replaced by the same one along the passage. Windows made mostly of placeholders would match
 anything, so they are looked up by their own tokens.
 """
 
@@ -88,6 +88,21 @@ def _windows(ids: np.ndarray, size: int) -> np.ndarray:
     return np.where(known & (2 * words >= size), hashes | np.uint64(1), np.uint64(0))
 
 
+def _conflicting(slots: set[tuple[str, str]]) -> set[tuple[str, str]]:
+    """Replaced values that no single question explains.
+
+    These are replacements of a value that has others too, and all of them if they leave less than half
+    as many values as there were. Two values may well become the same one.
+    """
+    new = defaultdict(set)
+    for old, now in slots:
+        new[old].add(now)
+    changed = {(old, now) for old, now in slots if old != now}
+    if 2 * len({now for _, now in changed}) < len({old for old, _ in changed}):
+        return changed
+    return {(old, now) for old, now in changed if len(new[old]) > 1}
+
+
 def _matcher(items: list[tuple[int, str]], window: int, least_share: float) -> Callable[[int, str], Iterator[tuple]]:
     """Looks a document up in the items' windows."""
     words = sorted({token.lower() for _, text in items for token in TOKEN.findall(text) if token not in BREAKS})
@@ -119,12 +134,13 @@ def _matcher(items: list[tuple[int, str]], window: int, least_share: float) -> C
             _, wanted, _, asked = made[at]
             size = min(window, len(wanted))
             positions = {i for begin in begins for i in range(begin, begin + size)}
-            slots = {(asked[i].lower(), values[i + shift].lower()) for i in positions if wanted[i] <= NAME}
-            if len(slots) == len({a for a, _ in slots}) == len({b for _, b in slots}):
-                covered[at] |= positions
-                changed[at] = max(changed[at], sum(a != b for a, b in slots))
+            slots = {i: (asked[i].lower(), values[i + shift].lower()) for i in positions if wanted[i] <= NAME}
+            if wrong := _conflicting({*slots.values()}):
+                positions = {i for begin in begins if not any(slots.get(i) in wrong for i in range(begin, begin + size)) for i in range(begin, begin + size)}
+            covered[at] |= positions
+            changed[at] = max(changed[at], len({slots[i] for i in positions if i in slots and slots[i][0] != slots[i][1]}))
         for at, positions in covered.items():
-            if len(positions) >= least_share * len(made[at][1]):
+            if positions and len(positions) >= least_share * len(made[at][1]):
                 yield doc, made[at][0], len(positions) / len(made[at][1]), changed[at]
 
     return match

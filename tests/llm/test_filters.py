@@ -53,6 +53,15 @@ def test_exact_copies_of_numeric_items_are_found(spark):
     assert {(row.doc_id, row.item_id, row.share) for row in found.collect()} == {(1, 1, 1.0), (2, 2, 1.0)}
 
 
+def test_values_may_coincide_and_a_conflict_costs_only_its_windows(spark):
+    items = [(1, "Anna has 3 apples and 4 pears in a basket, how many pieces of fruit does she have"),
+             (2, "On his way to Oslo the baker counts every red house that he can see from the train and then writes home from Oslo that evening")]
+    rows = [(1, items[0][1].replace("3", "5").replace("4", "5")), (2, items[1][1].replace("from Oslo", "from Rome"))]
+    found = decontamination.leaked(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    found = {(row.doc_id, row.item_id): (row.share, row.changed) for row in found.collect()}
+    assert found.keys() == {(1, 1), (2, 2)} and found[1, 1] == (1.0, 2) and 0.5 < found[2, 2][0] < 1 and found[2, 2][1] == 0
+
+
 def test_benchmark_blocks_give_the_same_result(odd_documents, texts, spark):
     benchmark = spark.createDataFrame([(i, texts[i][:200]) for i in range(10, 30)], "item_id bigint, text string")
     whole = {(row.doc_id, row.item_id) for row in decontamination.leaked(odd_documents, benchmark).collect()}
