@@ -7,6 +7,9 @@ few documents take the merged sketches of their language.
 
 from __future__ import annotations
 
+from itertools import islice
+from operator import eq
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +24,11 @@ WINDOW = 8
 
 #: Measures held against adaptive limits, with the least width of their usual range.
 MEASURES = {
-    "word_length": ("word_chars / n_words", 2.0),
+    "word_length": ("word_chars / n_words", 0.5),
     "symbols_per_word": ("n_symbols / n_words", 0.05),
-    "capital_share": ("n_capitals / word_chars", 0.1),
-    "repeated_share": ("n_repeat_words / n_words", 0.1),
+    "capital_share": ("n_capitals / word_chars", 0.02),
+    "repeated_share": ("n_repeat_words / n_words", 0.09),
+    "echoed_share": ("n_echoed / n_words", 0.02),
 }
 COUNTS = "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_capitals bigint"
 
@@ -59,11 +63,11 @@ def keep_good(documents: DataFrame) -> DataFrame:
 def measure(documents: DataFrame) -> DataFrame:
     """(lang, source, counts) of every whole text."""
     rows = documents.select("doc_id", "lang", "source", utf8())
-    return map_rows(rows, lambda doc, lang, source, text: [(doc, *counts(text), lang, source)], f"{COUNTS}, lang string, source string")
+    return map_rows(rows, lambda doc, lang, source, text: [(doc, *counts(text), lang, source)], f"{COUNTS}, n_echoed bigint, lang string, source string")
 
 
 def counts(text: bytes) -> tuple[int, ...]:
-    """Words, their characters, symbols, repeated lines, words in repeated windows, capitals."""
+    """Words, their characters, symbols, repeated lines, words in repeated windows, capitals, words equal to the one before."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
@@ -73,6 +77,7 @@ def counts(text: bytes) -> tuple[int, ...]:
         len(lines) - len(set(lines)),
         repeated_words(words),
         len(text) - len(text.translate(None, CAPITALS)),
+        sum(map(eq, words, islice(words, 1, None))),
     )
 
 

@@ -35,6 +35,20 @@ def test_limits_follow_each_source(spark):
     assert 999 not in kept and len(kept) == 300
 
 
+def test_words_repeated_in_place_and_unusual_repetition_are_rejected(spark):
+    rng = random.Random(8)
+
+    def text(count: int) -> list[str]:
+        return ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(count)]
+
+    # Made-up junk: every word three times in a row, and 28 of 100 words in a passage that comes twice.
+    echoed, passage = [word for word in text(40) for _ in range(3)], text(14)
+    rows = [(i, " ".join(text(100)), "en", "prose") for i in range(150)]
+    rows += [(900, " ".join(echoed), "en", "prose"), (901, " ".join([*passage, *text(40), *passage, *text(32)]), "en", "prose")]
+    found = quality.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()
+    assert {row.doc_id for row in found if not row.kept} == {900, 901} and not any(row.base_failed for row in found)
+
+
 def test_benchmark_items_are_found_also_with_other_values(spark):
     item = "A train leaves the station at 9 and travels 120 km to reach Oslo before another train that left at 7 arrives there"
     changed = item.replace("9", "10").replace("120", "300").replace("Oslo", "Rome").replace(" 7", " 8")
