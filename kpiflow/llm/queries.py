@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiflow.llm import decontamination, line_dedup, mixing, pii, quality, secrets, simhash, suffix_dedup, toxicity, warc
+from kpiflow.llm import decontamination, divergence, line_dedup, mixing, pii, quality, secrets, simhash, suffix_dedup, token_counts, toxicity, warc
 from kpiflow.llm.text import documents
 from kpiflow.session import fresh_work_path
 
@@ -59,3 +59,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprints of every document and the component of near-duplicates it belongs to."""
     return simhash.near_duplicates(documents(spark, root)).select("doc_id", "fingerprint", F.col("component_id"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How each source's vocabulary differs from the others of its language, and by which terms."""
+    return divergence.audit(documents(spark, root))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The tokens of every document, and whether they exceed a context of 2048."""
+    return token_counts.count(documents(spark, root))
