@@ -6,6 +6,8 @@ literal map inside the projection, so encoding costs no join and no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +64,10 @@ def decode(ident: Column | str, dictionary: dict) -> Column:
     return F.try_element_at(_map({v: k for k, v in dictionary.items()}), c)
 
 
-def star_fact(policies: DataFrame) -> DataFrame:
-    """The fact table: the 21 non-label columns, then policy_type_id, policy_lvl_id, state_id."""
+def star_fact(policies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The fact table: the 21 non-label columns, then policy_type_id, policy_lvl_id, state_id, then the columns to ``keep``."""
     return policies.select(
-        *FACT_COLUMNS, *[encode(label, d, other).alias(ident) for label, ident, d, other in DIMENSIONS]
+        *FACT_COLUMNS, *[encode(label, d, other).alias(ident) for label, ident, d, other in DIMENSIONS], *keep
     )
 
 

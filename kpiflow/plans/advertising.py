@@ -233,8 +233,25 @@ def ad_monthly_platform_publish(
     """Publish the monthly table partitioned by platform, year and month, replacing whatever an
     earlier run wrote in the folder; return it as read back."""
     out = out or output_path(spark, root, "published", "meta_monthly_by_platform")
-    files.write_parquet(monthly(spark, root, run_date), out, ("platform", "year", "month"), dynamic=False)
-    return read_monthly(spark, out)
+    publish_by_platform(monthly(spark, root, run_date), out)
+    return read_by_platform(spark, out)
+
+
+def publish_by_platform(monthly_kpis: DataFrame, out: str) -> None:
+    """Write the monthly table partitioned by platform, year and month.
+
+    NULL, an empty platform and the name of the folder for both share that folder, so the files hold
+    each row's platform too.
+    """
+    folder = F.when(F.col("platform") != "__HIVE_DEFAULT_PARTITION__", F.col("platform"))
+    rows = monthly_kpis.withColumns({"reported_platform": F.col("platform"), "platform": folder})
+    files.write_parquet(rows, out, ("platform", "year", "month"), dynamic=False)
+
+
+def read_by_platform(spark: SparkSession, out: str) -> DataFrame:
+    """The table that ``publish_by_platform`` wrote, with every platform as it was."""
+    rows = files.read_parquet(spark, out, f"{MONTHLY_KPI_DDL}, reported_platform string")
+    return rows.withColumn("platform", F.col("reported_platform")).select(*MONTHLY_KPI_COLUMNS)
 
 
 def ad_rolling_kpis_calendar(spark: SparkSession, root: str) -> DataFrame:

@@ -71,11 +71,15 @@ def star_tables(policies: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_star(tables: dict[str, DataFrame], out: str) -> None:
-    """Four separate text outputs with a header, UTF-8, each replacing its previous run. Later steps
-    read the fact table from Parquet, which keeps line breaks and empty text as they are."""
-    files.write_parquet(tables["transactions"], join_path(out, "fact"))
-    for name, df in tables.items():
+def write_star(policies: DataFrame, out: str) -> None:
+    """Four separate text outputs with a header, UTF-8, each replacing its previous run.
+
+    The policy file is read once: records with their ids and labels go to Parquet, from which the outputs
+    are written and later steps read the fact table.
+    """
+    files.write_parquet(S.star_fact(policies, S.LABEL_COLUMNS), join_path(out, "fact"))
+    encoded = files.read_parquet(policies.sparkSession, join_path(out, "fact"))
+    for name, df in star_tables(encoded).items():
         files.write_csv(df, join_path(out, name))
 
 
@@ -87,7 +91,7 @@ def read_fact(spark: SparkSession, out: str) -> DataFrame:
 def policy_star_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the fact and dimension tables; return the fact table as read back."""
     out = out or output_path(spark, root, "star")
-    write_star(star_tables(read_policies(spark, root)), out)
+    write_star(read_policies(spark, root), out)
     return read_fact(spark, out)
 
 
@@ -97,7 +101,7 @@ def policy_star_split_strict(spark: SparkSession, root: str, out: str | None = N
     policies = read_raw(spark, root, table)
     S.require_dictionary_labels(policies)
     out = out or output_path(spark, root, "star_strict")
-    write_star(star_tables(policies), out)
+    write_star(policies, out)
     return read_fact(spark, out)
 
 

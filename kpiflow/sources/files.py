@@ -11,20 +11,24 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 # How text files are written and read, so that every value survives: quotes are doubled, line breaks
-# stay inside quotes, spaces are data, NULL has a mark of its own, timestamps keep microseconds.
-TEXT_OPTIONS = {
+# stay inside quotes, spaces are data, timestamps keep microseconds.
+_TEXT_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "multiLine": "true",
     "escape": '"',
-    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# NULL is written as nothing at all and empty text as two quotes. When read, nothing becomes the null value
+# before values are compared with it, so it has to be one that no text holds: U+FFFF is no character.
+TEXT_WRITE_OPTIONS = _TEXT_OPTIONS | {"nullValue": "", "emptyValue": '""'}
+TEXT_READ_OPTIONS = _TEXT_OPTIONS | {"nullValue": "\uffff"}
 
 
 def write_parquet(
@@ -64,20 +68,29 @@ def read_parquet(spark: SparkSession, path: str, ddl: str | None = None) -> Data
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Text with a header, UTF-8, in parallel part files. Read it back with ``read_csv``."""
-    df.write.mode(mode).options(**TEXT_OPTIONS).csv(path)
+    """Text with a header, UTF-8, in parallel part files. Read it back with ``read_csv``.
+
+    A table needs two columns: with one, a row of NULL would be an empty line, which readers skip.
+    """
+    if len(df.columns) < 2:
+        raise ValueError("a text table needs at least two columns to keep rows of NULL")
+    df.write.mode(mode).options(**TEXT_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, ddl: str | None = None, infer: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, ddl: str | None = None, infer: bool = False, text: Sequence[str] = ()) -> DataFrame:
     """Read text written by ``write_csv`` (a file or a folder of part files; a UTF-8 byte-order mark is
     skipped). With ``ddl`` the columns get declared types; otherwise every column is text,
-    or, with ``infer``, types are inferred in an extra pass over the data."""
-    reader = spark.read.options(**TEXT_OPTIONS)
+    or, with ``infer``, types are inferred in an extra pass over the data. Columns named in ``text`` stay
+    text even then, so that values like ``007`` keep every character."""
+    reader = spark.read.options(**TEXT_READ_OPTIONS)
     if ddl:
-        reader = reader.schema(ddl)
-    else:
-        reader = reader.option("inferSchema", infer)
-    return reader.csv(path)
+        return reader.schema(ddl).csv(path)
+    found = reader.option("inferSchema", infer).csv(path)
+    kept = {name.lower() for name in text}
+    if not infer or not kept:
+        return found
+    fields = [T.StructField(f.name, T.StringType() if f.name.lower() in kept else f.dataType) for f in found.schema]
+    return reader.schema(T.StructType(fields)).csv(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kpiflow.operators.profile import approx_distinct_counts
 from kpiflow.operators.validate import read_passed
+from kpiflow.operators import star as S
 from kpiflow.plans import advertising as ad
 from kpiflow.plans import incremental as inc
 from kpiflow.plans import insurance as ins
@@ -102,6 +103,25 @@ def test_text_survives_the_star_split(spark, out_dir):
     assert [r.education for r in text.orderBy("customer").collect()] == odd
 
 
+def test_star_split_reads_the_policy_file_once(spark, out_dir, monkeypatch):
+    spark.createDataFrame([policy(), policy(state=None)], POLICIES).write.parquet(f"{out_dir}/policies.parquet")
+    sources, write = [], files.write_csv
+    monkeypatch.setattr(files, "write_csv", lambda df, path: (sources.extend(df.inputFiles()), write(df, path)))
+    ins.policy_star_split(spark, out_dir, f"{out_dir}/star")
+    assert sources and all("/star/fact/" in path for path in sources)
+    states = files.read_csv(spark, f"{out_dir}/star/states", "state_id int, state string").collect()
+    assert sorted(map(tuple, states)) == sorted(map(tuple, S.dimension(files.read_parquet(spark, f"{out_dir}/policies.parquet"), "state").collect()))
+
+
+def test_every_platform_reads_back_as_written(spark, out_dir):
+    platforms = ["", None, " ", " Facebook ", "facebook", "Facebook", "a/b=c%20", "007", "__HIVE_DEFAULT_PARTITION__"]
+    columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in (c.split(" ") for c in ad.MONTHLY_KPI_DDL.split(", ")) if name not in ("platform", "year", "month", "clicks")]
+    rows = spark.createDataFrame([*enumerate(platforms)], "clicks bigint, platform string").selectExpr("*", *columns, "2023 AS year", "5 AS month")
+    for _ in range(2):
+        ad.publish_by_platform(rows, f"{out_dir}/published")
+        assert sorted((r.clicks, r.platform) for r in ad.read_by_platform(spark, f"{out_dir}/published").collect()) == [*enumerate(platforms)]
+
+
 def test_strict_split_writes_nothing_unless_every_label_is_known(spark, out_dir):
     spark.createDataFrame([policy(), policy()], POLICIES).write.parquet(f"{out_dir}/policies_next.parquet")
     spark.createDataFrame([policy(), policy(state=" Oregon ")], POLICIES).write.parquet(f"{out_dir}/policies.parquet")

@@ -4,11 +4,37 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from kpiflow.plans import pipelines
 from kpiflow.sources import files
 from kpiflow.sources.schemas import AD_DAILY_METRICS, AD_GROUPS, ADS, CAMPAIGNS
 
 
+def test_text_tables_keep_null_apart_from_every_text(spark, out_dir):
+    values = [None, "", "\\N", "\\\\N", "007", "1e3", "2024-01-05", " ", '""', '"', "a\r\nb", "NULL", "\ufffe"]
+    rows = [(i, value, value) for i, value in enumerate(values)]
+    files.write_csv(spark.createDataFrame(rows, "id int, a string, b string"), f"{out_dir}/t")
+    assert sorted(map(tuple, files.read_csv(spark, f"{out_dir}/t", "id int, a string, b string").collect())) == rows
+    assert sorted(map(tuple, files.read_csv(spark, f"{out_dir}/t", infer=True, text=["A", "b"]).collect())) == rows
+    with pytest.raises(ValueError, match="two columns"):
+        files.write_csv(spark.range(1), f"{out_dir}/one")
+
+
+def test_text_columns_of_digits_and_marks_keep_every_character(spark, out_dir):
+    line = (7, dt.date(2023, 1, 5), 1, "007", None, 10, 2, 3, 1, 4, 3, 2, 1, 0.125, dt.datetime(2023, 1, 6))
+    tables = {
+        "ads": spark.createDataFrame([(1, 5, "Ad-01-007", "007")], ADS),
+        "ad_groups": spark.createDataFrame([(5, 3, "Group-5-\\N")], AD_GROUPS),
+        "campaigns": spark.createDataFrame([(3, "Campaign-3-0010-2024")], CAMPAIGNS),
+        "ad_daily_metrics": spark.createDataFrame([line], AD_DAILY_METRICS),
+    }
+    for name, df in tables.items():
+        files.write_csv(df, f"{out_dir}/{name}.csv")
+    row = pipelines.ad_text_files_to_table(spark, out_dir, f"{out_dir}/out", "text_digits_test").first()
+    assert (row.platform, row.ad_type, row.ad_name, row.audience, row.marca, row.tipo) == ("007", "007", "Ad_01", "\\N", "0010", "2024")
+
+
 def test_values_survive_text_and_missing_metrics_are_left_out(spark, out_dir):
     names = [" Ad-1-Vi,deo ", 'Ad-2-"Ñ"', "Ad-3-back\\slash", "Ad-4-two\nlines", "", None]
     big = 120_330_000_000_000_000
