@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from kpiflow.plans import advertising, insurance, pipelines, profiling
+from kpiflow.plans import advertising, attribution, audience, engagement, insurance, pipelines, profiling, scorecard
 
 JOBS = {
     **{
@@ -51,8 +51,17 @@ JOBS = {
             "placement_mix",
             "spend_percentiles_by_platform",
             "active_ads_approx",
+            "ad_spend_outliers",
         ]
     },
+    **{
+        name: getattr(engagement, name)
+        for name in ["ad_reach_frequency", "ad_return_on_ad_spend", "landing_page_engagement", "ad_last_touch_attribution"]
+    },
+    "ad_frequency_capping_report": audience.ad_frequency_capping_report,
+    "campaign_audience_overlap": audience.campaign_audience_overlap,
+    "platform_multi_touch_attribution": attribution.platform_multi_touch_attribution,
+    "campaign_scorecard": scorecard.campaign_scorecard,
     "late_line_report": advertising.late_lines,
     "ad_lines_valid": advertising.valid_lines,
     **{
@@ -74,6 +83,9 @@ JOBS = {
             "policy_clv_quantiles",
             "policy_duplicate_customers",
             "policy_customer_dim",
+            "policy_customer_history",
+            "policy_retention_report",
+            "policy_delivery_drift",
             "offer_response_propensity",
         ]
     },

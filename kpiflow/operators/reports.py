@@ -8,11 +8,13 @@ days of a campaign), never over raw lines of a key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiflow.functions.dates import month_index
-from kpiflow.functions.numbers import MONEY, money_sum, ratio
+from kpiflow.functions.numbers import MONEY, money, money_sum, ratio
 from kpiflow.operators.rollup import ROI_FACTOR, keep_valid, sum_metrics, with_year_month
 
 
@@ -293,3 +295,25 @@ def monthly_reconcile(daily: DataFrame, monthly: DataFrame, rel_tol: float = 1e-
         "monthly_spend",
         ok.alias("ok"),
     )
+
+
+def spend_outliers(current_lines: DataFrame, factor: float = 5) -> DataFrame:
+    """Days on which an ad's spend is further from its median on that weekday than ``factor`` median deviations.
+
+    An ad has one amount per day, so a weekday's amounts fit one array. Amounts stay decimal: twice the median
+    is the sum of the middle two, which needs no division.
+    """
+    daily = current_lines.where("spend IS NOT NULL").groupBy("ad_id", "date").agg(F.sum(money("spend")).cast(MONEY).alias("spend"))
+
+    def middle_two(values: Column) -> Column:
+        size = F.size(values)
+        return F.get(values, F.floor((size - 1) / 2).cast("int")) + F.get(values, F.floor(size / 2).cast("int"))
+
+    habits = daily.groupBy("ad_id", F.weekday("date").alias("weekday")).agg(F.array_sort(F.collect_list(F.struct("spend", "date"))).alias("days"))
+    habits = habits.withColumn("usual", middle_two(F.col("days.spend")))
+    habits = habits.withColumn("gap", middle_two(F.array_sort(F.transform("days", lambda day: F.abs(2 * day["spend"] - F.col("usual"))))))
+    days = habits.select("ad_id", "usual", "gap", F.explode("days").alias("day"))
+    far = 2 * F.abs(2 * F.col("day.spend") - F.col("usual")) > F.lit(Decimal(str(factor))) * F.col("gap")
+    return days.where(far).select(
+        "ad_id", "day.date", F.col("day.spend").cast("double").alias("spend"),
+        (F.col("usual").cast("double") / 2).alias("usual_spend"), (F.col("gap").cast("double") / 4).alias("deviation"))

@@ -332,6 +332,11 @@ def spend_percentiles_by_platform(spark: SparkSession, root: str) -> DataFrame:
     return R.spend_percentiles_by_platform(current_lines(spark, root))
 
 
+def ad_spend_outliers(spark: SparkSession, root: str, factor: float = 5) -> DataFrame:
+    """Days on which an ad spent far more or less than it usually does on that weekday."""
+    return R.spend_outliers(current_lines(spark, root), factor)
+
+
 def active_ads_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct delivering ads per platform and month."""
     return R.active_ads_approx(daily(spark, root))

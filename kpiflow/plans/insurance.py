@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kpiflow.functions.numbers import parse_decimal
 from kpiflow.operators import policy as P
 from kpiflow.operators import star as S
+from kpiflow.operators.deliveries import drift_report, retention_report
 from kpiflow.operators.validate import split_quarantine, write_split
 from kpiflow.session import join_path, output_path
 from kpiflow.sources import files
@@ -261,6 +262,16 @@ def load_customer_history(records: DataFrame, date: str, out: str) -> None:
     files.write_parquet(history, join_path(out, f"load_date={date}"))
 
 
+def policy_retention_report(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who left before the next delivery, and the lifetime value lost, per renewal offer and sales channel."""
+    return retention_report(read_policies(spark, root), read_raw(spark, root, "policies_next"))
+
+
+def policy_delivery_drift(spark: SparkSession, root: str, limit: float = 0.05) -> DataFrame:
+    """How far each column of the next delivery is from the present one."""
+    return drift_report(read_policies(spark, root), read_raw(spark, root, "policies_next"), limit)
+
+
 def offer_response_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Every policy record scored with the probability that the customer answers the renewal
     offer, from a logistic regression fitted on the records whose response is known."""

@@ -2,6 +2,7 @@
 
 from kpiflow.plans import advertising as ad
 from kpiflow.plans import advertising_sql as ad_sql
+from kpiflow.plans import audience, engagement_sql, scorecard
 from kpiflow.plans import insurance as ins
 from kpiflow.plans import insurance_sql as ins_sql
 from kpiflow.plans import profiling as prof
@@ -49,11 +50,16 @@ CASES = {
     "ad_lines_valid": (ad.valid_lines, ad_sql.VALID_LINES_SQL),
     "ad_quarantine_summary": (ad.ad_quarantine_summary, ad_sql.QUARANTINE_SUMMARY_SQL),
     "ad_daily_conform_check": (ad.ad_daily_conform_check, ad_sql.DAILY_CONFORM_CHECK_SQL),
+    "ad_frequency_capping_report": (audience.ad_frequency_capping_report, engagement_sql.FREQUENCY_CAPPING_SQL),
+    "campaign_audience_overlap": (audience.campaign_audience_overlap, engagement_sql.AUDIENCE_OVERLAP_SQL),
+    "ad_spend_outliers": (ad.ad_spend_outliers, engagement_sql.SPEND_OUTLIERS_SQL),
+    "policy_retention_report": (ins.policy_retention_report, engagement_sql.RETENTION_SQL),
     "policy_records_passed": (ins.policy_passed, ins_sql.PASSED_RECORDS_SQL),
 }
 
 # Jobs that write and read back; they take an output folder.
 WRITING_CASES = {
+    "campaign_scorecard": (scorecard.campaign_scorecard, engagement_sql.SCORECARD_SQL),
     "ad_metrics_quarantine": (ad.ad_metrics_quarantine, ad_sql.QUARANTINE_SQL),
     "ad_monthly_platform_publish": (ad.ad_monthly_platform_publish, ad_sql.MONTHLY_KPIS_SQL),
     "policy_star_split": (ins.policy_star_split, ins_sql.STAR_FACT_SQL),
