@@ -19,7 +19,7 @@ from kpiflow.operators import reports as R
 from kpiflow.operators import rollup as U
 from kpiflow.operators.joins import BROADCAST_MAX_BYTES, small_dimension
 from kpiflow.operators.lines import current_versions, late_line_report
-from kpiflow.operators.validate import conform, conform_report, line_quarantine, read_passed, reason_summary, split_quarantine, write_split
+from kpiflow.operators.validate import conform, conform_report, line_quarantine, read_held, reason_summary, split_quarantine, write_split
 from kpiflow.session import output_path
 from kpiflow.sources import catalog, files
 from kpiflow.sources.schemas import (
@@ -121,12 +121,12 @@ def ad_lines_current(spark: SparkSession, root: str, out: str | None = None) ->
 def ad_metrics_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Quarantined current lines with their reason codes.
 
-    One pass writes both parts: the table's partition ``held=true`` has these lines, and
-    ``held=false`` the lines passed on, which ``read_passed`` returns.
+    They are written to a table of their own under ``out``, and the lines passed on to another, which
+    ``read_passed`` returns.
     """
     out = out or output_path(spark, root, "tables", "ad_metrics_quarantine")
     write_split(line_quarantine(current_lines(spark, root), checked_ads(spark, root)), out)
-    return files.read_parquet(spark, out).where("CAST(held AS boolean)").select("line_id", "ad_id", "date", "reasons", "first_reason")
+    return read_held(spark, out).select("line_id", "ad_id", "date", "reasons", "first_reason")
 
 
 def ad_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -263,10 +263,13 @@ def ad_rolling_kpis_calendar(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ad_monthly_reconcile(spark: SparkSession, root: str, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Per month, valid daily totals against the monthly table's totals."""
-    d = daily(spark, root)
-    return R.monthly_reconcile(d, U.monthly_kpis(d, run_date))
+def ad_monthly_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, valid daily totals against the monthly table's totals.
+
+    Ratios and rolling KPIs don't enter the totals, so only the table's sums are built.
+    """
+    lines = daily(spark, root)
+    return R.monthly_reconcile(lines, U.monthly_rollup(lines))
 
 
 # ---------------------------------------------------------------- reports

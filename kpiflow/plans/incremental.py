@@ -65,8 +65,9 @@ def upsert_current_lines(spark: SparkSession, batch: DataFrame, table: str) -> l
     by delivery day), keyed by line_id: a later version replaces the stored one, a new line is
     inserted, an older or equal version changes nothing.
 
-    Only the days of the batch's lines are read and rewritten. A stop while they are replaced loses
-    nothing: the next call finishes the replacement first. Returns the days rewritten.
+    Only days with a new or later version are rewritten. They are noted beside the table first, where
+    they stay until a refresh has used them. A stop while they are replaced loses nothing: the next call
+    finishes the replacement first. Returns the days rewritten.
     """
     days = touched_days(batch)
     if not days:
@@ -74,12 +75,32 @@ def upsert_current_lines(spark: SparkSession, batch: DataFrame, table: str) -> l
     files.finish_replacement(spark, table, ("date",))
     merged = current_versions(batch).select(*LINE_COLUMNS)
     if path_exists(spark, table):
-        stored = read_current_lines(spark, table).where(F.col("date").isin(days))
-        merged = merge_versions(stored, merged)
+        known = read_current_lines(spark, table).where(F.col("date").isin(days)).select("line_id", F.col("extracted_at").alias("_known"))
+        merged = merged.join(known, "line_id", "left").where("_known IS NULL OR extracted_at > _known").select(*LINE_COLUMNS).checkpoint()
+        if not (days := touched_days(merged)):
+            return []
+        merged = merge_versions(read_current_lines(spark, table).where(F.col("date").isin(days)), merged)
+    noted = spark.createDataFrame([(day,) for day in days], "date date")
+    files.write_parquet(noted, _changes_path(table), mode="append")
     files.replace_partitions(merged, table, ("date",), [(d,) for d in days])
     return days
 
 
+def _changes_path(table: str) -> str:
+    return f"{table.rstrip('/')}_changed_days"
+
+
+def changed_days(spark: SparkSession, table: str) -> list:
+    """The days that upserts have rewritten since the last refresh."""
+    path = _changes_path(table)
+    return touched_days(files.read_parquet(spark, path, "date date")) if path_exists(spark, path) else []
+
+
+def clear_changed_days(spark: SparkSession, table: str) -> None:
+    """Forget the days noted so far, once the published table holds them (also after a full build)."""
+    files.write_parquet(spark.createDataFrame([], "date date"), _changes_path(table))
+
+
 def read_current_lines(spark: SparkSession, table: str) -> DataFrame:
     return files.read_parquet(spark, table, LINES_DDL).select(*LINE_COLUMNS)
 
@@ -162,27 +183,28 @@ def refresh_monthly_kpis(
 def refresh_monthly_from_lines_table(
     spark: SparkSession,
     lines_table: str,
-    days: list,
     ads: DataFrame,
     ad_groups: DataFrame,
     campaigns: DataFrame,
     published: str,
     run_date: dt.date | str,
 ) -> list[tuple[int, int]]:
-    """Refresh the published monthly table after ``upsert_current_lines`` rewrote ``days`` of
-    the current-lines table at ``lines_table``.
+    """Refresh the published monthly table after upserts into the current-lines table at ``lines_table``.
 
     The table already holds one current version per line, partitioned by delivery day, so the
     touched months are read from their day partitions only: no scan or shuffle of the raw
-    feed. Returns the months rewritten.
+    feed. The noted days are cleared last, so that a stopped refresh starts over. Returns the months
+    rewritten.
     """
-    months = months_of_days(days)
+    months = months_of_days(changed_days(spark, lines_table))
     if not months:
         return []
     hierarchy = small_dimension(H.hierarchy_dim(ads, ad_groups, campaigns))
     in_months = read_current_lines(spark, lines_table).where(_date_in_months(months))
     recomputed = U.monthly_rollup(H.daily_table(in_months, hierarchy))
-    return _republish_months(spark, recomputed, months, published, run_date)
+    changed = _republish_months(spark, recomputed, months, published, run_date)
+    clear_changed_days(spark, lines_table)
+    return changed
 
 
 def _republish_months(

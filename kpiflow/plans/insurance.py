@@ -17,7 +17,7 @@ from kpiflow.functions.numbers import parse_decimal
 from kpiflow.operators import policy as P
 from kpiflow.operators import star as S
 from kpiflow.operators.deliveries import drift_report, retention_report
-from kpiflow.operators.validate import split_quarantine, write_split
+from kpiflow.operators.validate import read_held, split_quarantine, write_split
 from kpiflow.session import join_path, output_path
 from kpiflow.sources import files
 from kpiflow.sources.schemas import POLICY_COLUMNS
@@ -208,11 +208,11 @@ def policy_segment_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def policy_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Set aside records that the star split or the metrics would mishandle, with their reasons. One
-    pass also writes the rest, which ``read_passed`` returns from the same table."""
+    """Set aside records that the star split or the metrics would mishandle, with their reasons, in a
+    table of their own. The rest is written beside it, which ``read_passed`` returns."""
     out = out or output_path(spark, root, "tables", "policy_quarantine")
     write_split(P.policy_quarantine(read_policies(spark, root)), out)
-    return files.read_parquet(spark, out).where("CAST(held AS boolean)").select("customer", "reasons", "first_reason")
+    return read_held(spark, out).select("customer", "reasons", "first_reason")
 
 
 def policy_passed(spark: SparkSession, root: str) -> DataFrame:

@@ -53,7 +53,10 @@ def test_refresh_from_lines_table_equals_full_build(spark, data_dir, tmp_path):
     first = daily_table(inc.read_current_lines(spark, table), hierarchy_dim(ads, groups, campaigns))
     U.monthly_kpis(first, "2024-01-01").write.partitionBy("year", "month").parquet(published)
     # later feed: upsert, then refresh only the months of the touched days
+    inc.clear_changed_days(spark, table)
     days = inc.upsert_current_lines(spark, lines.where(F.col("extracted_at") >= cutoff), table)
-    inc.refresh_monthly_from_lines_table(spark, table, days, ads, groups, campaigns, published, "2024-01-01")
+    assert inc.changed_days(spark, table) == days
+    inc.refresh_monthly_from_lines_table(spark, table, ads, groups, campaigns, published, "2024-01-01")
     full = U.monthly_kpis(daily_table(current_versions(lines), hierarchy_dim(ads, groups, campaigns)), "2024-01-01")
     assert _rows(inc.read_published(spark, published)) == _rows(full)
+    assert inc.upsert_current_lines(spark, lines, table) == inc.changed_days(spark, table) == []

@@ -94,6 +94,26 @@ def test_stop_while_partitions_are_replaced_loses_no_line(spark, out_dir, monkey
     assert sorted((r.line_id, r.spend) for r in inc.read_current_lines(spark, table).collect()) == [(i, 5.0 if i == 3 else 1.0) for i in range(9)]
 
 
+def test_changed_days_outlive_a_stop_before_the_refresh(spark, out_dir, hierarchy, monkeypatch):
+    table, published = f"{out_dir}/lines", f"{out_dir}/monthly"
+    first = spark.createDataFrame([line(1, "2023-01-05"), line(2, "2023-02-05")], AD_DAILY_METRICS)
+    inc.upsert_current_lines(spark, first, table)
+    inc.publish_monthly_kpis(spark, first, *hierarchy, published, "2024-01-01")
+    inc.clear_changed_days(spark, table)
+    batch = spark.createDataFrame([line(1, "2023-01-05"), line(3, "2023-02-06"), line(2, "2023-02-05", 9.0, DAY - dt.timedelta(1))], AD_DAILY_METRICS)
+    assert inc.upsert_current_lines(spark, batch, table) == [dt.date(2023, 2, 6)]
+    assert inc.upsert_current_lines(spark, batch, table) == []
+    # The run stops here; the next one knows from the table alone what to refresh. It stops too, before the table is done.
+    monkeypatch.setattr(inc, "clear_changed_days", lambda *_: (_ for _ in ()).throw(InterruptedError))
+    with pytest.raises(InterruptedError):
+        inc.refresh_monthly_from_lines_table(spark, table, *hierarchy, published, "2024-01-01")
+    monkeypatch.undo()
+    assert inc.changed_days(spark, table) == [dt.date(2023, 2, 6)]
+    assert inc.refresh_monthly_from_lines_table(spark, table, *hierarchy, published, "2024-01-01") == []
+    assert inc.changed_days(spark, table) == [] and inc.refresh_monthly_from_lines_table(spark, table, *hierarchy, published, "2024-01-01") == []
+    assert sorted((r.month, r.impressions) for r in inc.read_published(spark, published).collect()) == [(1, 10), (2, 20)]
+
+
 def test_text_survives_the_star_split(spark, out_dir):
     odd = ["two\nlines", 'a "quote"', "back\\slash", "", None, " spaces ", "com,ma", "\\"]
     spark.createDataFrame([policy(customer=f"C{i}", education=text) for i, text in enumerate(odd)], POLICIES).write.parquet(f"{out_dir}/policies.parquet")
