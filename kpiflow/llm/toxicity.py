@@ -19,8 +19,12 @@ from kpiflow.llm.text import map_parts, map_rows, utf8
 
 #: Labelled rows used for training, about; documented bound of what the driver holds.
 TRAINING_ROWS = 5000
-#: Terms in the model: those whose presence tells most about the label.
-TERMS = 1000
+#: Labelled rows that hold a term, at least.
+LEAST_SEEN = 3
+#: Terms that tell only in pairs are looked for among those in this share of the labelled rows, and not in
+#: nearly all. Of each pair, this many rows must hold both terms, either one, and none.
+PAIR_SHARE = 0.02
+LEAST_IN_CELL = 30
 FACTORS = 4
 START = 5
 
@@ -74,11 +78,11 @@ def terms(text: bytes) -> np.ndarray:
     return np.unique(np.fromiter(map(crc32, words), np.uint32, len(words)))
 
 
-def fit(documents: list[np.ndarray], toxic: np.ndarray, steps: int = 150, rate: float = 0.05, decay: float = 1e-3) -> Machine:
-    """Minimises the logistic loss, in which both labels weigh the same, with weight decay by adaptive gradient steps."""
+def fit(documents: list[np.ndarray], toxic: np.ndarray, steps: int = 150, rate: float = 0.02, decay: float = 1e-4, factor_decay: float = 1e-2) -> Machine:
+    """Minimises the logistic loss, in which both labels weigh the same, with weight decay by adaptive, ever smaller steps."""
     share = float(toxic.mean()) if len(toxic) else 0.0
-    chosen = _telling_terms(documents, toxic) if 0 < share < 1 else np.zeros(0, np.uint32)
-    bias = float(np.log((share + 1e-9) / (1 - share + 1e-9)))
+    chosen = telling_terms(documents, toxic) if 0 < share < 1 else np.zeros(0, np.uint32)
+    bias = 0.0 if len(chosen) else float(np.log((share + 1e-9) / (1 - share + 1e-9)))
     machine = Machine(chosen, bias, np.zeros(len(chosen), np.float32), np.random.default_rng(0).normal(0, 0.01, (len(chosen), FACTORS)).astype(np.float32))
     if not len(chosen):
         return machine
@@ -86,26 +90,55 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, steps: int = 150, rate:
     present = presence(documents, chosen)
     balance = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)) / len(toxic)
     squares = [1e-4, np.full(len(chosen), 1e-4), np.full((len(chosen), FACTORS), 1e-4)]
-    for _ in range(steps):
+    for step in range(steps):
         wrong = ((machine.score(present) - toxic) * balance).astype(np.float32)
         sums = present @ machine.factors
-        slopes = [wrong.sum(), present.T @ wrong + decay * machine.weights, present.T @ (wrong[:, None] * sums) - (present.T @ wrong)[:, None] * machine.factors + decay * machine.factors]
+        slopes = [wrong.sum(), present.T @ wrong + decay * machine.weights, present.T @ (wrong[:, None] * sums) - (present.T @ wrong)[:, None] * machine.factors + factor_decay * machine.factors]
         squares = [0.9 * square + 0.1 * slope**2 for square, slope in zip(squares, slopes)]
-        bias_step, weight_step, factor_step = (rate * slope / (np.sqrt(square) + 1e-6) for square, slope in zip(squares, slopes))
+        bias_step, weight_step, factor_step = (rate * (1 - step / steps) * slope / (np.sqrt(square) + 1e-6) for square, slope in zip(squares, slopes))
         machine.bias -= float(bias_step)
         machine.weights -= weight_step
         machine.factors -= factor_step
     return machine
 
 
-def _telling_terms(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The terms of at least three documents with the largest chi-square against the label."""
-    sizes = [len(found) for found in documents]
+def telling_terms(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Every term whose presence tells about the label, alone or together with another one.
+
+    Of terms that tell nothing, about one would pass the first test by chance.
+    """
     names, where, seen = np.unique(np.concatenate(documents), return_inverse=True, return_counts=True)
-    hits = np.bincount(where, weights=np.repeat(toxic, sizes), minlength=len(names))
-    expected = seen * toxic.mean()
-    told = np.where(seen >= 3, (hits - expected) ** 2 / expected / (1 - toxic.mean()) / (1 - np.minimum(seen / len(toxic), 1 - 1e-9)), 0)
-    return np.sort(names[np.argsort(-told, kind="stable")[:TERMS]])
+    hits = np.bincount(where, weights=np.repeat(toxic, [len(found) for found in documents]), minlength=len(names))
+    share, known = toxic.mean(), seen >= LEAST_SEEN
+    expected = seen * share
+    told = (hits - expected) ** 2 / expected / (1 - share) / (1 - np.minimum(seen / len(toxic), 1 - 1e-9))
+    alone = names[known & (told > 2 * np.log(max(known.sum(), 2)))]
+    often = np.minimum(seen, len(toxic) - seen) >= max(2 * LEAST_IN_CELL, PAIR_SHARE * len(toxic))
+    return np.union1d(alone, _telling_in_pairs(documents, toxic.astype(np.float32), names[often]))
+
+
+def _telling_in_pairs(documents: list[np.ndarray], toxic: np.ndarray, names: np.ndarray, block: int = 500) -> np.ndarray:
+    """Terms with a partner whose presence changes what they say about the label.
+
+    Documents with both terms, one or none are four cells. If the terms only add up, the shares of
+    label 1 there do too. Small cells don't count, as a few copies of one document could fill them.
+    """
+    held = presence(documents, names)
+    rows, seen, hits = np.float32(len(toxic)), held.sum(axis=0), toxic @ held
+    share = toxic.mean()
+    least = np.sqrt(2 * np.log(max(len(names) ** 2 / 2, 2)) * share * (1 - share))
+    found = np.zeros(len(names), bool)
+    for start in range(0, len(names), block):
+        part = slice(start, start + block)
+        both, both_hits = held[:, part].T @ held, (held[:, part] * toxic[:, None]).T @ held
+        one, one_hits = seen[part, None] - both, hits[part, None] - both_hits
+        other, other_hits = seen - both, hits - both_hits
+        cells = [(both, both_hits), (one, one_hits), (other, other_hits), (rows - both - one - other, toxic.sum() - both_hits - one_hits - other_hits)]
+        shares = [(positive + 0.5) / (size + 1) for size, positive in cells]
+        change = np.abs(shares[0] - shares[1] - shares[2] + shares[3])
+        enough = np.minimum.reduce([size for size, _ in cells]) >= LEAST_IN_CELL
+        found |= (enough & (change > least * np.sqrt(sum(1 / (size + 1) for size, _ in cells)))).any(axis=0)
+    return names[found]
 
 
 def presence(documents: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:

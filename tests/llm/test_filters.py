@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from kpiflow.llm import decontamination, mixing, quality, toxicity
@@ -96,6 +97,28 @@ def test_pairs_of_terms_are_learned_and_held_out_documents_scored(spark):
     assert sum(row.predicted == labels[row.doc_id][1] for row in held_out) > 0.97 * len(held_out)
 
 
+def test_terms_that_tell_only_together_are_learned_among_thousands_of_others():
+    rng = random.Random(1)
+    others, texts, labels = [f"word{i}" for i in range(4000)], [], []
+    for _ in range(3000):  # made-up texts: toxic with both markers or none, so that neither tells anything alone
+        one, two = rng.random() < 0.5, rng.random() < 0.5
+        texts.append(toxicity.terms(" ".join(rng.sample(others, 60) + ["zork"] * one + ["plim"] * two).encode()))
+        labels.append(float(one == two))
+    machine = toxicity.fit(texts[:2400], np.array(labels[:2400]))
+    scores = machine.score(toxicity.presence(texts[2400:], machine.terms))
+    assert np.mean((scores >= 0.5) == np.array(labels[2400:])) > 0.97
+
+
+def test_score_sums_all_pairs_of_terms():
+    rng = np.random.default_rng(4)
+    machine = toxicity.Machine(np.arange(6, dtype=np.uint32), 0.3, rng.normal(size=6), rng.normal(size=(6, 4)))
+    present = rng.integers(0, 2, (20, 6)).astype(float)
+    for row, score in zip(present, machine.score(present)):
+        held = np.flatnonzero(row)
+        total = 0.3 + machine.weights[held].sum() + sum(machine.factors[i] @ machine.factors[j] for i in held for j in held if i < j)
+        assert score == pytest.approx(1 / (1 + np.exp(-total)))
+
+
 def test_scores_without_usable_labels(odd_documents, no_documents, spark):
     labels = spark.createDataFrame([(1, None), (77, 1)], "doc_id bigint, toxic int")
     assert {row.predicted for row in toxicity.score(odd_documents, labels).collect()} == {0}
