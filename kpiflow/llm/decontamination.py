@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiflow.llm.text import map_rows, plain
+from kpiflow.llm.text import map_rows, plain, without
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?:\n]")
 BREAKS = frozenset(".!?:\n")
@@ -48,7 +48,7 @@ def leaked(documents: DataFrame, benchmark: DataFrame, window: int = 8, least_sh
 
 def remove_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that contain a benchmark item."""
-    return documents.join(leaked(documents, benchmark).select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    return without(documents, leaked(documents, benchmark))
 
 
 def template(text: str, literals: dict[str, int]) -> tuple[np.ndarray, np.ndarray, list[str]]:

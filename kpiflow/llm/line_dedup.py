@@ -19,40 +19,59 @@ from functools import partial
 from itertools import count
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiflow.llm.text import map_rows, utf8
+from kpiflow.session import fresh_work_path
 
 BLANKS = " \t\v\f\r"
 
 
 def remove_shared_blocks(documents: DataFrame, rare: int | None = None, block_lines: int = 3, block_words: int = 8) -> DataFrame:
-    """`documents` with shared blocks cut from `text`, plus `lines_removed`.
+    """`documents` with shared blocks cut from `text`, plus `lines_removed` (in place of a column of that name).
 
     A block is deleted if it has `block_words` words, however many documents hold it. Given `rare`, blocks
     under `block_lines` lines stay if more than `rare` documents hold each of their lines.
     NULL texts stay NULL, other texts without a shared block stay as they are. Rows that repeat a doc_id are
-    never compared with each other.
+    never compared with each other. Other columns stay, whatever their names.
     """
-    drop = shared_lines(documents, rare, block_lines, block_words).withColumnRenamed("doc_id", "of_doc")
-    joined = documents.join(drop, F.col("doc_id") == F.col("of_doc"), "left")
-    cut = F.udf(without_lines, "string", useArrow=True)
-    kept = {"text": cut("text", "lines"), "lines_removed": F.coalesce(F.size("lines"), F.lit(0))}
-    return joined.withColumns(kept).select(*documents.columns, *({"lines_removed"} - {*documents.columns}))
+    cut = _cut(documents, rare, block_lines, block_words)
+    kept = [F.col("text") if name == "text" else _column("row", name) for name in documents.columns if name != "lines_removed"]
+    return cut.select(*kept, F.col("removed").alias("lines_removed"))
 
 
 def deduplicate(documents: DataFrame) -> DataFrame:
-    """`documents` without shared blocks; those left without a word go, `n_chars` follows the text."""
-    cut = remove_shared_blocks(documents.drop("lines_removed"))
-    cut = cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return cut.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(documents.columns)
+    """`documents` without shared blocks; those left without a word go, `n_chars` follows the text if there is one.
+
+    Columns stay as they are, whatever their names.
+    """
+    cut = _cut(documents).where((F.col("removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("removed") > 0, F.length("text")).otherwise(_column("row", "n_chars"))}
+    return cut.select(*(new[name].alias(name) if name in new else _column("row", name) for name in documents.columns))
+
+
+def _cut(documents: DataFrame, rare: int | None = None, block_lines: int = 3, block_words: int = 8) -> DataFrame:
+    """(row, text, removed): each document as it was, its text without shared blocks, and the lines removed."""
+    drop = shared_lines(documents, rare, block_lines, block_words).alias("drop")
+    joined = documents.alias("row").join(drop, F.col("row.doc_id") == F.col("drop.doc_id"), "left")
+    row = F.struct(*(_column("row", name) for name in documents.columns)).alias("row")
+    text = F.udf(without_lines, "string", useArrow=True)("row.text", "drop.lines").alias("text")
+    return joined.select(row, text, F.coalesce(F.size("drop.lines"), F.lit(0)).alias("removed"))
+
+
+def _column(row: str, name: str) -> Column:
+    return F.col(f"{row}.`{name}`")
 
 
 def shared_lines(documents: DataFrame, rare: int | None, block_lines: int, block_words: int) -> DataFrame:
     """(doc_id, lines): places of the lines to delete among those with a word, for documents that have any."""
     found = map_rows(documents.select("doc_id", utf8()), partial(_windows, block_words), "doc_id bigint, window bigint, nth int, start int, size int")
     origins = found.groupBy("window", "nth").agg(F.min(F.struct("doc_id", "start")).alias("origin"), F.count("*").alias("documents")).where("documents > 1")
+    # As a table of its own it is either small enough to go to every task, or Spark splits the rows of common windows.
+    path = fresh_work_path(documents.sparkSession, "shared-windows")
+    origins.write.parquet(path)
+    origins = documents.sparkSession.read.parquet(path)
     found = found.join(origins, ["window", "nth"]).where("origin.doc_id < doc_id")
     found = found.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("origin.doc_id").alias("other"), "start", F.col("origin.start").alias("there"), "size", (F.lit(True) if rare is None else F.col("documents") <= rare).alias("rare"))).alias("found"))
     # One array per field: Arrow hands them over without building a dictionary for each window.

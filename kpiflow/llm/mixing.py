@@ -34,7 +34,8 @@ def mix(documents: DataFrame, weight: Column | None = None, seed: int = 7) -> Da
     """
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     sized = documents.select("doc_id", "source", F.regexp_count(plain(), F.lit(WORD)).cast("long").alias("size"), (-F.log(chance) / (letter_share() if weight is None else weight)).alias("key"))
-    sized = sized.repartitionByRange("source", "key", "doc_id").withColumn("block", F.spark_partition_id()).checkpoint()
+    # Words are counted once: the range partition reads its rows twice, to sample keys and to move them.
+    sized = sized.checkpoint().repartitionByRange("source", "key", "doc_id").withColumn("block", F.spark_partition_id()).checkpoint()
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("block_size").over(earlier), F.lit(0)))
@@ -49,10 +50,13 @@ def mix(documents: DataFrame, weight: Column | None = None, seed: int = 7) -> Da
 
 
 def take(documents: DataFrame) -> DataFrame:
-    """The documents of the mix, with the words taken from each (repeats counted) in `taken`."""
-    chosen = mix(documents).where("taken > 0").groupBy(F.col("doc_id").alias("chosen_id")).agg(F.max("taken").alias("taken_words"))
-    kept = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")))
-    return kept.select(*(documents[name] for name in documents.columns if name != "taken"), F.col("taken_words").alias("taken"))
+    """The documents of the mix, with the words taken from each (repeats counted) in `taken`, in place of a column of that name.
+
+    Other columns stay, whatever their names.
+    """
+    chosen = mix(documents).where("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("taken")).alias("chosen")
+    kept = documents.alias("row").join(chosen, F.col("row.doc_id").eqNullSafe(F.col("chosen.doc_id")))
+    return kept.select(*(F.col(f"row.`{name}`") for name in documents.columns if name != "taken"), "chosen.taken")
 
 
 def targets(sources: DataFrame) -> DataFrame:

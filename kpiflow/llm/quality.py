@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiflow.llm.text import map_rows, utf8
+from kpiflow.llm.text import map_rows, utf8, without
 
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\v\f\r"
@@ -42,7 +42,7 @@ def judge(documents: DataFrame, width: float = 3.0, least_rows: int = 100, sketc
     measure's least width). NULL and empty texts have no words and fail. NULL is a language and
     a source like any other. Other columns are ignored.
     """
-    keyed = measure(documents)
+    keyed = measure(documents).checkpoint()  # a few numbers per document, read for the limits and for the verdicts
     for name, (value, _) in MEASURES.items():
         keyed = keyed.withColumn(name, F.when(F.col("n_words") > 0, F.expr(value)))
     limits = _limits(keyed, width, least_rows, sketch_k)
@@ -57,7 +57,7 @@ def judge(documents: DataFrame, width: float = 3.0, least_rows: int = 100, sketc
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass; rows that repeat a doc_id go if any of them is rejected."""
-    return documents.join(judge(documents).where("not kept").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    return without(documents, judge(documents).where("not kept"))
 
 
 def measure(documents: DataFrame) -> DataFrame:

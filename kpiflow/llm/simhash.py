@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiflow.llm.components import connected
-from kpiflow.llm.text import map_rows, utf8
+from kpiflow.llm.text import map_rows, utf8, without
 
 BITS = 64
 FAN = 8
@@ -50,8 +50,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
 
 def keep_first(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without those that are near-duplicates of one with a smaller doc_id."""
-    later = near_duplicates(documents, shingle_words, max_bits).where("component_id != doc_id").select("doc_id")
-    return documents.join(later, "doc_id", "left_anti").select(documents.columns)
+    later = near_duplicates(documents, shingle_words, max_bits).where("component_id != doc_id")
+    return without(documents, later)
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -29,6 +29,11 @@ def plain(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not among those of `ids`, with all columns as they are."""
+    return documents.alias("row").join(ids.select("doc_id").alias("gone"), F.col("row.doc_id") == F.col("gone.doc_id"), "left_anti")
+
+
 def map_rows(rows: DataFrame, one: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Rows that `one` yields for each input row, given its columns in order."""
     return map_parts(rows, lambda part: (made for row in part for made in one(*row)), schema)

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, line string, fingerprint int, start int, key int, digest string, kept string"
+SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, line string, fingerprint int, start int, key int, digest string, kept string, lines string, of_doc int, lines_removed int, taken_words int, chosen_id int, taken int, removed int, row int, `a.b` int"
 
 
 def words(rng: random.Random, count: int) -> str:
@@ -30,7 +30,7 @@ def texts() -> dict[int, str | None]:
 @pytest.fixture(scope="session")
 def odd_documents(spark, texts):
     """The texts with NULLs in other columns and column names that operators use themselves; one row twice."""
-    rows = [(i, text, None if i % 7 == 0 else "en", None if i % 5 == 0 else f"s{i % 3}", len(text or ""), "1", "x", 1, 2, 3, "d", None) for i, text in texts.items()]
+    rows = [(i, text, None if i % 7 == 0 else "en", None if i % 5 == 0 else f"s{i % 3}", len(text or ""), "1", "x", 1, 2, 3, "d", None, "l", 4, 5, 6, 7, 8, 9, 10, 11) for i, text in texts.items()]
     return spark.createDataFrame([*rows, rows[3]], SCHEMA)
 
 

@@ -127,6 +127,10 @@ def test_alignment_keeps_the_longest_common_order():
 def test_line_dedup_takes_odd_documents(odd_documents, texts):
     found = line_dedup.deduplicate(odd_documents)
     assert found.columns == odd_documents.columns
+    assert {(row.lines, row.of_doc, row.lines_removed, row["a.b"]) for row in found.collect()} == {("l", 4, 5, 11)}
+    cut = line_dedup.remove_shared_blocks(odd_documents.drop("n_chars"))
+    assert {*cut.columns} == {*odd_documents.columns} - {"n_chars"} and cut.where("doc_id = 2 AND lines_removed > 5").count() == 1
+    assert line_dedup.deduplicate(odd_documents.drop("n_chars")).count() == found.count()
     kept = {row.doc_id: row.text for row in found.collect()}
     assert 2 not in kept and kept[1] == texts[1] and kept[5] is None and kept[6] == ""
 

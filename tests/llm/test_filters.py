@@ -144,6 +144,14 @@ def test_mix_reaches_targets_and_repeats_itself(odd_documents, texts):
     assert all(0 <= row.taken <= 3 * row.size and row.size == len(WORD.findall(texts[row.doc_id] or "")) for row in rows)
 
 
+def test_documents_of_the_mix_keep_all_columns(odd_documents):
+    found = mixing.take(odd_documents)
+    assert {*found.columns} == {*odd_documents.columns}
+    taken = {row.doc_id: row.taken for row in mixing.mix(odd_documents).collect() if row.taken}
+    rows = found.collect()
+    assert {row.doc_id: row.taken for row in rows} == taken and {(row.taken_words, row.chosen_id, row["a.b"]) for row in rows} == {(6, 7, 11)}
+
+
 def test_empty_tables_give_empty_results(no_documents, spark):
     assert quality.judge(no_documents).count() == 0 and mixing.take(no_documents).count() == 0
     assert decontamination.leaked(no_documents, spark.createDataFrame([(1, "x")], "item_id bigint, text string")).count() == 0
