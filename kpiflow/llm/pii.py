@@ -6,6 +6,7 @@ phone numbers without a country code. It is trained on a small labelled table of
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterable, Iterator
 from itertools import cycle
@@ -23,18 +24,41 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Words that may belong to personal data: they hold a digit or an at sign.
 WORDS = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 
-#: Made-up forms of personal data, and numbers that are none, put into each context in turn.
-CONTEXTS = ("write to {} today", "{}", "my number is {}, thanks", "from {} and then", "({})", "see {} .", "contact: {}", "the {} of it")
+#: Words before a number that tell what it is.
+CALLS = frozenset("call phone telephone tel fax mobile cell ring dial text sms whatsapp contact reach hotline".split())
+COUNTS = frozenset("order invoice ref reference ticket part item model serial isbn issn no nr number id room page pages section case version code lot batch account article paragraph flight".split())
+
+#: Made-up forms of personal data, and numbers that are none. In both, each 5 stands for any digit (from 2 on where one comes first).
+PHONES = (
+    "+1 (555) 555-5555", "(555) 555-5555", "555-555-5555", "+44 20 5555 5555", "555.555.5555", "0555 555 5555", "1-555-555-5555", "555 555 5555", "030 5555555", "0555/5555555", "05555 555555", "0555 555 555", "089 55 55 55 5",
+)
 FORMS = (
     "<email:ana.diaz@mail.example>", "<email:j_roe7@host.example.org>", "<email:sales@intranet>", "<email:k.lee+news@example.com>",
     "<ip:10.20.30.41>", "<ip:192.0.2.17>", "<ip:203.0.113.255:8080>", "<ip:198.51.100.7/24>",
     "<card:4000 1234 5678 9010>", "<card:4000123456789010>", "<card:5100-2233-4455-6677>", "<card:3400 123456 78901>",
-    "<phone:+1 (555) 555-0142>", "<phone:(555) 555-0142>", "<phone:555-555-0142>", "<phone:+44 20 5555 0142>", "<phone:555.555.0142>", "<phone:0555 555 0142>", "<phone:1-555-555-0142>",
 )
 OTHERS = (
     "1998", "2024-05-06", "06/05/2024", "10:45", "3.14", "12,500", "1,250,000.75", "50%", "v2.3.1", "$19.99", "7", "42", "365", "1/2", "4-5", "3rd", "B12", "2.0", "100 200 300", "1 2 3 4 5",
     "12 34", "10 000 000", "2019 2020 2021", "1990-1995", "#4711", "ISO-9001", "@home", "a@", "x2", "12345678", "978-3-16-148410-0", "1.2.3", "0.5 1.5 2.5", "20:15:30", "90 x 60", "A4", "18th", "24/7",
 )
+#: Numbers in the form of a phone number that are none after one of these words.
+CODES = ("5555-5555-555", "555-555-5555", "555 555 5555", "5555 555 5555", "55-555-555", "555.555.5555", "555/5555555", "555 5555555", "5555555555")
+CONTEXTS = ("write to {} today", "{}", "from {} and then", "({})", "see {} .", "the {} of it")
+PHONE_CONTEXTS = ("call me at {}", "my number is {}, thanks", "fax {}", "Tel. {}", "phone: {}", "ring {} after noon", "mobile {} or", "{}", "contact: {}", "you can reach us on {} .", "text {} now", "write to {} today")
+CODE_CONTEXTS = ("order {}", "invoice {} of May", "part no. {}", "ref {}", "ticket {} is open", "serial number {}", "account {} was", "ISBN {}", "case {}, page", "item {}")
+
+
+def labelled() -> list[tuple[str, list[Span]]]:
+    """The labelled table: every form in several contexts, with other digits each time."""
+    rng, contexts = random.Random(0), cycle(CONTEXTS)
+
+    def drawn(form: str) -> str:
+        return re.sub("5", lambda _: str(rng.randrange(10)), re.sub(r"\b5", lambda _: str(rng.randrange(2, 10)), form))
+
+    texts = [next(contexts).format(form) for form in FORMS + OTHERS for _ in range(5)]
+    texts += [context.format(f"<phone:{drawn(form)}>") for form in PHONES for context in PHONE_CONTEXTS]
+    texts += [context.format(drawn(form)) for form in CODES for context in CODE_CONTEXTS]
+    return [marked(text) for text in texts]
 
 
 def find(documents: DataFrame, examples: Iterable[tuple[str, list[Span]]] | None = None) -> DataFrame:
@@ -78,21 +102,26 @@ def luhn(digits: str) -> bool:
 
 
 def valid(kind: str, found: str) -> bool:
-    """Whether an added span can be what it is tagged as: cards need their check digit."""
-    return kind != "card" or luhn(re.sub(r"\D", "", found) or "1")
+    """Whether an added span can be what it is tagged as: cards need their check digit, phones enough digits."""
+    digits = re.sub(r"[ -]", "", found)
+    if kind == "card":
+        return digits.isdecimal() and digits.isascii() and 14 <= len(digits) <= 19 and luhn(digits)
+    return kind != "phone" or 7 <= sum(map(str.isdigit, found)) <= 15
 
 
 def features(text: str, chain: list[tuple[int, int]]) -> list[tuple[str, ...]]:
-    """Shape features of each word of a chain and its neighbours."""
+    """Shape features of each word of a chain and its neighbours, and what the words before the chain say."""
     shapes = ["<", *(shape(text[start:end].strip("\"'<>[]{},;:!?")) for start, end in chain), ">"]
+    told = [word.strip(".:,;#()").lower() for word in text[max(0, chain[0][0] - 30) : chain[0][0]].split()[-4:]]
+    last = next((name for word in reversed(told) for name, known in (("call", CALLS), ("count", COUNTS)) if word in known), "")
+    # "my number" is that of a phone
+    hint = "call" if last == "count" and told[-3:-1] == ["my", "number"] else last
+    whole = re.sub(r"9+", lambda run: str(min(len(run[0]), 9)), " ".join(shapes[1:4]))
+    total = min(sum(word.count("9") for word in shapes), 16)
     words = []
     for before, own, after in zip(shapes, shapes[1:], shapes[2:]):
         digits, rough = own.count("9"), re.sub(r"9+", "9", own)
-        words.append((f"s:{own}", f"r:{rough}", f"d:{min(digits, 12)}", f"m:{'@' in own}{own.count('.')}{own.count('-')}{'(' in own}", f"p:{before}", f"n:{after}", f"b:{re.sub(r'9+', '9', before)}|{rough}", f"a:{rough}|{re.sub(r'9+', '9', after)}"))
+        words.append((
+            f"s:{own}", f"r:{rough}", f"d:{min(digits, 12)}", f"m:{'@' in own}{own.count('.')}{own.count('-')}{'(' in own}", f"p:{before}", f"n:{after}",
+            f"b:{re.sub(r'9+', '9', before)}|{rough}", f"a:{rough}|{re.sub(r'9+', '9', after)}", f"h:{hint}", f"ht:{hint}{total}", f"t:{total}", f"w:{whole}", f"hr:{hint}|{rough}"))
     return words
-
-
-def labelled() -> list[tuple[str, list[Span]]]:
-    """The labelled table: every form in several contexts."""
-    contexts = cycle(CONTEXTS)
-    return [marked(next(contexts).format(form)) for form in FORMS + OTHERS for _ in range(5)]
