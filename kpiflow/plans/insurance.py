@@ -30,6 +30,7 @@ DEFAULT_RUN_DATE = "2024-01-01"
 
 FACT_DDL = ", ".join([f"`{c}` string" for c in S.FACT_COLUMNS] + ["policy_type_id int", "policy_lvl_id int", "state_id int"])
 SNAPSHOT_DDL = ", ".join([f"`{c}` string" for c in S.FACT_COLUMNS + S.LABEL_COLUMNS] + ["load_date date"])
+HISTORY_DDL = ", ".join([f"`{c}` string" for c in POLICY_COLUMNS] + ["valid_from date", "valid_to date", "is_current boolean", "load_date date"])
 METRICS_DDL = ", ".join(
     f"`{c}` {t}"
     for c, t in [
@@ -243,23 +244,32 @@ def policy_customer_history(
     out = out or output_path(spark, root, "tables", "policy_customer_history")
     for table, date in (("policies", first_date), ("policies_next", next_date)):
         load_customer_history(P.customer_dim(read_raw(spark, root, table), POLICY_COLUMNS), date, out)
-    return files.read_parquet(spark, join_path(out, f"load_date={next_date}"))
+    return read_customer_history(spark, out, next_date)
 
 
 def load_customer_history(records: DataFrame, date: str, out: str) -> None:
     """Merge a delivery (one record per customer) into the history stored under ``out``.
 
-    Each delivery writes the whole history as of its date to a partition of its own, from that of the
-    delivery before. So loading a file again, or after a stop, gives the same history.
+    Each delivery has a partition of its own with the versions that it ended and those current after it, made from
+    the current ones of the delivery before. Versions that ended earlier are neither read nor written. Loading a
+    file again, or after a stop, gives the same history.
     """
-    spark, before = records.sparkSession, None
+    spark, before, records = records.sparkSession, None, records.select(*POLICY_COLUMNS)
     if files.path_exists(spark, out):
-        before = spark.read.parquet(out).where(F.col("load_date") < F.lit(date)).agg(F.max("load_date")).first()[0]
+        before = files.read_parquet(spark, out, HISTORY_DDL).where(F.col("load_date") < F.lit(date)).agg(F.max("load_date")).first()[0]
     if before is None:
-        history = P.new_versions(records, date)
+        versions = P.new_versions(records, date)
     else:
-        history = P.next_versions(files.read_parquet(spark, join_path(out, f"load_date={before}")), records, date, POLICY_COLUMNS)
-    files.write_parquet(history, join_path(out, f"load_date={date}"))
+        current = files.read_parquet(spark, out, HISTORY_DDL).where(F.col("is_current") & (F.col("load_date") == F.lit(before)))
+        versions = P.next_versions(current.drop("load_date"), records, date, POLICY_COLUMNS)
+    files.write_parquet(versions, join_path(out, f"load_date={date}"), ("is_current",), dynamic=False)
+
+
+def read_customer_history(spark: SparkSession, out: str, date: str) -> DataFrame:
+    """All versions as of the delivery loaded on ``date``: the current ones and all that had ended by then."""
+    stored, loaded = files.read_parquet(spark, out, HISTORY_DDL), F.lit(date).cast("date")
+    known = (F.col("load_date") == loaded) | (~F.col("is_current") & (F.col("load_date") < loaded))
+    return stored.where(known).select(*POLICY_COLUMNS, "valid_from", "valid_to", "is_current")
 
 
 def policy_retention_report(spark: SparkSession, root: str) -> DataFrame:

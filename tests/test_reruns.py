@@ -164,6 +164,23 @@ def test_quarantine_passes_the_other_lines_on(spark, out_dir, hierarchy):
     assert passed.columns == lines.columns and passed.collect() == lines.where("line_id = 1").collect()
 
 
+def test_ended_versions_are_stored_once_over_many_deliveries(spark, out_dir):
+    dates = ["2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01"]
+
+    def load(i: int) -> None:
+        records = [policy(customer="same"), policy(customer="moves", education=str(i))] + [policy(customer="first")] * (i == 0)
+        ins.load_customer_history(spark.createDataFrame(records, POLICIES), dates[i], f"{out_dir}/history")
+
+    for i in (0, 1, 1, 2, 3):
+        load(i)
+    found = ins.read_customer_history(spark, f"{out_dir}/history", dates[3]).collect()
+    days = [dt.date.fromisoformat(date) for date in dates]
+    assert sorted((r.customer, r.valid_from, r.valid_to or dt.date.max) for r in found) == [
+        ("first", days[0], days[1]), *(("moves", start, end) for start, end in zip(days, [*days[1:], dt.date.max])), ("same", days[0], dt.date.max)]
+    assert spark.read.parquet(f"{out_dir}/history").where("is_current = 'false'").count() == 4
+    assert ins.read_customer_history(spark, f"{out_dir}/history", dates[1]).count() == 4
+
+
 def test_history_keeps_every_version_and_reloads_change_nothing(spark, out_dir):
     first = [policy(customer=c, education=e) for c, e in (("same", None), ("changed", "a"), ("left", "b"))]
     following = [policy(customer=c, education=e) for c, e in (("same", None), ("changed", ""), ("new", "c"))]
