@@ -35,13 +35,13 @@ log = logging.getLogger(__name__)
 # Date stamped as the run date when a job is not given one (last_updated_date is the day before).
 DEFAULT_RUN_DATE = "2024-01-01"
 
-MONTHLY_KPI_DDL = ", ".join(
-    f"{c} {t}"
-    for c, t in zip(
-        MONTHLY_KPI_COLUMNS,
-        ["string"] * 8 + ["bigint", "bigint", "double", "bigint", "bigint"] + ["double"] * 10 + ["bigint", "date", "int", "int"],
-    )
-)
+# Types of the monthly table's columns; the others are text.
+MONTHLY_KPI_TYPES = {
+    **dict.fromkeys(["impressions", "clicks", "conversions", "completed", "conversions_3m"], "bigint"),
+    **dict.fromkeys(["spend", "CTR", "CPC", "CPA", "ROI", "CPM", "completion_rate", "CTR_3m", "CPA_3m", "ROI_3m", "spend_3m"], "double"),
+    "last_updated_date": "date", "year": "int", "month": "int",
+}
+MONTHLY_KPI_DDL = ", ".join(f"{c} {MONTHLY_KPI_TYPES.get(c, 'string')}" for c in MONTHLY_KPI_COLUMNS)
 
 
 # ---------------------------------------------------------------- building blocks

@@ -31,23 +31,12 @@ DEFAULT_RUN_DATE = "2024-01-01"
 FACT_DDL = ", ".join([f"`{c}` string" for c in S.FACT_COLUMNS] + ["policy_type_id int", "policy_lvl_id int", "state_id int"])
 SNAPSHOT_DDL = ", ".join([f"`{c}` string" for c in S.FACT_COLUMNS + S.LABEL_COLUMNS] + ["load_date date"])
 HISTORY_DDL = ", ".join([f"`{c}` string" for c in POLICY_COLUMNS] + ["valid_from date", "valid_to date", "is_current boolean", "load_date date"])
-METRICS_DDL = ", ".join(
-    f"`{c}` {t}"
-    for c, t in [
-        *[(c, "string") for c in P.METRIC_COLUMNS[:4]],
-        ("effective_to_date", "date"),
-        *[(c, "string") for c in P.METRIC_COLUMNS[5:16]],
-        ("total_claim_amount", "double"),
-        *[(c, "string") for c in P.METRIC_COLUMNS[17:22]],
-        ("customer_lifetime_value", "double"),
-        ("income_by_month", "double"),
-        ("premium_income_ratio", "double"),
-        ("complaint_rate", "double"),
-        ("clv_categorical", "string"),
-        ("clv_categorical_percent", "double"),
-        ("load_date", "date"),
-    ]
-)
+# Types of the metrics table's columns; the others are text.
+METRICS_TYPES = {
+    **dict.fromkeys(["total_claim_amount", "customer_lifetime_value", "income_by_month", "premium_income_ratio", "complaint_rate", "clv_categorical_percent"], "double"),
+    "effective_to_date": "date", "load_date": "date",
+}
+METRICS_DDL = ", ".join(f"`{c}` {METRICS_TYPES.get(c, 'string')}" for c in P.METRIC_COLUMNS)
 
 
 def _write_partition_counted(df: DataFrame, out: str, run_date: str) -> int:
