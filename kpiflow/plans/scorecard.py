@@ -10,7 +10,7 @@ from kpiflow.functions.numbers import money, ratio
 from kpiflow.operators.joins import small_dimension
 from kpiflow.plans.advertising import current_lines, publish_monthly
 from kpiflow.session import output_path
-from kpiflow.sources import catalog, files
+from kpiflow.sources import catalog
 from kpiflow.sources.tables import read_hierarchy, read_raw
 
 SCORECARD_DDL = (
