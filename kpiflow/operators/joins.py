@@ -11,6 +11,8 @@ skewed keys (an always-on ad holding a large share of the lines) over several ta
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,3 +52,10 @@ def measured_bytes(dim: DataFrame) -> int:
 def small_dimension(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``dim`` with a broadcast hint when its measured size is at most ``max_bytes``."""
     return F.broadcast(dim) if measured_bytes(dim) <= max_bytes else dim
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``left`` joined to ``right`` on ``keys`` where NULL equals NULL; the keys stay once."""
+    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    on = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys]
+    return left.join(renamed, on, how).drop(*[f"_right_{key}" for key in keys])

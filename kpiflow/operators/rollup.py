@@ -15,6 +15,8 @@ from kpiflow.sources.schemas import MONTHLY_KEYS, MONTHLY_KPI_COLUMNS, SEGMENT_K
 
 # Default ROI factor: conversions per hundred units of spend.
 ROI_FACTOR = 100
+# Rows of the segment before each row that the rolling KPIs take in.
+PRECEDING_ROWS = 2
 
 
 def valid_metrics(df: DataFrame) -> Column:
@@ -79,7 +81,7 @@ def ratio_kpis(df: DataFrame, roi_factor: float = ROI_FACTOR, cpm_divide_first:
     )
 
 
-def rolling_kpis(df: DataFrame, preceding: int = 2, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def rolling_kpis(df: DataFrame, preceding: int = PRECEDING_ROWS, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """CTR_3m, CPA_3m, ROI_3m (means rounded to 4), spend_3m (sum rounded to 2) and
     conversions_3m over the row and the ``preceding`` rows before it in its segment.
 
@@ -146,6 +148,9 @@ def finish_monthly_kpis(
     """Ratio and rolling KPIs over an already summed monthly table."""
     with_ratios = ratio_kpis(rolled, roi_factor, cpm_divide_first)
     rolled_kpis = rolling_kpis(with_ratios, block_rows=block_rows)
-    return rolled_kpis.withColumn(
-        "last_updated_date", F.date_sub(F.lit(str(run_date)).cast("date"), 1)
-    ).select(*MONTHLY_KPI_COLUMNS)
+    return rolled_kpis.withColumn("last_updated_date", freshness_date(run_date)).select(*MONTHLY_KPI_COLUMNS)
+
+
+def freshness_date(run_date: dt.date | str) -> Column:
+    """The last day that a run on ``run_date`` covers."""
+    return F.date_sub(F.lit(str(run_date)).cast("date"), 1)

@@ -16,21 +16,24 @@ some partitions replaced before others. Everything is plain Parquet on any share
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiflow.functions.dates import month_index
 from kpiflow.operators import hierarchy as H
 from kpiflow.operators import rollup as U
-from kpiflow.operators.joins import small_dimension
+from kpiflow.operators.joins import join_null_safe, small_dimension
 from kpiflow.operators.lines import current_versions, merge_versions
 from kpiflow.plans.advertising import read_monthly
 from kpiflow.session import join_path
 from kpiflow.sources import files
 from kpiflow.sources.files import path_exists
-from kpiflow.sources.schemas import AD_DAILY_METRICS, MONTHLY_KEYS, ddl
+from kpiflow.sources.schemas import AD_DAILY_METRICS, MONTHLY_KEYS, SEGMENT_KEYS, SEGMENT_ORDER, ddl
 
 MONTH = ["year", "month"]
+ROW_KEYS = [*MONTHLY_KEYS, *MONTH]
 SUM_COLUMNS = ["impressions", "clicks", "spend", "conversions", "completed"]
 LINE_COLUMNS = [f.name for f in AD_DAILY_METRICS.fields]
 # The current-lines table is partitioned by delivery day; the partition column is the line's date.
@@ -38,9 +41,14 @@ LINES_DDL = ddl(AD_DAILY_METRICS)
 
 
 def touched_months(rows: DataFrame) -> list[tuple[int, int]]:
-    """The (year, month) delivery months of ``rows`` - at most one per calendar month."""
-    ym = rows.select(F.year("date").alias("year"), F.month("date").alias("month")).distinct()
-    return sorted((r.year, r.month) for r in ym.collect())
+    """The (year, month) delivery months of ``rows``."""
+    return _months(rows.select(F.year("date").alias("year"), F.month("date").alias("month")))
+
+
+def _months(*parts: DataFrame) -> list[tuple[int, int]]:
+    """The distinct months in the columns year and month of all ``parts`` - at most one per calendar month."""
+    months = reduce(DataFrame.union, [rows.select(*MONTH).distinct() for rows in parts]).distinct()
+    return sorted((r.year, r.month) for r in months.collect())
 
 
 def touched_days(rows: DataFrame) -> list:
@@ -158,8 +166,8 @@ def refresh_monthly_kpis(
        share its instant); their delivery months are the touched months;
     2. the touched months are re-aggregated from the feed's lines of those months only, as a line
        keeps its date; the other months' sums come from the published table;
-    3. ratio and rolling KPIs are recomputed over the monthly rows (a change can move the
-       three-row frames of later months in the same segment);
+    3. ratio and rolling KPIs are recomputed for rows whose sums changed and for the two rows behind
+       them in the same segment, whose frames hold them;
     4. only months whose rows differ from the published ones are rewritten (a month left
        without rows is emptied);
     5. the new extraction point is recorded last, so a stop before it replays the same work.
@@ -210,19 +218,54 @@ def refresh_monthly_from_lines_table(
 def _republish_months(
     spark: SparkSession, recomputed: DataFrame, months: list[tuple[int, int]], published: str, run_date: dt.date | str
 ) -> list[tuple[int, int]]:
-    """Combine recomputed sums of ``months`` with the published sums of the other months,
-    recompute ratio and rolling KPIs, and rewrite only the months whose rows changed."""
+    """Bring the published table in line with the recomputed sums of ``months``; return the months rewritten.
+
+    Ratio and rolling KPIs are computed again only where sums differ from the published ones, and for the rows
+    behind them whose frames reach back that far. All other rows are copied, and only within months that
+    change. Each row states the run's date, so the first refresh of another date copies every month.
+    """
     files.finish_replacement(spark, published, MONTH)
     current = read_published(spark, published)
-    kept_sums = current.where(~_in_months(months)).select(*MONTHLY_KEYS, *MONTH, *SUM_COLUMNS)
-    rollup = kept_sums.unionByName(recomputed.select(*MONTHLY_KEYS, *MONTH, *SUM_COLUMNS))
-    refreshed = U.finish_monthly_kpis(rollup, run_date).checkpoint(eager=True)
-    changed = changed_months(refreshed, current)
+    sums = current.select(*ROW_KEYS, *SUM_COLUMNS)
+    now, before = recomputed.select(*sums.columns).checkpoint(), sums.where(_in_months(months))
+    differing = now.exceptAll(before).unionByName(before.exceptAll(now)).select(*ROW_KEYS).distinct().checkpoint()
+
+    frames = rows_in_reach(sums.where(~_in_months(months)).unionByName(now), differing)
+    kpis = U.finish_monthly_kpis(frames.drop("context"), run_date)
+    fresh = join_null_safe(kpis, frames.where("context").select(*ROW_KEYS), ROW_KEYS, "left_anti").checkpoint()
+
+    old = join_null_safe(current.where(_in_months(_months(fresh))), fresh.select(*ROW_KEYS), ROW_KEYS, "left_semi")
+    outdated = current.where(~F.col("last_updated_date").eqNullSafe(U.freshness_date(run_date)))
+    changed = _months(differing, fresh.exceptAll(old), outdated)
     if changed:
-        files.replace_partitions(refreshed.where(_in_months(changed)), published, MONTH, changed)
+        replaced = differing.union(fresh.select(*ROW_KEYS)).distinct()
+        kept = join_null_safe(current.where(_in_months(changed)), replaced, ROW_KEYS, "left_anti")
+        kept = kept.withColumn("last_updated_date", U.freshness_date(run_date))
+        files.replace_partitions(kept.unionByName(fresh.where(_in_months(changed))), published, MONTH, changed)
     return changed
 
 
+def rows_in_reach(rollup: DataFrame, differing: DataFrame) -> DataFrame:
+    """The rows of ``rollup`` needed to renew the rolling KPIs after the rows ``differing`` came, changed or went.
+
+    Per segment these are the months from the first to the last difference, the rows next behind them, whose
+    frames reach back into them, and the rows next before them, marked ``context``, which only fill frames.
+    """
+    index = month_index("year", "month")
+    spans = differing.groupBy(*SEGMENT_KEYS).agg(F.min(index).alias("first"), F.max(index).alias("last"))
+    rows = join_null_safe(rollup, small_dimension(spans), SEGMENT_KEYS)
+    side = F.when(index < F.col("first"), -1).when(index > F.col("last"), 1).otherwise(0)
+    rows = rows.withColumn("side", side).drop("first", "last")
+    segment = Window.partitionBy(*SEGMENT_KEYS)
+    nearest = {-1: segment.orderBy(*[F.col(c).desc_nulls_last() for c in SEGMENT_ORDER]), 1: segment.orderBy(*[F.col(c).asc_nulls_first() for c in SEGMENT_ORDER])}
+    found = rows.where("side = 0")
+    for at, window in nearest.items():
+        # Each task passes on only its own nearest rows, so that a large segment isn't gathered in one.
+        ranked = rows.where(F.col("side") == at).withColumn("nth", F.row_number().over(window))
+        found = found.unionByName(ranked.where(F.col("nth") <= U.PRECEDING_ROWS).drop("nth"))
+    return found.withColumn("context", F.col("side") == -1).drop("side").checkpoint()
+
+
 def _date_in_months(months: list[tuple[int, int]]) -> F.Column:
     keys = [y * 100 + m for y, m in months]
     return (F.year("date") * 100 + F.month("date")).isin(keys)
@@ -230,12 +273,3 @@ def _date_in_months(months: list[tuple[int, int]]) -> F.Column:
 
 def read_published(spark: SparkSession, published: str) -> DataFrame:
     return read_monthly(spark, published)
-
-
-def changed_months(new: DataFrame, old: DataFrame) -> list[tuple[int, int]]:
-    """Months whose multiset of rows differs between ``new`` and ``old``."""
-    cols = new.columns
-    a = new.select(*cols).exceptAll(old.select(*cols))
-    b = old.select(*cols).exceptAll(new.select(*cols))
-    diff = a.unionByName(b).select(*MONTH).distinct()
-    return sorted((r.year, r.month) for r in diff.collect())
