@@ -77,6 +77,19 @@ def test_values_may_coincide_and_a_conflict_costs_only_its_windows(spark):
     assert found.keys() == {(1, 1), (2, 2)} and found[1, 1] == (1.0, 2) and 0.5 < found[2, 2][0] < 1 and found[2, 2][1] == 0
 
 
+def test_spelt_numbers_and_names_of_several_words_are_replaced_as_one():
+    items = [(1, "A farmer sells three apples in the morning and four more after lunch, how many apples did he sell"),
+             (2, "Every day the old baker Jean Claude Martin brings fresh bread to the school and walks home along the river"),
+             (3, "Where does Alice live")]
+    match = decontamination._matcher(items, 8, 0.5)
+    asked = items[0][1].replace("three", "seven").replace("four", "nine")
+    assert [*match(1, asked)] == [(1, 1, 1.0, 2)]
+    assert [*match(2, asked.replace("seven", "twenty-one").replace("nine", "12"))] == [(2, 1, 1.0, 2)]
+    assert [*match(3, items[1][1].replace("Jean Claude Martin", "Olga"))] == [(3, 2, 1.0, 1)]
+    assert [*match(4, "The next Question Where does Alice live")] == [(4, 3, 1.0, 0)]
+    assert [*match(5, "three four"), *match(6, "One"), *match(7, ". ! ?"), *match(8, "")] == []
+
+
 def test_benchmark_blocks_give_the_same_result(odd_documents, texts, spark):
     benchmark = spark.createDataFrame([(i, texts[i][:200]) for i in range(10, 30)], "item_id bigint, text string")
     whole = {(row.doc_id, row.item_id) for row in decontamination.leaked(odd_documents, benchmark).collect()}
