@@ -26,12 +26,34 @@ class Field:
     moves: np.ndarray
 
     def decode(self, chains: list[list[tuple[str, ...]]]) -> list[list[str]]:
-        """The most probable tags of each chain; unknown features count nothing."""
-        found: list[list[str]] = [[] for _ in chains]
-        for members, ids in _by_length(chains, self.features):
-            for chain, path in zip(members, viterbi(self.weights[ids].sum(axis=2), self.moves).tolist()):
-                found[chain] = [self.tags[tag] for tag in path]
-        return found
+        """The most probable tags of each chain; unknown features count nothing.
+
+        Most tokens have a tag that wins whatever their neighbours take. It is set first, and only the
+        stretches between such tokens are searched, which gives the same tags as a search of whole chains.
+        """
+        kinds: dict[tuple[str, ...], int] = {}
+        which = np.array([kinds.setdefault(token, len(kinds)) for chain in chains for token in chain], np.int64)
+        if not kinds:
+            return [[] for _ in chains]
+        ids = np.array([[self.features.get(name, 0) for name in token] for token in kinds])
+        scores = sum(self.weights[column] for column in ids.T)
+        best = scores.argmax(axis=1)
+        settled = (scores.max(axis=1)[:, None] - scores > self.sway()[best]).all(axis=1)
+        ends = np.cumsum([len(chain) for chain in chains])
+        tags = best[which]
+        for places, before, after in _stretches(np.flatnonzero(~settled[which]), ends):
+            part = scores[which[places]]
+            part[before, 0] += self.moves[tags[places[before, 0] - 1]]
+            part[after, -1] += self.moves[:, tags[places[after, -1] + 1]].T
+            tags[places] = viterbi(part, self.moves)
+        names = np.array(self.tags, object)[tags].tolist()
+        return [names[end - len(chain) : end] for chain, end in zip(chains, ends.tolist())]
+
+    def sway(self) -> np.ndarray:
+        """For each tag and each other one, the most that neighbours can add to the other's lead; below zero for the tag itself."""
+        before = (self.moves[:, None, :] - self.moves[:, :, None]).max(axis=0)
+        after = (self.moves[None, :, :] - self.moves[:, None, :]).max(axis=2)
+        return np.maximum(before, 0) + np.maximum(after, 0) - np.eye(len(self.tags))
 
 
 def fit(chains: list[list[tuple[str, ...]]], tagged: list[list[str]], steps: int = 150, rate: float = 0.3, decay: float = 0.01) -> Field:
@@ -97,3 +119,17 @@ def _by_length(chains: list[list[tuple[str, ...]]], features: dict[str, int]) ->
         for start in range(0, len(members) if length else 0, step):
             part = members[start : start + step]
             yield part, np.array([[[features.get(name, 0) for name in token] for token in chains[chain]] for chain in part])
+
+
+def _stretches(places: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Neighbouring places within a chain, as one row per stretch of a length, and which rows have a token before and after them."""
+    chain = np.searchsorted(ends, places, side="right")
+    cuts = np.flatnonzero(np.diff(places, prepend=-2) + np.diff(chain, prepend=0) != 1)
+    sizes = np.diff(cuts, append=len(places))
+    for size in np.unique(sizes):
+        members = cuts[sizes == size]
+        step = max(1, SLICE // size)
+        for start in range(0, len(members), step):
+            rows = members[start : start + step]
+            found, own = places[rows][:, None] + np.arange(size), chain[rows]
+            yield found, found[:, 0] > np.where(own > 0, ends[own - 1], 0), found[:, -1] + 1 < ends[own]

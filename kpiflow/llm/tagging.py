@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain as chained
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +15,15 @@ from kpiflow.llm.text import map_parts, plain
 Span = tuple[str, int, int]
 #: Marks around a word that don't belong to a span.
 OPENING, CLOSING = "\"'`<[{(,;:", "\"'`>]}),;:.!?"
+#: The words that get a tag: all of them.
+WORDS = re.compile(r"\S+")
 
 
 def scan(documents: DataFrame, patterns: Callable[[str], list[Span]], words: re.Pattern, features: Callable, field: crf.Field, counted: tuple[str, ...], more_kinds: tuple[str, ...] = (), valid: Callable[[str, str], bool] = lambda kind, found: True) -> DataFrame:
     """(doc_id, one count per kind in `counted`, base_sha256, spans) of every whole text.
 
-    Only words that `words` finds can belong to an added span; neighbouring ones form a chain. Added
-    spans never overlap those of the patterns, and `valid` decides on each by its kind and text.
+    The field tags each word that `words` finds. Added spans never overlap those of the patterns, and
+    `valid` decides on each by its kind and text.
     """
 
     def place(span: Span) -> tuple[int, int]:
@@ -47,20 +50,17 @@ def joined(spans: Iterable[Span]) -> str:
 
 
 def word_chains(text: str, words: re.Pattern) -> list[list[tuple[int, int]]]:
-    """Start and end of the words found, in chains without other words between them."""
-    chains: list[list[tuple[int, int]]] = []
-    for match in words.finditer(text):
-        if chains and text[chains[-1][-1][1] : match.start()].isspace():
-            chains[-1].append(match.span())
-        else:
-            chains.append([match.span()])
-    return chains
+    """Start and end of all words of the text, as one chain; none for a text without words."""
+    chain = [match.span() for match in words.finditer(text)]
+    return [chain] if chain else []
 
 
 def tagged_spans(text: str, chain: list[tuple[int, int]], path: list[str]) -> Iterator[Span]:
     """Spans of tags like B-kind, I-kind and O, without the marks around them."""
     open_span = None
-    for (start, end), tag in [*zip(chain, path), ((0, 0), "O")]:
+    for (start, end), tag in chained(zip(chain, path), [((0, 0), "O")]):
+        if tag == "O" and not open_span:
+            continue
         if open_span and tag != f"I-{open_span[0]}":
             kind, first, last = open_span
             inside = text[first:last]

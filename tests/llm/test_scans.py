@@ -142,3 +142,21 @@ def test_shards_stay_small_however_page_ids_are_spread(spark, tmp_path):
     records = [row.records for row in archives.collect()]
     assert sum(records) == len(ids) and len(records) > 8 and max(records) < 80
     assert sorted(map(str, (row.page_id for row in warc.read(archives).collect()))) == sorted(map(str, ids))
+
+
+@pytest.mark.parametrize("operator, text, expected", [
+    (secrets, "login qzxkvbnmrtyw now", "secret:6:18"), (secrets, "bearer QZXKVBNMRTYWQPL", "secret:7:22"), (secrets, "login information, password requirements", ""),
+    (pii, "call 030 - 1234567 now", "phone:5:18"), (pii, "write to ana.diaz (at) mail.example please", "email:9:35"), (pii, "pages 10 - 20 of it", "")])
+def test_words_of_letters_or_marks_only_are_tagged_too(operator, text, expected):
+    assert sum(map(len, word_chains(text, operator.WORDS))) == len(text.split())
+    assert joined(added(operator, learn(operator.labelled(), operator.WORDS, operator.features), text)) == expected
+
+
+def test_decoding_equals_a_search_of_whole_chains():
+    rng = np.random.default_rng(7)
+    for spread in (0.5, 3, 10):
+        field = crf.Field(["B", "I", "O"], {str(i): i + 1 for i in range(9)}, np.vstack([np.zeros(3), rng.normal(size=(9, 3)) * spread]), rng.normal(size=(3, 3)))
+        chains = [[(str(token),) for token in rng.integers(0, 10, size)] for size in (0, 1, 7, 0, 40, 40, 3, 0)]
+        for chain, tags in zip(chains, field.decode(chains), strict=True):
+            scores = np.array([[field.weights[field.features.get(token[0], 0)] for token in chain]])
+            assert tags == ([field.tags[tag] for tag in crf.viterbi(scores, field.moves)[0]] if chain else [])
