@@ -21,6 +21,13 @@ def test_text_tables_keep_null_apart_from_every_text(spark, out_dir):
         files.write_csv(spark.range(1), f"{out_dir}/one")
 
 
+def test_large_parts_are_cut_into_files(spark, out_dir):
+    rows = 500_000
+    files.write_csv(spark.range(0, rows, 1, 1).selectExpr("id", "id AS other"), f"{out_dir}/t")
+    found = files.read_csv(spark, f"{out_dir}/t", "id bigint, other bigint")
+    assert len(found.inputFiles()) == 3 and found.selectExpr("count(*)", "sum(id)").first()[:] == (rows, rows * (rows - 1) // 2)
+
+
 def test_text_columns_of_digits_and_marks_keep_every_character(spark, out_dir):
     line = (7, dt.date(2023, 1, 5), 1, "007", None, 10, 2, 3, 1, 4, 3, 2, 1, 0.125, dt.datetime(2023, 1, 6))
     tables = {
