@@ -18,6 +18,8 @@ counting lines, and the result never depends on how the feed was cut into batche
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,11 +29,13 @@ from kpiflow.operators import hierarchy as H
 from kpiflow.operators import rollup as U
 from kpiflow.operators.joins import small_dimension
 from kpiflow.operators.lines import current_versions
-from kpiflow.plans.incremental import LINE_COLUMNS, LINES_DDL, MONTH, months_of_days, path_exists, touched_days
+from kpiflow.plans.incremental import LINE_COLUMNS, LINES_DDL, MONTH, months_of_days, path_exists
 from kpiflow.session import join_path
 from kpiflow.sources import files
 from kpiflow.sources.schemas import AD_DAILY_METRICS, MONTHLY_KEYS
 
+# Lines that one task sorts and writes to the log, at most about this many.
+TASK_LINES = 500_000
 ROLLUP_COLUMNS = [*MONTHLY_KEYS, "year", "month", "impressions", "clicks", "spend", "conversions", "completed"]
 ROLLUP_DDL = ", ".join(
     [f"{c} string" for c in MONTHLY_KEYS]
@@ -65,12 +69,13 @@ DAY_SUMS_DDL = ", ".join(
 
 def append_versions(spark: SparkSession, batch: DataFrame, log: str) -> list:
     """Add the batch's line versions to the log; returns the delivery days they touch."""
-    days = touched_days(batch)
-    if days:
+    lines = {r["date"]: r["count"] for r in batch.groupBy("date").count().collect()}
+    if lines:
         files.finish_replacement(spark, log, MONTH)  # of a compaction that was stopped
         versions = U.with_year_month(batch.select(*LINE_COLUMNS))
-        files.write_parquet(versions, log, MONTH, mode="append", sort_by=["date"])
-    return days
+        tasks = math.ceil(sum(lines.values()) / TASK_LINES)
+        files.write_parquet(versions, log, MONTH, mode="append", sort_by=["date"], tasks=tasks)
+    return sorted(lines)
 
 
 def _read_log(spark: SparkSession, log: str, months: list[tuple[int, int]]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from kpiflow.operators import hierarchy as H
 from kpiflow.operators import rollup as U
 from kpiflow.operators.lines import current_versions
+from kpiflow.sources.schemas import AD_DAILY_METRICS
 from kpiflow.sources.tables import read_hierarchy, read_lines
 from kpiflow.streaming import line_feed as LF
 
@@ -45,6 +47,17 @@ def test_platform_daily_independent_of_batch_cut(spark, data_dir, tmp_path):
     assert results[0] == results[1] and results[0]
 
 
+def test_tasks_share_the_lines_of_one_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LF, "TASK_LINES", 100)
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in AD_DAILY_METRICS if f.name not in ("line_id", "date")]
+    # made-up lines, half of them copies of one
+    lines = spark.range(1000).select(F.greatest("id", F.lit(500)).alias("line_id"), F.lit("2023-05-01").cast("date").alias("date"), *columns)
+    log = str(tmp_path / "log")
+    assert LF.append_versions(spark, lines, log) == [dt.date(2023, 5, 1)]
+    sizes = [r["count"] for r in spark.read.parquet(log).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 200
+
+
 def test_compacted_log_holds_each_line_once(spark, data_dir, tmp_path):
     lines = read_lines(spark, os.path.join(data_dir, "odd"))
     log = str(tmp_path / "log")
