@@ -34,7 +34,7 @@ from kpiflow.session import join_path
 from kpiflow.sources import files
 from kpiflow.sources.schemas import AD_DAILY_METRICS, MONTHLY_KEYS
 
-# Lines that one task sorts and writes to the log, at most about this many.
+# Lines that one task sorts, sums or writes to the log, at most about this many.
 TASK_LINES = 500_000
 ROLLUP_COLUMNS = [*MONTHLY_KEYS, "year", "month", "impressions", "clicks", "spend", "conversions", "completed"]
 ROLLUP_DDL = ", ".join(
@@ -67,14 +67,17 @@ DAY_SUMS_DDL = ", ".join(
 )
 
 
+def _tasks(lines: int, at_least: int = 1) -> int:
+    return max(at_least, math.ceil(lines / TASK_LINES))
+
+
 def append_versions(spark: SparkSession, batch: DataFrame, log: str) -> list:
     """Add the batch's line versions to the log; returns the delivery days they touch."""
     lines = {r["date"]: r["count"] for r in batch.groupBy("date").count().collect()}
     if lines:
         files.finish_replacement(spark, log, MONTH)  # of a compaction that was stopped
         versions = U.with_year_month(batch.select(*LINE_COLUMNS))
-        tasks = math.ceil(sum(lines.values()) / TASK_LINES)
-        files.write_parquet(versions, log, MONTH, mode="append", sort_by=["date"], tasks=tasks)
+        files.write_parquet(versions, log, MONTH, mode="append", sort_by=["date"], tasks=_tasks(sum(lines.values())))
     return sorted(lines)
 
 
@@ -83,10 +86,23 @@ def _read_log(spark: SparkSession, log: str, months: list[tuple[int, int]]) -> D
     return stored.where((F.col("year") * 100 + F.col("month")).isin([y * 100 + m for y, m in months]))
 
 
-def current_on_days(spark: SparkSession, log: str, days: list) -> DataFrame:
-    """The current version of each line delivered on ``days``. Reads only their months' folders."""
-    versions = _read_log(spark, log, months_of_days(days)).where(F.col("date").isin(days))
-    return current_versions(versions.select(*LINE_COLUMNS))
+def _versions_on_days(spark: SparkSession, log: str, days: list) -> DataFrame:
+    return _read_log(spark, log, months_of_days(days)).where(F.col("date").isin(days)).select(*LINE_COLUMNS)
+
+
+def _tasks_for_days(spark: SparkSession, log: str, days: list) -> int:
+    """How many tasks share the versions of ``days``: one per core, more when these would hold too many lines."""
+    return _tasks(_versions_on_days(spark, log, days).count(), spark.sparkContext.defaultParallelism)
+
+
+def current_on_days(spark: SparkSession, log: str, days: list, tasks: int | None = None) -> DataFrame:
+    """The current version of each line delivered on ``days``. Reads only their months' folders.
+
+    The versions are dealt by line to ``tasks`` tasks before any are sorted, by default to as many as their number
+    asks for. So a task's memory follows neither the size of the log nor the session's number of shuffle partitions.
+    """
+    tasks = tasks or _tasks_for_days(spark, log, days)
+    return current_versions(_versions_on_days(spark, log, days).repartition(tasks, "line_id"))
 
 
 def compact_versions(spark: SparkSession, log: str, months: list[tuple[int, int]]) -> None:
@@ -121,8 +137,12 @@ def monthly_rollup_batch(
     days = append_versions(spark, batch, state)
     if not days:
         return
-    valid = U.keep_valid(H.daily_table(current_on_days(spark, state, days), hierarchy))
-    fresh = valid.groupBy(*MONTHLY_KEYS, F.col("date").cast("date").alias("date")).agg(
+    tasks = _tasks_for_days(spark, state, days)
+    current = current_on_days(spark, state, days, tasks)
+    valid = U.keep_valid(H.daily_table(current, hierarchy)).withColumn("date", F.col("date").cast("date"))
+    # Most ads have few lines a day, so summing before the shuffle would fill memory and save little.
+    dealt = valid.repartition(tasks, *MONTHLY_KEYS, "date")
+    fresh = dealt.groupBy(*MONTHLY_KEYS, "date").agg(
         *[F.sum(F.col(m).cast("bigint")).alias(m) for m in ("impressions", "clicks")],
         F.sum(F.col("spend").try_cast(MONEY)).alias("spend"),
         *[F.sum(F.col(m).cast("bigint")).alias(m) for m in ("conversions", "completed")],

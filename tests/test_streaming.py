@@ -58,6 +58,17 @@ def test_tasks_share_the_lines_of_one_day(spark, tmp_path, monkeypatch):
     assert sum(sizes) == 1000 and max(sizes) <= 200
 
 
+def test_tasks_share_the_lines_that_are_sorted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LF, "TASK_LINES", 100)
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in AD_DAILY_METRICS if f.name not in ("line_id", "date")]
+    # made-up lines of one day
+    lines = spark.range(3000).select(F.col("id").alias("line_id"), F.lit("2023-05-01").cast("date").alias("date"), *columns)
+    log = str(tmp_path / "log")
+    current = LF.current_on_days(spark, log, LF.append_versions(spark, lines, log))
+    sizes = [r["count"] for r in current.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 200
+
+
 def test_compacted_log_holds_each_line_once(spark, data_dir, tmp_path):
     lines = read_lines(spark, os.path.join(data_dir, "odd"))
     log = str(tmp_path / "log")
