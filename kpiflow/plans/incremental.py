@@ -38,6 +38,8 @@ SUM_COLUMNS = ["impressions", "clicks", "spend", "conversions", "completed"]
 LINE_COLUMNS = [f.name for f in AD_DAILY_METRICS.fields]
 # The current-lines table is partitioned by delivery day; the partition column is the line's date.
 LINES_DDL = ddl(AD_DAILY_METRICS)
+# The table is large and rewritten by the day, so it is stored smaller than published tables.
+LINES_CODEC = "zstd"
 
 
 def touched_months(rows: DataFrame) -> list[tuple[int, int]]:
@@ -80,17 +82,20 @@ def upsert_current_lines(spark: SparkSession, batch: DataFrame, table: str) -> l
     days = touched_days(batch)
     if not days:
         return []
-    files.finish_replacement(spark, table, ("date",))
-    merged = current_versions(batch).select(*LINE_COLUMNS)
+    files.finish_replacement(spark, table, ("date",), LINES_CODEC)
     if path_exists(spark, table):
-        known = read_current_lines(spark, table).where(F.col("date").isin(days)).select("line_id", F.col("extracted_at").alias("_known"))
-        merged = merged.join(known, "line_id", "left").where("_known IS NULL OR extracted_at > _known").select(*LINE_COLUMNS).checkpoint()
-        if not (days := touched_days(merged)):
+        # Which days change is told by keys and versions alone, so whole lines are shuffled only once, to merge them.
+        stored = read_current_lines(spark, table)
+        known = stored.where(F.col("date").isin(days)).select("line_id", F.col("extracted_at").alias("_known"))
+        latest = current_versions(batch.select("line_id", "extracted_at", "date"))
+        if not (days := touched_days(latest.join(known, "line_id", "left").where("_known IS NULL OR extracted_at > _known"))):
             return []
-        merged = merge_versions(read_current_lines(spark, table).where(F.col("date").isin(days)), merged)
+        merged = merge_versions(stored.where(F.col("date").isin(days)), batch.where(F.col("date").isin(days)))
+    else:
+        merged = current_versions(batch).select(*LINE_COLUMNS)
     noted = spark.createDataFrame([(day,) for day in days], "date date")
     files.write_parquet(noted, _changes_path(table), mode="append")
-    files.replace_partitions(merged, table, ("date",), [(d,) for d in days])
+    files.replace_partitions(merged, table, ("date",), [(d,) for d in days], LINES_CODEC)
     return days
 
 

@@ -71,3 +71,15 @@ def test_a_month_without_valid_lines_disappears(spark, out_dir, hierarchy):
     feed = spark.createDataFrame([*lines, line(3, 3, 1, 0, 1)], AD_DAILY_METRICS)
     assert inc.refresh_monthly_kpis(spark, feed, *hierarchy, f"{out_dir}/m", "2024-01-01") == [(2023, 3), (2023, 4), (2023, 5)]
     assert rows_of(spark, f"{out_dir}/m") == full_build(spark, feed, hierarchy, f"{out_dir}/full", "2024-01-01")
+
+
+def test_an_upsert_finds_changed_days_from_keys_and_versions(spark, out_dir, monkeypatch):
+    stored = [line(month, month, 1) for month in range(1, 5)]
+    inc.upsert_current_lines(spark, spark.createDataFrame(stored, AD_DAILY_METRICS), f"{out_dir}/lines")
+    seen, current = [], inc.current_versions
+    monkeypatch.setattr(inc, "current_versions", lambda rows: seen.append(rows.columns) or current(rows))
+    later = line(2, 2, 1, 50, 1)
+    batch = spark.createDataFrame([later, later, stored[1], stored[2]], AD_DAILY_METRICS)
+    assert inc.upsert_current_lines(spark, batch, f"{out_dir}/lines") == [dt.date(2023, 2, 5)]
+    assert seen == [["line_id", "extracted_at", "date"]]
+    assert sorted(map(tuple, inc.read_current_lines(spark, f"{out_dir}/lines").collect())) == [stored[0], later, *stored[2:]]
